@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbstats.plans import hourly
+from curbstats.plans import codes, hourly, makes, monthly, profiling
 from curbstats.sources.tickets import read_table
 
 
@@ -39,3 +39,131 @@ def hour_share_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def peak_hour_by_county_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.peak_hour_by_county_and_year(_tickets(spark, tables_dir))
+
+
+def _codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "violation_codes")
+
+
+def peak_month_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.peak_month_by_county(_tickets(spark, tables_dir))
+
+
+def monthly_violations_for_county(spark: SparkSession, tables_dir: str, county: str = "NY") -> DataFrame:
+    return monthly.monthly_violations_for_county(_tickets(spark, tables_dir), county)
+
+
+def monthly_violations_all_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.monthly_violations_all_counties(_tickets(spark, tables_dir))
+
+
+def peak_month_by_county_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.peak_month_by_county_and_year(_tickets(spark, tables_dir))
+
+
+def monthly_trend_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.monthly_trend_moving_average(_tickets(spark, tables_dir))
+
+
+def year_over_year_monthly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.year_over_year_monthly_change(_tickets(spark, tables_dir))
+
+
+def violations_rollup_county_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.violations_rollup_county_year_month(_tickets(spark, tables_dir))
+
+
+def fiscal_year_county_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.fiscal_year_county_counts(_tickets(spark, tables_dir))
+
+
+def county_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.county_share_by_year(_tickets(spark, tables_dir))
+
+
+def monthly_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.monthly_volume_forecast(_tickets(spark, tables_dir))
+
+
+def top_makes_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return makes.top_makes_by_county(_tickets(spark, tables_dir))
+
+
+def top_makes_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return makes.top_makes_report_lines(_tickets(spark, tables_dir))
+
+
+def top_body_types_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return makes.top_body_types_by_county(_tickets(spark, tables_dir))
+
+
+def make_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return makes.make_spelling_variants(_tickets(spark, tables_dir))
+
+
+def vehicle_age_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return makes.vehicle_age_by_make(_tickets(spark, tables_dir))
+
+
+def approx_vehicle_year_quartiles_by_make(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return makes.approx_vehicle_year_quartiles_by_make(_tickets(spark, tables_dir))
+
+
+def violation_codes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codes.violation_codes_by_year(_tickets(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def top_violation_codes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codes.top_violation_codes_by_year(_tickets(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def top_codes_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codes.top_codes_by_county(_tickets(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def code_share_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codes.code_share_by_county(_tickets(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def top_code_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codes.top_code_by_hour(_tickets(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def unknown_violation_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codes.unknown_violation_codes(_tickets(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def description_code_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codes.description_code_mismatch(_tickets(spark, tables_dir))
+
+
+def profile_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_tickets(_tickets(spark, tables_dir))
+
+
+def describe_ticket_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.describe_ticket_columns(_tickets(spark, tables_dir))
+
+
+def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.column_null_profile(_tickets(spark, tables_dir))
+
+
+def distinct_raw_counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.distinct_values(_tickets(spark, tables_dir), "violation_county")
+
+
+def ticket_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.record_audit(_tickets(spark, tables_dir))
+
+
+def county_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.county_spelling_map(_tickets(spark, tables_dir))
+
+
+def issue_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.issue_date_quality(_tickets(spark, tables_dir))
+
+
+def violation_time_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.violation_time_quality(_tickets(spark, tables_dir))

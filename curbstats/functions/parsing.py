@@ -80,7 +80,7 @@ def date_year_text(date: ColumnOrName) -> Column:
 def real_date(date: ColumnOrName) -> Column:
     """An exact MM/DD/YYYY text that names a real Gregorian day, as DATE; otherwise NULL."""
     d = col(date)
-    parsed = F.try_to_date(d, F.lit("MM/dd/yyyy"))
+    parsed = F.try_to_date(d, "MM/dd/yyyy")
     exact = d.rlike(US_DATE_PATTERN) & (F.date_format(parsed, "MM/dd/yyyy") == d)
     return F.when(exact, parsed)
 
@@ -88,7 +88,7 @@ def real_date(date: ColumnOrName) -> Column:
 def compact_date(text: ColumnOrName) -> Column:
     """An eight-digit YYYYMMDD text that names a real day, as DATE; otherwise NULL."""
     t = col(text)
-    parsed = F.try_to_date(t, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(t, "yyyyMMdd")
     exact = t.rlike(r"^[0-9]{8}$") & (F.date_format(parsed, "yyyyMMdd") == t)
     return F.when(exact, parsed)
 

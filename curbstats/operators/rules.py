@@ -26,12 +26,17 @@ from curbstats.schema import TICKET_YEARS
 MAX_HOUR_EXCLUSIVE = 12
 
 
-def valid_hour(county: str = "violation_county", time: str = "violation_time") -> Column:
-    """County present; time of exactly 5 characters whose first two are an integer below 12."""
-    return (non_empty(county) & (F.length(time) == 5)
+def valid_time_hour(time: str = "violation_time") -> Column:
+    """Time of exactly 5 characters whose first two are an integer below 12."""
+    return ((F.length(time) == 5)
             & F.coalesce(time_hour(time) < MAX_HOUR_EXCLUSIVE, F.lit(False)))
 
 
+def valid_hour(county: str = "violation_county", time: str = "violation_time") -> Column:
+    """County present, and the time passes `valid_time_hour`."""
+    return non_empty(county) & valid_time_hour(time)
+
+
 def valid_month(county: str = "violation_county", date: str = "issue_date",
                 time: str = "violation_time") -> Column:
     """County present; 10-character date with month 1-12; time of 2+ characters, hour below 12."""
