@@ -9,7 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbstats.plans import codes, hourly, makes, monthly, profiling
+from curbstats.plans import (
+    codes,
+    duplicates,
+    enforcement,
+    hourly,
+    makes,
+    monthly,
+    places,
+    plates,
+    profiling,
+)
 from curbstats.sources.tickets import read_table
 
 
@@ -167,3 +177,83 @@ def issue_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def violation_time_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.violation_time_quality(_tickets(spark, tables_dir))
+
+
+def repeat_offender_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.repeat_offender_plates(_tickets(spark, tables_dir))
+
+
+def plate_ticket_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.plate_ticket_histogram(_tickets(spark, tables_dir))
+
+
+def same_day_repeat_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.same_day_repeat_tickets(_tickets(spark, tables_dir))
+
+
+def approx_distinct_plates_by_county_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.approx_distinct_plates_by_county_year(_tickets(spark, tables_dir))
+
+
+def approx_heavy_hitter_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.approx_heavy_hitter_plates(_tickets(spark, tables_dir))
+
+
+def out_of_state_share_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.out_of_state_share_by_county(_tickets(spark, tables_dir))
+
+
+def stratified_ticket_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.stratified_ticket_sample(_tickets(spark, tables_dir))
+
+
+def duplicate_ticket_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicates.duplicate_ticket_rows(_tickets(spark, tables_dir))
+
+
+def conflicting_summons_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicates.conflicting_summons_numbers(_tickets(spark, tables_dir))
+
+
+def deduplicate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicates.deduplicate_tickets(_tickets(spark, tables_dir))
+
+
+def top_streets_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.top_streets_by_county(_tickets(spark, tables_dir))
+
+
+def top_precincts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.top_precincts_by_year(_tickets(spark, tables_dir))
+
+
+def precinct_county_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.precinct_county_consistency(_tickets(spark, tables_dir))
+
+
+def top_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.top_meters(_tickets(spark, tables_dir))
+
+
+def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.hotspot_clusters(_tickets(spark, tables_dir))
+
+
+def issuer_productivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enforcement.issuer_productivity(_tickets(spark, tables_dir))
+
+
+def agency_yearly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enforcement.agency_yearly_counts(_tickets(spark, tables_dir))
+
+
+def expired_registration_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enforcement.expired_registration_share(_tickets(spark, tables_dir))
+
+
+def violations_by_weekday_and_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enforcement.violations_by_weekday_and_hour(_tickets(spark, tables_dir))
+
+
+def daily_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enforcement.daily_count_anomalies(_tickets(spark, tables_dir))
