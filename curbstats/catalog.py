@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstats.plans import (
+    census,
     codes,
     duplicates,
     enforcement,
     hourly,
+    lines,
     makes,
     monthly,
     places,
@@ -257,3 +259,73 @@ def violations_by_weekday_and_hour(spark: SparkSession, tables_dir: str) -> Data
 
 def daily_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enforcement.daily_count_anomalies(_tickets(spark, tables_dir))
+
+
+def _census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "census_lines")
+
+
+def _counties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "county_codes")
+
+
+def parse_ticket_lines_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.parse_ticket_lines_positional(_lines(spark, tables_dir))
+
+
+def parse_ticket_lines_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.parse_ticket_lines_csv(_lines(spark, tables_dir))
+
+
+def ticket_header_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.header_names(_lines(spark, tables_dir))
+
+
+def quarantine_bad_ticket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.quarantine_ticket_lines(_lines(spark, tables_dir))
+
+
+def file_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.file_delivery_audit(_lines(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.late_arrival_report(_lines(spark, tables_dir))
+
+
+def ticket_master_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.ticket_master(_lines(spark, tables_dir))
+
+
+def census_county_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return census.census_county_extract(_census(spark, tables_dir))
+
+
+def census_extract_all_aspects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return census.census_extract_all_aspects(_census(spark, tables_dir))
+
+
+def census_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return census.census_file_validation(_census(spark, tables_dir))
+
+
+def read_census_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return census.read_census_measures(_census(spark, tables_dir))
+
+
+def census_county_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return census.census_county_profile(_census(spark, tables_dir), _counties(spark, tables_dir))
+
+
+def census_population_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return census.census_population_growth(_census(spark, tables_dir), _counties(spark, tables_dir))
+
+
+def tickets_per_resident(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return census.tickets_per_resident(_tickets(spark, tables_dir), _census(spark, tables_dir),
+                                       _counties(spark, tables_dir))
+
+
+def tickets_vs_income_poverty_employment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return census.tickets_vs_income_poverty_employment(
+        _tickets(spark, tables_dir), _census(spark, tables_dir), _counties(spark, tables_dir))

@@ -40,9 +40,13 @@ def strict_int(c: ColumnOrName) -> Column:
     return F.when(c.rlike(STRICT_INT_PATTERN), c.try_cast("int"))
 
 
+# Characters trimmed as white space: space, tab, line feed, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def trim_whitespace(c: ColumnOrName) -> Column:
     """Removes white space of any kind from both ends."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.trim(col(c), F.lit(WHITESPACE))
 
 
 def decimal_value(c: ColumnOrName) -> Column:

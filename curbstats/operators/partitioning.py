@@ -1,0 +1,19 @@
+"""Partitioning helpers for CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartitions a scan that arrives in fewer splits than there are cores.
+
+    A small table stored as one Parquet row group is read by a single task; per-row parsing
+    of every column then runs on one core. Spreading such an input costs one small shuffle.
+    A large input already arrives in many splits and is returned unchanged, with no shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from curbstats.functions.county import county_code
 from curbstats.functions.parsing import decimal_value, real_date
+from curbstats.operators.partitioning import spread_for_cpu
 from curbstats.operators.rules import RULES
 from curbstats.plans import sql_text as q
 from curbstats.schema import TICKET_COLUMNS, TICKET_YEARS
@@ -31,6 +32,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     space is trimmed; min and max are the binary-order extremes of the non-null text.
     """
     cols = _columns(df, columns)
+    df = spread_for_cpu(df.select(*cols))
     aggs = []
     for i, c in enumerate(cols):
         num = decimal_value(c)
@@ -75,7 +77,7 @@ def describe_ticket_columns(tickets: DataFrame) -> DataFrame:
 def column_null_profile(tickets: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: total rows, NULL, '' and white-space-only counts, exact distinct values."""
     cols = _columns(tickets, columns)
-    pairs = tickets.select(F.inline(F.array(
+    pairs = spread_for_cpu(tickets.select(*cols)).select(F.inline(F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])))
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
