@@ -32,7 +32,7 @@ def _fold(summary: pd.Series, batch_counts: pd.Series, m: int) -> pd.Series:
     return merged
 
 
-def _summaries(keys: Sequence[str], m: int):
+def _summaries(m: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
         rows = 0
@@ -40,13 +40,10 @@ def _summaries(keys: Sequence[str], m: int):
             if pdf.empty:
                 continue
             rows += len(pdf)
-            counts = pdf.groupby(list(keys), dropna=False, sort=False).size()
-            summary = _fold(summary, counts, m)
-        out = summary.rename("estimate").reset_index() if len(summary) else \
-            pd.DataFrame({**{k: pd.Series(dtype="object") for k in keys},
-                          "estimate": pd.Series(dtype="int64")})
+            summary = _fold(summary, pdf["key"].value_counts(sort=False), m)
+        out = pd.DataFrame({"key": summary.index.astype(object), "estimate": summary.values})
         out["is_total"] = False
-        total = pd.DataFrame({**{k: [None] for k in keys}, "estimate": [rows], "is_total": [True]})
+        total = pd.DataFrame({"key": [None], "estimate": [rows], "is_total": [True]})
         yield pd.concat([out, total], ignore_index=True).astype({"estimate": "int64"})
     return run
 
@@ -62,13 +59,16 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], support: float, error: flo
     if not 0 < error < support <= 1:
         raise ValueError("need 0 < error < support <= 1")
     m = math.ceil(1 / error)
-    fields = [T.StructField(k, T.StringType(), True) for k in keys]
-    schema = T.StructType(fields + [T.StructField("estimate", T.LongType(), False),
-                                    T.StructField("is_total", T.BooleanType(), False)])
-    summaries = df.select(*[F.col(k).cast("string") for k in keys]) \
-        .mapInPandas(_summaries(keys, m), schema).cache()
+    schema = T.StructType([T.StructField("key", T.StringType(), True),
+                           T.StructField("estimate", T.LongType(), False),
+                           T.StructField("is_total", T.BooleanType(), False)])
+    # One text key per row; a JSON array keeps NULL parts distinct from any text.
+    encoded = df.select(F.to_json(F.array(*[F.col(k).cast("string") for k in keys])).alias("key"))
+    summaries = encoded.mapInPandas(_summaries(m), schema).cache()
     total = summaries.where("is_total").agg(F.sum("estimate")).first()[0] or 0
     threshold = (support - error) * total
-    merged = (summaries.where(~F.col("is_total")).groupBy(*keys)
-              .agg(F.sum("estimate").cast("bigint").alias(name)))
-    return merged.where(F.col(name) >= F.lit(threshold)).where(F.col(name) > 0)
+    merged = (summaries.where(~F.col("is_total")).groupBy("key")
+              .agg(F.sum("estimate").cast("bigint").alias(name))
+              .where((F.col(name) >= F.lit(threshold)) & (F.col(name) > 0)))
+    parts = F.from_json("key", "array<string>")
+    return merged.select(*[parts[i].alias(k) for i, k in enumerate(keys)], name)
