@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbstats.plans import (
     census,
     codes,
+    county_model,
     duplicates,
     enforcement,
     hourly,
@@ -329,3 +330,7 @@ def tickets_per_resident(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tickets_vs_income_poverty_employment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return census.tickets_vs_income_poverty_employment(
         _tickets(spark, tables_dir), _census(spark, tables_dir), _counties(spark, tables_dir))
+
+
+def county_from_precinct_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return county_model.county_from_precinct_model(_tickets(spark, tables_dir))
