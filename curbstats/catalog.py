@@ -206,6 +206,10 @@ def out_of_state_share_by_county(spark: SparkSession, tables_dir: str) -> DataFr
     return plates.out_of_state_share_by_county(_tickets(spark, tables_dir))
 
 
+def top_registration_states_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.top_registration_states_by_county(_tickets(spark, tables_dir))
+
+
 def stratified_ticket_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plates.stratified_ticket_sample(_tickets(spark, tables_dir))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbstats.functions.county import county_code
 from curbstats.functions.parsing import date_year, non_empty, normalize_street, real_date
-from curbstats.operators.ranking import count_by, top_k_overall
+from curbstats.operators.ranking import count_by, share_of, top_k_overall, top_k_per_group
 from curbstats.operators.rules import valid_year
 from curbstats.operators.sketches import heavy_hitters
 from curbstats.plans import sql_text as q
@@ -102,6 +102,16 @@ def out_of_state_share_by_county(tickets: DataFrame, home_state: str = "NY") ->
     return agg.withColumn("share", F.col("out_of_state") / F.col("tickets"))
 
 
+def top_registration_states_by_county(tickets: DataFrame, k: int = 5) -> DataFrame:
+    """The k registration states with most tickets in each county, with their share."""
+    rows = (tickets.where(non_empty("violation_county") & non_empty("registration_state"))
+            .select(county_code("violation_county").alias("county"), "registration_state"))
+    counts = share_of(count_by(rows, ["county", "registration_state"]), ["county"])
+    top = top_k_per_group(counts, ["county"], ["registration_state"], k)
+    return top.select("county", F.col("rank").cast("int"), "registration_state", "violations",
+                      "share")
+
+
 def stratified_ticket_sample(tickets: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """About `fraction` of every county's tickets, each row kept independently.
 
@@ -153,3 +163,13 @@ SELECT county, year, tickets, out_of_state, out_of_state / tickets AS share FROM
     AND coalesce({q.strict_int('substr(issue_date, 7, 4)')} BETWEEN 2013 AND 2017, false)
   GROUP BY ALL) c
 """
+
+TOP_REGISTRATION_STATES_BY_COUNTY_SQL = f"""
+SELECT county, CAST(row_number() OVER (PARTITION BY county ORDER BY violations DESC, registration_state) AS INTEGER) AS rank,
+       registration_state, violations, violations / sum(violations) OVER (PARTITION BY county) AS share
+FROM (SELECT {q.county()} AS county, registration_state, count(*) AS violations
+      FROM parking_tickets
+      WHERE {q.non_empty('violation_county')} AND {q.non_empty('registration_state')}
+      GROUP BY ALL) c
+QUALIFY rank <= 5
+"""
