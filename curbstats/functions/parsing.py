@@ -49,10 +49,17 @@ def trim_whitespace(c: ColumnOrName) -> Column:
     return F.trim(col(c), F.lit(WHITESPACE))
 
 
+# A decimal number with optional white space around it.
+PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def decimal_value(c: ColumnOrName) -> Column:
-    """Text to double when it reads as a decimal number once edge white space is trimmed."""
-    t = trim_whitespace(c)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    """Text to double when it reads as a decimal number once edge white space is trimmed.
+
+    One regular-expression test decides; only matching values are trimmed and cast.
+    """
+    c = col(c)
+    return F.when(c.rlike(PADDED_DECIMAL_PATTERN), trim_whitespace(c).try_cast("double"))
 
 
 def hour_bucket(time: ColumnOrName) -> Column:

@@ -21,7 +21,7 @@ from curbstats.schema import TICKET_YEARS
 
 def known_codes(tickets: DataFrame, codes: DataFrame) -> DataFrame:
     """Tickets whose violation_code is on the code list, exactly as written."""
-    code_list = codes.select(F.col("code").alias("violation_code")).distinct()
+    code_list = codes.select(F.col("code").alias("violation_code"))
     return join_dimension(tickets, code_list, "violation_code", "left_semi")
 
 
@@ -82,7 +82,7 @@ def top_code_by_hour(tickets: DataFrame, codes: DataFrame) -> DataFrame:
 
 def unknown_violation_codes(tickets: DataFrame, codes: DataFrame) -> DataFrame:
     """Code texts not on the list (NULL included), by number of tickets, most first."""
-    code_list = codes.select(F.col("code").alias("violation_code")).distinct()
+    code_list = codes.select(F.col("code").alias("violation_code"))
     unknown = join_dimension(tickets.select("violation_code"), code_list, "violation_code",
                              "left_anti")
     return (count_by(unknown, ["violation_code"], "rows")

@@ -32,14 +32,16 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     space is trimmed; min and max are the binary-order extremes of the non-null text.
     """
     cols = _columns(df, columns)
-    df = spread_for_cpu(df.select(*cols))
+    # Each value is parsed once, in a codegen'd projection, before the aggregate reads it.
+    parsed = spread_for_cpu(df.select(*cols)).select(
+        *[F.col(c).alias(f"t{i}") for i, c in enumerate(cols)],
+        *[decimal_value(c).alias(f"x{i}") for i, c in enumerate(cols)])
     aggs = []
-    for i, c in enumerate(cols):
-        num = decimal_value(c)
-        aggs += [F.count(c).alias(f"n{i}"), F.avg(num).alias(f"m{i}"),
-                 F.stddev_samp(num).alias(f"s{i}"), F.min(c).alias(f"lo{i}"),
-                 F.max(c).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
+    for i, _ in enumerate(cols):
+        aggs += [F.count(f"t{i}").alias(f"n{i}"), F.avg(f"x{i}").alias(f"m{i}"),
+                 F.stddev_samp(f"x{i}").alias(f"s{i}"), F.min(f"t{i}").alias(f"lo{i}"),
+                 F.max(f"t{i}").alias(f"hi{i}")]
+    wide = parsed.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("value_count"),
                  F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
@@ -196,3 +198,26 @@ WITH c AS (
 SELECT violation_time_class, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share
 FROM c GROUP BY violation_time_class
 """
+
+
+def _describe_sql(c: str) -> str:
+    num = (f"CASE WHEN regexp_full_match({c}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')"
+           f" THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END")
+    return (f"SELECT '{c}' AS column_name, count({c}) AS value_count, avg({num}) AS mean,"
+            f" stddev_samp({num}) AS stddev, min({c}) AS min_value, max({c}) AS max_value"
+            f" FROM parking_tickets")
+
+
+def _null_profile_sql(c: str) -> str:
+    return (f"SELECT '{c}' AS column_name, count(*) AS total_rows,"
+            f" count(*) FILTER (WHERE {c} IS NULL) AS null_count,"
+            f" count(*) FILTER (WHERE {c} = '') AS empty_count,"
+            f" count(*) FILTER (WHERE regexp_full_match({c}, '\\s+')) AS blank_count,"
+            f" count(DISTINCT {c}) AS distinct_count,"
+            f" count(*) FILTER (WHERE {c} IS NULL) / count(*) AS null_share"
+            f" FROM parking_tickets")
+
+
+DESCRIBE_TICKET_COLUMNS_SQL = "\nUNION ALL\n".join(_describe_sql(c) for c in TICKET_COLUMNS)
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(_null_profile_sql(c) for c in TICKET_COLUMNS)
