@@ -1,8 +1,8 @@
 """Census reports: the five-county extract, file checks, county profiles and ticket ratios.
 
-Census inputs are small and fixed (16 files of county lines), so per-file windows and the
-county join are cheap. Ticket-side work is one aggregation to (county, year) before any join,
-so the fact table never meets the census rows un-aggregated.
+Census inputs are small and fixed (16 files of county lines); the county tables they feed have
+one row per county and year. Ticket-side work is one aggregation to (county, year) before any
+join, so the fact table never meets the census rows un-aggregated.
 """
 
 from __future__ import annotations
@@ -58,10 +58,16 @@ def census_county_extract(lines: DataFrame, aspect: str = "poverty",
 
 
 def census_file_validation(lines: DataFrame) -> DataFrame:
-    """Per census file: layout of its header, repeated lines, empty estimates, sentinel margins."""
+    """Per census file: layout of its header, repeated lines, empty estimates, sentinel margins.
+
+    A line repeats when it equals the line just before it; each line is joined to its
+    predecessor by (file_name, line_no - 1), so no file has to sit in one task.
+    """
     parts = with_file_parts(lines).where(F.col("year").isNotNull())
-    w = Window.partitionBy("file_name").orderBy("line_no")
-    flagged = parts.withColumn("repeat", F.col("value") == F.lag("value").over(w))
+    previous = parts.select("file_name", (F.col("line_no") + 1).alias("line_no"),
+                            F.col("value").alias("previous"))
+    flagged = (parts.join(previous, ["file_name", "line_no"], "left")
+               .withColumn("repeat", F.col("value") == F.col("previous")))
     header = flagged.where(F.col("line_no") == 1).select(
         "file_name", "year", "aspect", csv_split("value").alias("header"))
     fields = census_fields(lines).select("file_name", "header", "fields")

@@ -48,3 +48,15 @@ def write_single_csv(df: DataFrame, path: str, order: Sequence[str], header: boo
                      mode: str = "overwrite") -> None:
     """One CSV part file holding every row in the given order."""
     df.coalesce(1).sortWithinPartitions(*order).write.mode(mode).csv(path, header=header)
+
+
+def write_yearly_reports(ranked: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Monthly rankings as one folder per year and county, lines '(Mon,count)' in rank order."""
+    line = F.format_string("(%s,%d)", "month_name", "violations")
+    write_partitioned_report(ranked, path, ["year", "county"], ["rank"], line, mode)
+
+
+def write_census_extract(extract: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """A census extract as one folder per year (and aspect, when present), header line first."""
+    keys = ["aspect", "year"] if "aspect" in extract.columns else ["year"]
+    write_partitioned_report(extract, path, keys, ["line_no"], F.col("value"), mode)

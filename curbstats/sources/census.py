@@ -30,7 +30,7 @@ def read_census_lines(spark: SparkSession, folder: str) -> DataFrame:
     Census files are a fixed, small set (a few counties per file), so each file is read whole
     and split into numbered lines inside its task.
     """
-    files = (spark.read.option("wholetext", True).text(folder)
+    files = (spark.read.text(folder, wholetext=True)
              .select(F.col("_metadata.file_name").alias("file_name"), "value"))
     lines = files.select("file_name", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "value"))
     return (lines.where(F.col("value") != "")
@@ -96,3 +96,23 @@ def read_census_measures(lines: DataFrame) -> DataFrame:
         F.nullif(field("_annotation"), F.lit("")).alias("annotation"),
         F.when(moe >= 0, moe).alias("moe"),
         F.nullif(field("_moe_annotation"), F.lit("")).alias("moe_annotation"))
+
+
+def census_file_path(folder: str, year: int, aspect: str) -> str:
+    return f"{folder.rstrip('/')}/acs5_{year}_{aspect}_counties.csv"
+
+
+def read_census(spark: SparkSession, folder: str, aspect: str, years: list[int]) -> DataFrame:
+    """One aspect's census files for the given years as one table with a `year` column.
+
+    Each year's file is read on its own with its own header, then the years are combined by
+    column name, so files whose trailing columns swap order line up correctly. Every value
+    stays text (zero-padded identifiers keep their zeros).
+    """
+    tables = [spark.read.options(header=True, quote='"', escape='"')
+              .csv(census_file_path(folder, y, aspect))
+              .withColumn("year", F.lit(y)) for y in years]
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out.select("year", *[c for c in out.columns if c != "year"])

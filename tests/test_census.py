@@ -118,3 +118,19 @@ def test_extract_keeps_header_and_city_lines(spark, sf001, files):
     assert years == {2014, 2015, 2016, 2017}
     assert all(r.line_no == 1 or ", new york" in r.value.lower() for r in got)
     assert sum(1 for r in got if r.line_no == 1) == 4
+
+
+def test_census_files_round_trip_and_align_by_name(spark, sf001, files, tmp_path):
+    from curbstats.sources.census import read_census, read_census_lines
+    folder = tmp_path / "census"
+    folder.mkdir()
+    for name, (year, aspect, header, data) in files.items():
+        text = [",".join(header)] + [raw for _, _, raw in data]
+        (folder / name).write_text("\n".join(text) + "\n")
+    lines = read_census_lines(spark, str(folder))
+    table = read_table(spark, sf001, "census_lines")
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, table.collect()))
+    pop = read_census(spark, str(folder), "population", [2014, 2015, 2016, 2017])
+    assert {"year", "geoid", "state", "county", "universe"} <= set(pop.columns)
+    for r in pop.where("geoid = '36047'").collect():
+        assert (r.state, r.county) == ("36", "047")

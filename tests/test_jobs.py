@@ -78,3 +78,23 @@ def test_codes_by_year_job_sorted_as_text(spark, raw_folder, tmp_path):
     jobs.codes_by_year(spark, folder, str(tmp_path / "c"))
     rows = [x.split(",") for x in _text(tmp_path / "c")]
     assert rows and rows == sorted(rows, key=lambda x: (x[0], x[1]))
+
+
+def test_census_extract_job(spark, tmp_path):
+    import os
+    from curbstats.plans import census
+    d = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    table = read_table(spark, d, "census_lines")
+    folder = tmp_path / "census"
+    folder.mkdir()
+    by_file = {}
+    for r in table.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r.file_name, []).append(r.value)
+    for name, values in by_file.items():
+        (folder / name).write_text("\n".join(values) + "\n")
+    assert jobs.main(["census-extract", str(folder), str(tmp_path / "out"), "population", "2016,2017"]) == 0
+    want = census.census_county_extract(table, "population", [2016, 2017])
+    for year in (2016, 2017):
+        rows = want.where(f"year = {year}").orderBy("line_no").collect()
+        assert _text(tmp_path / "out" / f"year={year}") == [r.value for r in rows]
+    assert not (tmp_path / "out" / "year=2014").exists()
