@@ -122,7 +122,7 @@ def default_code_list(spark: SparkSession) -> DataFrame:
 
 def profile(spark: SparkSession, source: str, output: str) -> None:
     report = profiling.profile_tickets(read_tickets_csv(spark, source))
-    report.coalesce(1).write.mode("overwrite").csv(output, header=True)
+    report.coalesce(1).write.csv(output, header=True)
 
 
 def census_extract(spark: SparkSession, folder: str, output: str, aspect: str = "poverty",

@@ -83,7 +83,7 @@ class CountyModel:
 
     def save(self, path: str) -> None:
         (self.table.withColumn("default_label", F.lit(self.default_label))
-         .write.mode("overwrite").parquet(path))
+         .write.parquet(path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CountyModel:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,19 +75,26 @@ def hotspot_points(tickets: DataFrame) -> DataFrame:
 
 
 def hotspot_clusters(tickets: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 200) -> DataFrame:
-    """k geographic hotspots by k-means (Lloyd iterations run by Spark ML) on (lat, lon).
+    """k geographic hotspots by k-means on (lat, lon); every ticket counts, repeats included.
 
-    Every point counts, repeats included. The reported centers and sizes are recomputed from
-    the final assignment, so each center is the mean of its points and sizes sum to all points.
+    Tickets cluster around few spots, so identical coordinates are first counted into one
+    weighted point: k-means on the weighted distinct points reaches the same fixed points as
+    on every ticket, while each of its iterations reads far fewer rows. Spark ML runs the
+    Lloyd iterations; the reported centers and sizes are recomputed from the final assignment,
+    so each center is the weighted mean of its points and sizes sum to all tickets.
     """
-    pts = hotspot_points(tickets)
-    features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
+    weighted = (hotspot_points(tickets).groupBy("lat", "lon")
+                .agg(F.count(F.lit(1)).cast("double").alias("w")))
+    features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(weighted)
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
-                   predictionCol="cluster").fit(features)
+                   weightCol="w", predictionCol="cluster").fit(features)
     assigned = model.transform(features)
-    return (assigned.groupBy(F.col("cluster").cast("int").alias("cluster_id"))
-            .agg(F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"),
-                 F.count(F.lit(1)).alias("points")))
+    out = (assigned.groupBy(F.col("cluster").cast("int").alias("cluster_id"))
+           .agg((F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("center_lat"),
+                (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("center_lon"),
+                F.sum("w").cast("bigint").alias("points")))
+    return out
 
 
 TOP_STREETS_BY_COUNTY_SQL = f"""

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states, in plain DuckDB SQL, what each report returns.
+"""Shared pieces of the DuckDB SQL that states, in plain SQL, what each report returns.
 
 The SQL texts serve as independent checks of the DataFrame plans: the tests run them in DuckDB
 over the same Parquet tables and compare results. They are never executed by Spark.

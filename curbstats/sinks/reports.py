@@ -1,5 +1,8 @@
 """Writers for the job outputs: ordered text reports, per-year folders and single CSV files.
 
+Writers refuse an output path that already exists unless the caller asks for another save
+mode, so a job never removes data it did not write.
+
 Only aggregated results, a handful of rows per county or year, are funnelled into one writer
 task. Text is rendered at the sink; the DataFrames the jobs return stay typed.
 """
@@ -15,7 +18,7 @@ from curbstats.functions.county import report_position
 
 
 def write_text_report(df: DataFrame, path: str, line: Column | str, order: Sequence[Column | str],
-                      mode: str = "overwrite") -> None:
+                      mode: str = "errorifexists") -> None:
     """One text file, one line per row, in the given order."""
     text = F.col(line) if isinstance(line, str) else line
     (df.select(text.alias("_line"), *order)
@@ -25,7 +28,7 @@ def write_text_report(df: DataFrame, path: str, line: Column | str, order: Seque
        .write.mode(mode).text(path))
 
 
-def write_county_report(df: DataFrame, path: str, line: Column, mode: str = "overwrite") -> None:
+def write_county_report(df: DataFrame, path: str, line: Column, mode: str = "errorifexists") -> None:
     """One line per county, counties in report order R, Q, K, NY, BX."""
     (df.select(line.alias("line"), report_position("county").alias("position"))
        .coalesce(1)
@@ -35,7 +38,7 @@ def write_county_report(df: DataFrame, path: str, line: Column, mode: str = "ove
 
 
 def write_partitioned_report(df: DataFrame, path: str, partition_by: Sequence[str],
-                             order: Sequence[str], line: Column, mode: str = "overwrite") -> None:
+                             order: Sequence[str], line: Column, mode: str = "errorifexists") -> None:
     """One folder per partition value (e.g. year=2015/county=K), lines sorted within it."""
     (df.select(*partition_by, *order, line.alias("line"))
        .repartition(*partition_by)
@@ -45,18 +48,18 @@ def write_partitioned_report(df: DataFrame, path: str, partition_by: Sequence[st
 
 
 def write_single_csv(df: DataFrame, path: str, order: Sequence[str], header: bool = False,
-                     mode: str = "overwrite") -> None:
+                     mode: str = "errorifexists") -> None:
     """One CSV part file holding every row in the given order."""
     df.coalesce(1).sortWithinPartitions(*order).write.mode(mode).csv(path, header=header)
 
 
-def write_yearly_reports(ranked: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_yearly_reports(ranked: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Monthly rankings as one folder per year and county, lines '(Mon,count)' in rank order."""
     line = F.format_string("(%s,%d)", "month_name", "violations")
     write_partitioned_report(ranked, path, ["year", "county"], ["rank"], line, mode)
 
 
-def write_census_extract(extract: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_census_extract(extract: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """A census extract as one folder per year (and aspect, when present), header line first."""
     keys = ["aspect", "year"] if "aspect" in extract.columns else ["year"]
     write_partitioned_report(extract, path, keys, ["line_no"], F.col("value"), mode)

@@ -1,4 +1,4 @@
-"""Every report that has reference SQL returns the same rows in Spark and in DuckDB."""
+"""Every report that has an SQL statement of its result returns the same rows in Spark and DuckDB."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def _cases():
 
 
 @pytest.mark.parametrize("module,const", list(_cases()))
-def test_matches_reference_sql(spark, duck, sf001, module, const):
+def test_matches_sql_statement(spark, duck, sf001, module, const):
     report = getattr(catalog, const[:-4].lower())
     got = report(spark, sf001).collect()
     want = duck.execute(getattr(module, const)).fetchall()
