@@ -14,6 +14,10 @@ Jobs and arguments:
     profile            <input> <output>           raw county spellings and column statistics
     census-extract     <folder> <output> [aspect] [years]
                                                    five-county cut of census files, per year
+    ingest             <landing> <tickets> <quarantine> <checkpoint>
+                                                   load newly delivered lines, restartable
+    merge-master       <lines-parquet> <master-dir>
+                                                   merge delivered lines into the master table
 
 <input> is a ticket CSV file, folder or glob. A wrong argument count or an unknown county is
 refused with an error before Spark starts any work. Audits (row counts before and after the
@@ -34,11 +38,13 @@ from curbstats.operators.rules import valid_date, valid_hour, valid_month
 from curbstats.plans import census, codes, hourly, makes, monthly, profiling
 from curbstats.schema import CENSUS_YEARS, COUNTY_CODES, POS_VIOLATION_COUNTY, POS_VIOLATION_TIME
 from curbstats.session import get_session
+from curbstats.sinks.master import merge_into_master
 from curbstats.sinks.reports import (
+    write_census_extract,
     write_county_report,
-    write_partitioned_report,
     write_single_csv,
     write_text_report,
+    write_yearly_reports,
 )
 from curbstats.sources.census import read_census_lines
 from curbstats.sources.tickets import drop_header_lines, read_lines, read_tickets_csv
@@ -88,17 +94,13 @@ def monthly_one_county(spark: SparkSession, source: str, output: str, county: st
     monthly.check_county(county)
     tickets, obs = _audited(read_tickets_csv(spark, source),
                             valid_date() & (county_code("violation_county") == county), "date")
-    ranked = monthly.monthly_violations_for_county(tickets, county)
-    write_partitioned_report(ranked, output, ["year", "county"], ["rank"],
-                             F.format_string("(%s,%d)", "month_name", "violations"))
+    write_yearly_reports(monthly.monthly_violations_for_county(tickets, county), output)
     return _print_audit("date", obs)
 
 
 def monthly_all(spark: SparkSession, source: str, output: str) -> dict:
     tickets, obs = _audited(read_tickets_csv(spark, source), valid_date(), "date")
-    ranked = monthly.monthly_violations_all_counties(tickets)
-    write_partitioned_report(ranked, output, ["year", "county"], ["rank"],
-                             F.format_string("(%s,%d)", "month_name", "violations"))
+    write_yearly_reports(monthly.monthly_violations_all_counties(tickets), output)
     return _print_audit("date", obs)
 
 
@@ -129,8 +131,20 @@ def census_extract(spark: SparkSession, folder: str, output: str, aspect: str =
                    years: str | None = None) -> None:
     wanted = [int(y) for y in years.split(",")] if years else CENSUS_YEARS
     lines = read_census_lines(spark, folder)
-    ext = census.census_county_extract(lines, aspect, wanted)
-    write_partitioned_report(ext, output, ["year"], ["line_no"], F.col("value"))
+    write_census_extract(census.census_county_extract(lines, aspect, wanted), output)
+
+
+def ingest(spark: SparkSession, landing: str, tickets: str, quarantine: str, checkpoint: str) -> None:
+    """Loads every delivered-lines file not yet loaded, then stops; safe to run again."""
+    from curbstats.streaming.jobs import start_ingest
+    from curbstats.streaming.sources import delivered_lines
+    for q in start_ingest(delivered_lines(spark, landing), tickets, quarantine, checkpoint):
+        q.awaitTermination()
+
+
+def merge_master(spark: SparkSession, lines: str, master_dir: str) -> None:
+    """Merges a Parquet table of delivered lines into the ticket master table."""
+    merge_into_master(spark, master_dir, spark.read.parquet(lines))
 
 
 JOBS: dict[str, tuple[Callable, int, int]] = {
@@ -143,6 +157,8 @@ JOBS: dict[str, tuple[Callable, int, int]] = {
     "codes-by-year": (codes_by_year, 2, 3),
     "profile": (profile, 2, 2),
     "census-extract": (census_extract, 2, 4),
+    "ingest": (ingest, 4, 4),
+    "merge-master": (merge_master, 2, 2),
 }
 
 
