@@ -38,6 +38,10 @@ def peak_hour_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.peak_hour_by_county(_tickets(spark, tables_dir))
 
 
+def peak_hour_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hourly.peak_hour_report_lines(_tickets(spark, tables_dir))
+
+
 def peak_hour_by_county_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.peak_hour_by_county_from_lines(_lines(spark, tables_dir))
 
@@ -62,6 +66,14 @@ def peak_month_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.peak_month_by_county(_tickets(spark, tables_dir))
 
 
+def peak_month_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.peak_month_report_lines(_tickets(spark, tables_dir))
+
+
+def monthly_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly.monthly_report_lines(_tickets(spark, tables_dir))
+
+
 def monthly_violations_for_county(spark: SparkSession, tables_dir: str, county: str = "NY") -> DataFrame:
     return monthly.monthly_violations_for_county(_tickets(spark, tables_dir), county)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstats.functions.county import county_code
+from curbstats.functions.county import county_code, report_position
 from curbstats.functions.csvline import positional_fields
 from curbstats.functions.parsing import date_year, hour_bucket
 from curbstats.operators.ranking import count_by, share_of, top_one_per_group
@@ -78,6 +78,14 @@ def peak_hour_line(df: DataFrame):
     return F.concat_ws(":", "county", "hour_bucket")
 
 
+def peak_hour_report_lines(tickets: DataFrame) -> DataFrame:
+    """The busiest-hour report as printed: one 'COUNTY:BUCKET' line per county, with its
+    position in the report order R, Q, K, NY, BX."""
+    peak = peak_hour_by_county(tickets)
+    return peak.select("county", report_position("county").alias("position"),
+                       peak_hour_line(peak).alias("line"))
+
+
 _HOUR_COUNTS_SQL = f"""
   SELECT {q.county()} AS county, {q.hour_bucket()} AS hour_bucket, count(*) AS violations
   FROM parking_tickets WHERE {q.valid_hour()} GROUP BY ALL"""
@@ -125,3 +133,10 @@ WITH c AS (
 SELECT county, year, hour_bucket, violations FROM c
 QUALIFY row_number() OVER (PARTITION BY county, year ORDER BY violations DESC, hour_bucket) = 1
 """
+
+PEAK_HOUR_REPORT_LINES_SQL = f"""
+SELECT county,
+       (CASE county WHEN 'R' THEN 1 WHEN 'Q' THEN 2 WHEN 'K' THEN 3 WHEN 'NY' THEN 4 WHEN 'BX' THEN 5 END)::INTEGER AS position,
+       county || ':' || hour_bucket AS line
+FROM ({PEAK_HOUR_BY_COUNTY_SQL}) p
+"""

@@ -70,7 +70,7 @@ def make_spelling_variants(tickets: DataFrame) -> DataFrame:
 
 def vehicle_age_by_make(tickets: DataFrame, max_age: int = 50) -> DataFrame:
     """Average, smallest and largest vehicle age per make: issue year minus model year."""
-    age = date_year("issue_date") - F.col("vehicle_year").cast("int")
+    age = date_year("issue_date") - F.col("vehicle_year").try_cast("int")
     rows = (tickets
             .where(non_empty("vehicle_make") & F.col("vehicle_year").rlike(r"^[0-9]{4}$")
                    & (F.length("issue_date") == 10)
@@ -89,7 +89,7 @@ def approx_vehicle_year_quartiles_by_make(tickets: DataFrame, accuracy: int = 10
     bounded by `accuracy` however many tickets a make has; rank error is at most 1/accuracy.
     Each reported value is a model year present among the make's rows.
     """
-    year = F.col("vehicle_year").cast("int")
+    year = F.col("vehicle_year").try_cast("int")
     rows = (tickets.where(non_empty("vehicle_make") & F.col("vehicle_year").rlike(r"^[0-9]{4}$"))
             .select("vehicle_make", year.alias("y"))
             .where(F.col("y").between(1950, 2018)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbstats.functions.county import county_code, known_spelling
+from curbstats.functions.county import county_code, known_spelling, report_position
 from curbstats.functions.parsing import date_month, date_year, month_name, non_empty
 from curbstats.operators.ranking import count_by, rank_within_group, top_one_per_group
 from curbstats.operators.rules import date_rows, month_rows, valid_date
@@ -59,6 +59,21 @@ def monthly_violations_for_county(tickets: DataFrame, county: str = "NY",
                          "violations", F.col("rank").cast("int"))
 
 
+def peak_month_report_lines(tickets: DataFrame) -> DataFrame:
+    """The busiest-month report as printed: one '(COUNTY,Mon)' line per county, with its
+    position in the report order R, Q, K, NY, BX."""
+    peak = peak_month_by_county(tickets)
+    return peak.select("county", report_position("county").alias("position"),
+                       F.format_string("(%s,%s)", "county", "month_name").alias("line"))
+
+
+def monthly_report_lines(tickets: DataFrame, years: list[int] | None = None) -> DataFrame:
+    """The monthly report as printed: per county, year and rank, the line '(Mon,count)'."""
+    ranked = monthly_violations_all_counties(tickets, years)
+    return ranked.select("county", "year", "rank",
+                         F.format_string("(%s,%d)", "month_name", "violations").alias("line"))
+
+
 def peak_month_by_county_and_year(tickets: DataFrame, years: list[int] | None = None) -> DataFrame:
     """The busiest month of each county within each year."""
     peak = top_one_per_group(month_counts(tickets, years), ["county", "year"], ["month"])
@@ -258,3 +273,15 @@ SELECT county, year, violations, violations / sum(violations) OVER (PARTITION BY
        unmapped
 FROM c
 """
+
+PEAK_MONTH_REPORT_LINES_SQL = f"""
+SELECT county,
+       (CASE county WHEN 'R' THEN 1 WHEN 'Q' THEN 2 WHEN 'K' THEN 3 WHEN 'NY' THEN 4 WHEN 'BX' THEN 5 END)::INTEGER AS position,
+       '(' || county || ',' || month_name || ')' AS line
+FROM ({PEAK_MONTH_BY_COUNTY_SQL}) p
+"""
+
+MONTHLY_REPORT_LINES_SQL = f"""
+SELECT county, year, rank, '(' || month_name || ',' || violations || ')' AS line
+FROM ({MONTHLY_VIOLATIONS_ALL_COUNTIES_SQL}) m
+"""

@@ -41,7 +41,7 @@ def with_file_parts(lines: DataFrame) -> DataFrame:
     """Adds year (int) and aspect from the file name; other files get NULLs."""
     year = F.regexp_extract("file_name", CENSUS_FILE_PATTERN, 1)
     aspect = F.regexp_extract("file_name", CENSUS_FILE_PATTERN, 2)
-    return lines.withColumn("year", F.nullif(year, F.lit("")).cast("int")).withColumn(
+    return lines.withColumn("year", F.nullif(year, F.lit("")).try_cast("int")).withColumn(
         "aspect", F.nullif(aspect, F.lit("")))
 
 
