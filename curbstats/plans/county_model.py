@@ -72,8 +72,11 @@ class CountyModel:
     def predict(self, tickets: DataFrame) -> DataFrame:
         """summons_number, raw_county and predicted_county for every ticket without a clean
         code (NULL, '' or any other spelling); repeated rows are scored each time."""
-        rows = _features(tickets).where(~is_clean_label(F.col("raw_county")))
-        out = rows
+        return self.score(tickets.where(~is_clean_label(F.col("violation_county"))))
+
+    def score(self, tickets: DataFrame) -> DataFrame:
+        """summons_number, raw_county and predicted_county for every ticket given."""
+        out = _features(tickets)
         for f in FEATURES:
             side = self.table.where(F.col("feature") == f).select(
                 F.col("key").alias(f"_{f}"), F.col("label").alias(f"label_{f}"))

@@ -86,3 +86,29 @@ def test_duplicates_treat_nulls_as_equal(spark):
     assert [tuple(r) for r in duplicates.duplicate_ticket_rows(df).collect()] == [("1", None, None, 2)]
     assert [tuple(r) for r in duplicates.conflicting_summons_numbers(df).collect()] == [("1", 2, 3)]
     assert duplicates.deduplicate_tickets(df).count() == 2
+
+
+def test_county_model_held_out_accuracy(t):
+    clean = t.where(F.col("violation_county").isin("BX", "K", "NY", "Q", "R"))
+    fold = F.abs(F.xxhash64("summons_number")) % 5 == 0
+    model = county_model.CountyModel.train(clean.where(~fold))
+    held = clean.where(fold)
+    scored = model.score(held).collect()
+    right = sum(1 for r in scored if r.predicted_county == r.raw_county)
+    assert len(scored) == held.count() and right >= 0.8 * len(scored)
+
+
+def test_forecast_equals_least_squares(t):
+    import numpy as np
+    series = monthly.dense_month_counts(t).collect()
+    by_key = defaultdict(dict)
+    for r in series:
+        by_key[(r.county, r.month)][r.year] = r.violations
+    got = {(r.county, r.month): r for r in monthly.monthly_volume_forecast(t).collect()}
+    for key, points in by_key.items():
+        xs = np.array(sorted(points), dtype=float)
+        ys = np.array([points[int(x)] for x in xs], dtype=float)
+        slope, intercept = np.polyfit(xs, ys, 1)
+        want = max(0.0, intercept + slope * 2018)
+        assert abs(got[key].forecast - want) <= 1e-6 * max(1.0, abs(want))
+        assert abs(got[key].trend_per_year - slope) <= 1e-6 * max(1.0, abs(slope))

@@ -96,3 +96,19 @@ def test_sample_keeps_input_columns(spark):
     df = tickets(spark, [{"summons_number": str(i), "violation_county": "K"} for i in range(10)])
     out = plates.stratified_ticket_sample(df, fraction=1.0)
     assert out.count() == 10 and out.columns[0] == "county"
+
+
+def test_profile_is_describe_unpivoted_plus_spellings(spark, t):
+    from curbstats.plans import profiling
+    rows = profiling.profile_tickets(t).collect()
+    spellings = sorted((r.value for r in rows if r.statistic == "distinct_value"), key=str)
+    assert spellings == sorted((r.violation_county for r in t.select("violation_county").distinct().collect()), key=str)
+    desc = {r.column_name: r for r in profiling.describe_ticket_columns(t).collect()}
+    stats = {(r.column_name, r.statistic): r.value for r in rows if r.statistic != "distinct_value"}
+    assert len(stats) == 51 * 5
+    for name, d in desc.items():
+        assert int(stats[(name, "count")]) == d.value_count
+        assert stats[(name, "min")] == d.min_value and stats[(name, "max")] == d.max_value
+        for stat, value in (("mean", d.mean), ("stddev", d.stddev)):
+            text = stats[(name, stat)]
+            assert (text is None and value is None) or math.isclose(float(text), value, rel_tol=1e-9)
