@@ -1,21 +1,22 @@
 """Profiles of the raw ticket table: summary statistics, nulls, spellings, audits, field quality.
 
-Statistics over all 51 columns come from one aggregation pass: every column contributes its
-own aggregate expressions to a single partial/final aggregate, and the one-row result is
-unpivoted afterwards. Exact distinct counts unpivot the table to (column, value) pairs first,
-so the work is a two-level count that Spark pre-combines map-side.
+Statistics over all 51 columns are global aggregates: every column contributes its own
+aggregate expressions, each task keeps one buffer row, and the one-row results are unpivoted
+afterwards. Columns are split into groups with a scan each, so a columnar table is still read
+once in total while the groups run in parallel. Exact distinct counts unpivot the table to
+(column, value) pairs first, so the work is a two-level count that Spark pre-combines map-side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstats.functions.county import county_code
 from curbstats.functions.parsing import decimal_value, real_date
-from curbstats.operators.partitioning import spread_for_cpu
 from curbstats.operators.rules import RULES
 from curbstats.plans import sql_text as q
 from curbstats.schema import TICKET_COLUMNS, TICKET_YEARS
@@ -25,29 +26,48 @@ def _columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
     return list(columns) if columns is not None else [c for c in TICKET_COLUMNS if c in df.columns]
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """count, mean, stddev, min and max of every column, one typed row per column.
+def column_groups(df: DataFrame, cols: list[str], groups: int | None = None) -> list[list[str]]:
+    """Splits the columns into up to `groups` contiguous groups (default: one per core).
 
-    Mean and sample stddev run over the values that read as decimal numbers once edge white
-    space is trimmed; min and max are the binary-order extremes of the non-null text.
+    Each group is aggregated over its own scan of the table. A columnar scan reads only the
+    group's columns, so all scans together read each column once, and the groups' stages
+    run side by side even when the table arrives as a single split.
     """
-    cols = _columns(df, columns)
+    n = groups or df.sparkSession.sparkContext.defaultParallelism
+    n = max(1, min(n, len(cols)))
+    size = -(-len(cols) // n)
+    return [cols[i:i + size] for i in range(0, len(cols), size)]
+
+
+def _describe_group(df: DataFrame, cols: list[str]) -> DataFrame:
     # Each value is parsed once, in a codegen'd projection, before the aggregate reads it.
-    parsed = spread_for_cpu(df.select(*cols)).select(
-        *[F.col(c).alias(f"t{i}") for i, c in enumerate(cols)],
-        *[decimal_value(c).alias(f"x{i}") for i, c in enumerate(cols)])
+    parsed = df.select(*[F.col(c).alias(f"t{i}") for i, c in enumerate(cols)],
+                       *[decimal_value(c).alias(f"x{i}") for i, c in enumerate(cols)])
     aggs = []
     for i, _ in enumerate(cols):
         aggs += [F.count(f"t{i}").alias(f"n{i}"), F.avg(f"x{i}").alias(f"m{i}"),
                  F.stddev_samp(f"x{i}").alias(f"s{i}"), F.min(f"t{i}").alias(f"lo{i}"),
                  F.max(f"t{i}").alias(f"hi{i}")]
-    wide = parsed.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("value_count"),
                  F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
                  F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
         for i, c in enumerate(cols)])
-    return wide.select(F.inline(rows))
+    return parsed.agg(*aggs).select(F.inline(rows))
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str] | None = None,
+                     groups: int | None = None) -> DataFrame:
+    """count, mean, stddev, min and max of every column, one typed row per column.
+
+    Mean and sample stddev run over the values that read as decimal numbers once edge white
+    space is trimmed; min and max are the binary-order extremes of the non-null text. Every
+    column group is one global aggregate: each task keeps a single buffer row, so nothing but
+    one partial row per task crosses the network.
+    """
+    cols = _columns(df, columns)
+    parts = [_describe_group(df, g) for g in column_groups(df, cols, groups)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def distinct_values(df: DataFrame, column: str = "violation_county") -> DataFrame:
@@ -76,11 +96,18 @@ def describe_ticket_columns(tickets: DataFrame) -> DataFrame:
     return describe_columns(tickets)
 
 
-def column_null_profile(tickets: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column: total rows, NULL, '' and white-space-only counts, exact distinct values."""
+def column_null_profile(tickets: DataFrame, columns: Sequence[str] | None = None,
+                        groups: int | None = None) -> DataFrame:
+    """Per column: total rows, NULL, '' and white-space-only counts, exact distinct values.
+
+    Each column group's scan unpivots its columns to (column, value) pairs; the union of the
+    groups is counted per pair (pre-combined in every task) and then per column.
+    """
     cols = _columns(tickets, columns)
-    pairs = spread_for_cpu(tickets.select(*cols)).select(F.inline(F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])))
+    pairs = reduce(DataFrame.union, [
+        tickets.select(F.inline(F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in g])))
+        for g in column_groups(tickets, cols, groups)])
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
     out = per_value.groupBy("column_name").agg(
