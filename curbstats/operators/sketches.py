@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbstats.operators.materialize import materialize
+
 
 def _fold(summary: pd.Series, batch_counts: pd.Series, m: int) -> pd.Series:
     """Adds a batch's exact counts to a summary and prunes it back to m counters.
@@ -64,7 +66,7 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], support: float, error: flo
                            T.StructField("is_total", T.BooleanType(), False)])
     # One text key per row; a JSON array keeps NULL parts distinct from any text.
     encoded = df.select(F.to_json(F.array(*[F.col(k).cast("string") for k in keys])).alias("key"))
-    summaries = encoded.mapInPandas(_summaries(m), schema).cache()
+    summaries = materialize(encoded.mapInPandas(_summaries(m), schema))
     total = summaries.where("is_total").agg(F.sum("estimate")).first()[0] or 0
     threshold = (support - error) * total
     merged = (summaries.where(~F.col("is_total")).groupBy("key")

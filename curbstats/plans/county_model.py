@@ -6,7 +6,8 @@ per location cell (latitude and longitude rounded to two decimals) and per stree
 the overall most frequent label. A ticket is scored by the first table that knows its
 features, in that order. Training is a few grouped counts; scoring is joins against tables
 whose size is bounded by the number of precincts, cells and street codes, broadcast after a
-size check. The tables are saved as Parquet for later scoring.
+size check. The learned table is materialised once (checkpointed to the cluster's checkpoint
+folder when one is set) and saved as Parquet for later scoring.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from curbstats.functions.county import KEPT_CODES
 from curbstats.functions.parsing import decimal_value
 from curbstats.operators.joins import join_dimension
+from curbstats.operators.materialize import materialize
 
 FEATURES = ["precinct", "cell", "street_code"]
 
@@ -41,14 +43,19 @@ def is_clean_label(raw: Column) -> Column:
     return F.coalesce(raw.isin(*KEPT_CODES), F.lit(False))
 
 
-def _majority(labeled: DataFrame, feature: str) -> DataFrame:
-    counts = (labeled.where(F.col(feature).isNotNull())
-              .groupBy(feature, "label").agg(F.count(F.lit(1)).alias("n")))
+def _majorities(labeled: DataFrame) -> DataFrame:
+    """(feature, key, label, support): the most frequent label of every feature value.
+
+    All features are stacked into (feature, key) pairs so one scan and one shuffle count
+    them together; ties go to the smaller county code.
+    """
+    stacked = labeled.select("label", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("key"))
+        for f in FEATURES]))).where(F.col("key").isNotNull())
+    counts = stacked.groupBy("feature", "key", "label").agg(F.count(F.lit(1)).alias("n"))
     best = F.min(F.struct((-F.col("n")).alias("neg"), F.col("label").alias("label")))
-    agg = counts.groupBy(feature).agg(best.alias("b"), F.sum("n").alias("support"))
-    return agg.select(F.col(feature).cast("string").alias("key"),
-                      F.col("b.label").alias("label"), "support",
-                      F.lit(feature).alias("feature"))
+    agg = counts.groupBy("feature", "key").agg(best.alias("b"), F.sum("n").alias("support"))
+    return agg.select("key", F.col("b.label").alias("label"), "support", "feature")
 
 
 @dataclass
@@ -62,9 +69,7 @@ class CountyModel:
     def train(cls, tickets: DataFrame) -> CountyModel:
         feats = _features(tickets)
         labeled = feats.where(is_clean_label(F.col("raw_county"))).withColumn("label", F.col("raw_county"))
-        table = _majority(labeled, FEATURES[0])
-        for f in FEATURES[1:]:
-            table = table.unionByName(_majority(labeled, f))
+        table = materialize(_majorities(labeled))
         overall = (labeled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
                    .orderBy(F.desc("n"), "label").first())
         return cls(table, overall.label if overall else KEPT_CODES[0])
