@@ -1,14 +1,19 @@
-"""Spark session settings for running the jobs, and the shared checkpoint folder."""
+"""Spark session settings for running the jobs on a cluster."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution, UTC timestamps, no web UI.
+# Settings the jobs rely on when they start their own session: adaptive execution (partition
+# coalescing, skew splitting), UTC timestamps, no web UI, and split and shuffle sizes meant for
+# large inputs; adaptive execution merges the many shuffle partitions when data is small.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -16,24 +21,13 @@ DEFAULT_CONF = {
 
 def get_session(app_name: str = "curbstats", master: str | None = None,
                 conf: dict[str, str] | None = None) -> SparkSession:
-    """Returns the active session, or builds one with the job defaults."""
+    """The active session as it is, or a new one with the job defaults."""
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in spark.checkpoint.dir.
-
-    Jobs that cut lineage or keep streaming progress write below it, so any executor, and a
-    restarted driver, can read it back. It must be set; no machine-local default is used.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return path.rstrip("/")
