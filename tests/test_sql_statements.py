@@ -6,7 +6,9 @@ import importlib
 
 import pytest
 
-from conftest import assert_same_rows
+import duckdb
+
+from conftest import TABLES, assert_same_rows, data_dir
 from curbstats import catalog
 
 MODULES = ["hourly", "monthly", "makes", "codes", "profiling", "plates", "duplicates",
@@ -29,6 +31,24 @@ def test_matches_sql_statement(spark, duck, sf001, module, const):
     assert_same_rows(got, want)
 
 
+@pytest.fixture(scope="module")
+def odd_duck():
+    odd = data_dir("odd")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd}/{t}.parquet'")
+    return con
+
+
+@pytest.mark.parametrize("module,const", list(_cases()))
+def test_matches_sql_statement_on_odd_rows(spark, odd_duck, module, const):
+    report = getattr(catalog, const[:-4].lower())
+    got = report(spark, data_dir("odd")).collect()
+    want = odd_duck.execute(getattr(module, const)).fetchall()
+    assert_same_rows(got, want)
+
+
 def test_ordered_outputs_keep_their_order(spark, duck, sf001):
     from curbstats.plans import codes
     got = [tuple(r) for r in catalog.violation_codes_by_year(spark, sf001).collect()]
