@@ -16,6 +16,8 @@ Jobs and arguments:
                                                    five-county cut of census files, per year
     ingest             <landing> <tickets> <quarantine> <checkpoint>
                                                    load newly delivered lines, restartable
+    split-lines        <lines-parquet> <tickets> <quarantine>
+                                                   parse lines, set bad ones aside with a reason
     merge-master       <lines-parquet> <master-dir>
                                                    merge delivered lines into the master table
 
@@ -47,7 +49,13 @@ from curbstats.sinks.reports import (
     write_yearly_reports,
 )
 from curbstats.sources.census import read_census_lines
-from curbstats.sources.tickets import drop_header_lines, read_lines, read_tickets_csv
+from curbstats.sources.tickets import (
+    drop_header_lines,
+    parse_ticket_lines_csv_counted,
+    quarantine_ticket_lines,
+    read_lines,
+    read_tickets_csv,
+)
 
 
 class UsageError(ValueError):
@@ -142,6 +150,18 @@ def ingest(spark: SparkSession, landing: str, tickets: str, quarantine: str, che
         q.awaitTermination()
 
 
+def split_lines(spark: SparkSession, lines: str, tickets: str, quarantine: str) -> dict:
+    """Parses a Parquet table of delivered lines: good lines to a ticket table, the rest to a
+    quarantine table with their reason; prints the line counts by kind."""
+    source = spark.read.parquet(lines)
+    parsed, obs = parse_ticket_lines_csv_counted(source)
+    parsed.write.parquet(tickets)
+    quarantine_ticket_lines(source).write.parquet(quarantine)
+    counts = obs.get
+    print(" ".join(f"{k}={v}" for k, v in counts.items()))
+    return counts
+
+
 def merge_master(spark: SparkSession, lines: str, master_dir: str) -> None:
     """Merges a Parquet table of delivered lines into the ticket master table."""
     merge_into_master(spark, master_dir, spark.read.parquet(lines))
@@ -158,6 +178,7 @@ JOBS: dict[str, tuple[Callable, int, int]] = {
     "profile": (profile, 2, 2),
     "census-extract": (census_extract, 2, 4),
     "ingest": (ingest, 4, 4),
+    "split-lines": (split_lines, 3, 3),
     "merge-master": (merge_master, 2, 2),
 }
 

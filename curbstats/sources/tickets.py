@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbstats.functions.csvline import (
     csv_field_count,
     csv_fields,
     is_good_line,
+    is_header_line,
     is_header_prefix,
     positional_fields,
     quarantine_reason,
@@ -80,6 +81,25 @@ def parse_ticket_lines_csv(lines: DataFrame,
     return parsed.select(*keep, *[F.col(f"t.{c}").alias(c) for c in TICKET_COLUMNS])
 
 
+def line_kind_counts(name: str = "lines") -> tuple[Observation, list]:
+    """An observation and its aggregates counting lines by kind while a job reads them:
+    total, header, empty, malformed (dropped by the CSV parse) and good lines."""
+    v = F.col("value")
+    header, empty, good = is_header_line(v), v == "", is_good_line(v)
+    aggs = [F.count(F.lit(1)).alias("total_lines"), F.count_if(header).alias("header_lines"),
+            F.count_if(empty).alias("empty_lines"),
+            F.count_if(~header & ~empty & ~good).alias("malformed_lines"),
+            F.count_if(good).alias("good_lines")]
+    return Observation(name), aggs
+
+
+def parse_ticket_lines_csv_counted(lines: DataFrame) -> tuple[DataFrame, Observation]:
+    """`parse_ticket_lines_csv` plus an observation that, once the result has been written or
+    collected, holds how many lines were dropped as malformed (and the other kinds)."""
+    obs, aggs = line_kind_counts("parse")
+    return parse_ticket_lines_csv(lines.observe(obs, *aggs)), obs
+
+
 def quarantine_ticket_lines(lines: DataFrame) -> DataFrame:
     """Lines that cannot become ticket rows, with a reason and the fields found.
 

@@ -98,3 +98,16 @@ def test_census_extract_job(spark, tmp_path):
         rows = want.where(f"year = {year}").orderBy("line_no").collect()
         assert _text(tmp_path / "out" / f"year={year}") == [r.value for r in rows]
     assert not (tmp_path / "out" / "year=2014").exists()
+
+
+def test_split_lines_job_counts_and_outputs(spark, tmp_path):
+    import os
+    from curbstats.sources.tickets import parse_ticket_lines_csv, quarantine_ticket_lines
+    src = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01" / "ticket_lines.parquet")
+    counts = jobs.split_lines(spark, src, str(tmp_path / "t"), str(tmp_path / "q"))
+    lines = spark.read.parquet(src)
+    assert counts["good_lines"] == parse_ticket_lines_csv(lines).count()
+    assert spark.read.parquet(str(tmp_path / "t")).count() == counts["good_lines"]
+    assert spark.read.parquet(str(tmp_path / "q")).count() == quarantine_ticket_lines(lines).count()
+    assert sum(counts[k] for k in ("header_lines", "empty_lines", "malformed_lines", "good_lines")) \
+        == counts["total_lines"] == lines.count()
