@@ -2,7 +2,9 @@
 
 `tables_dir` is a folder of Parquet tables: parking_tickets, ticket_lines, census_lines,
 violation_codes and county_codes. Each function reads only the tables it needs and returns a
-lazy DataFrame; nothing is collected.
+DataFrame. Only small, bounded work runs while a plan is built (sizing a dimension before a
+broadcast, learning a model's lookup table, merging sketch summaries); the reports themselves
+run when the caller writes or collects them.
 """
 
 from __future__ import annotations
