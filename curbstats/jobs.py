@@ -11,7 +11,7 @@ Jobs and arguments:
     monthly-all        <input> <output>           every county's ranked months, one folder each
     top-makes          <input> <output>           five top makes per county, one line each
     codes-by-year      <input> <output>           known codes per year, one header-less CSV
-    profile            <input> <output>           raw county spellings and column statistics
+    profile            <input> [output]           raw county spellings and column statistics
     census-extract     <folder> <output> [aspect] [years]
                                                    five-county cut of census files, per year
     ingest             <landing> <tickets> <quarantine> <checkpoint>
@@ -130,8 +130,14 @@ def default_code_list(spark: SparkSession) -> DataFrame:
         F.col("id").cast("string").alias("code"))
 
 
-def profile(spark: SparkSession, source: str, output: str) -> None:
+def profile(spark: SparkSession, source: str, output: str | None = None) -> None:
+    """Writes the profile as one CSV with a header, or prints it when no output is given
+    (a bounded result: the county spellings and five statistics per column)."""
     report = profiling.profile_tickets(read_tickets_csv(spark, source))
+    if output is None:
+        for r in report.collect():
+            print(f"{r.column_name}\t{r.statistic}\t{r.value}")
+        return
     report.coalesce(1).write.csv(output, header=True)
 
 
@@ -175,7 +181,7 @@ JOBS: dict[str, tuple[Callable, int, int]] = {
     "monthly-all": (monthly_all, 2, 2),
     "top-makes": (top_makes, 2, 2),
     "codes-by-year": (codes_by_year, 2, 3),
-    "profile": (profile, 2, 2),
+    "profile": (profile, 1, 2),
     "census-extract": (census_extract, 2, 4),
     "ingest": (ingest, 4, 4),
     "split-lines": (split_lines, 3, 3),

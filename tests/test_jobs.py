@@ -111,3 +111,11 @@ def test_split_lines_job_counts_and_outputs(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "q")).count() == quarantine_ticket_lines(lines).count()
     assert sum(counts[k] for k in ("header_lines", "empty_lines", "malformed_lines", "good_lines")) \
         == counts["total_lines"] == lines.count()
+
+
+def test_profile_job_prints_without_output(spark, raw_folder, capsys):
+    folder, _ = raw_folder
+    jobs.profile(spark, folder)
+    out = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("violation_county\tdistinct_value\t") for line in out)
+    assert sum(1 for line in out if "\tcount\t" in line) == 51
