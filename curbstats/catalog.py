@@ -352,3 +352,11 @@ def tickets_vs_income_poverty_employment(spark: SparkSession, tables_dir: str) -
 
 def county_from_precinct_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return county_model.county_from_precinct_model(_tickets(spark, tables_dir))
+
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.arrival_delay_profile(_lines(spark, tables_dir))
+
+
+def daily_violations_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return enforcement.daily_violations_by_county(_tickets(spark, tables_dir))

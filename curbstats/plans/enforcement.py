@@ -77,14 +77,20 @@ def violations_by_weekday_and_hour(tickets: DataFrame) -> DataFrame:
                     ["county", "weekday", "hour24"])
 
 
-def daily_count_anomalies(tickets: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """County-days whose count is more than `threshold` standard deviations from the county's
-    usual count for that weekday. Every day of the range counts, with 0 where none."""
+def daily_violations_by_county(tickets: DataFrame) -> DataFrame:
+    """Tickets per county and real issue day of the year range; days without tickets have no
+    row. The batch counterpart of the streaming daily counts."""
     rows = (tickets.where(non_empty("violation_county"))
             .select(county_code("violation_county").alias("county"),
                     _real_day_in_range().alias("issue_day"))
             .where(F.col("issue_day").isNotNull()))
-    counts = count_by(rows, ["county", "issue_day"])
+    return count_by(rows, ["county", "issue_day"])
+
+
+def daily_count_anomalies(tickets: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """County-days whose count is more than `threshold` standard deviations from the county's
+    usual count for that weekday. Every day of the range counts, with 0 where none."""
+    counts = daily_violations_by_county(tickets)
     spark = tickets.sparkSession
     start, end = f"{min(TICKET_YEARS)}-01-01", f"{max(TICKET_YEARS)}-12-31"
     grid = (spark.createDataFrame([(c,) for c in COUNTY_CODES], "county string")
@@ -161,3 +167,10 @@ s AS (SELECT *, avg(violations) OVER w AS mean, stddev_samp(violations) OVER w A
 SELECT county, issue_day, violations, mean, stddev, (violations - mean) / stddev AS z
 FROM s WHERE stddev > 0 AND abs((violations - mean) / stddev) > 3
 """
+
+DAILY_VIOLATIONS_BY_COUNTY_SQL = f"""
+SELECT {q.county()} AS county, {_REAL_DAY} AS issue_day, count(*) AS violations
+FROM parking_tickets
+WHERE {q.non_empty('violation_county')} AND {_REAL_DAY} IS NOT NULL
+GROUP BY ALL
+"""
