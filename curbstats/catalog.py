@@ -360,3 +360,11 @@ def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_violations_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enforcement.daily_violations_by_county(_tickets(spark, tables_dir))
+
+
+def violation_code_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codes.violation_code_trend_by_year(_tickets(spark, tables_dir), _codes(spark, tables_dir))
+
+
+def plate_type_share_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.plate_type_share_by_county(_tickets(spark, tables_dir))

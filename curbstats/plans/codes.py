@@ -49,6 +49,25 @@ def top_violation_codes_by_year(tickets: DataFrame, codes: DataFrame, k: int = 1
             .select("year", F.col("rank").cast("int"), "violation_code", "definition", "violations"))
 
 
+def violation_code_trend_by_year(tickets: DataFrame, codes: DataFrame,
+                                 years: list[int] | None = None) -> DataFrame:
+    """Each known code's count per listed year, with the previous year's count and the change.
+
+    Years without tickets for a code count 0, so every code present has one row per year.
+    The per-code window runs over at most one row per year.
+    """
+    years = TICKET_YEARS if years is None else years
+    counts = code_year_counts(tickets, codes, years).withColumn("year", F.col("year").cast("int"))
+    present = counts.select("violation_code").distinct()
+    grid = present.withColumn("year", F.explode(F.array(*[F.lit(y) for y in years])))
+    dense = (grid.join(counts, ["violation_code", "year"], "left")
+             .withColumn("violations", F.coalesce("violations", F.lit(0)).cast("bigint")))
+    prev = F.lag("violations").over(Window.partitionBy("violation_code").orderBy("year"))
+    out = dense.withColumn("prev_violations", prev)
+    return out.select("violation_code", "year", "violations", "prev_violations",
+                      (F.col("violations") - F.col("prev_violations")).alias("change"))
+
+
 def _county_code_counts(tickets: DataFrame, codes: DataFrame) -> DataFrame:
     rows = tickets.where(non_empty("violation_county")).select(
         county_code("violation_county").alias("county"), "violation_code")
@@ -167,3 +186,14 @@ SELECT violation_code, desc_code, count(*) AS rows FROM r
 WHERE code IS NULL OR code <> desc_code
 GROUP BY ALL
 """
+
+VIOLATION_CODE_TREND_BY_YEAR_SQL = f"""
+WITH c AS (SELECT CAST(year AS INTEGER) AS year, violation_code, violations FROM ({_CODE_YEAR_SQL}) x),
+g AS (SELECT DISTINCT violation_code, y.year FROM c, (VALUES (2013), (2014), (2015), (2016), (2017)) y(year)),
+d AS (SELECT g.violation_code, g.year, coalesce(c.violations, 0)::BIGINT AS violations
+      FROM g LEFT JOIN c USING (violation_code, year))
+SELECT violation_code, year, violations,
+       lag(violations) OVER (PARTITION BY violation_code ORDER BY year) AS prev_violations,
+       violations - lag(violations) OVER (PARTITION BY violation_code ORDER BY year) AS change
+FROM d
+"""

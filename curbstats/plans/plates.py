@@ -112,6 +112,15 @@ def top_registration_states_by_county(tickets: DataFrame, k: int = 5) -> DataFra
                       "share")
 
 
+def plate_type_share_by_county(tickets: DataFrame) -> DataFrame:
+    """Per county, tickets by plate type as written (NULL kept as its own type) and each
+    type's share of the county's tickets."""
+    rows = tickets.where(non_empty("violation_county")).select(
+        county_code("violation_county").alias("county"), "plate_type")
+    counts = share_of(count_by(rows, ["county", "plate_type"]), ["county"])
+    return counts.select("county", "plate_type", "violations", "share")
+
+
 def stratified_ticket_sample(tickets: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """About `fraction` of every county's tickets, each row kept independently.
 
@@ -173,3 +182,9 @@ FROM (SELECT {q.county()} AS county, registration_state, count(*) AS violations
       GROUP BY ALL) c
 QUALIFY rank <= 5
 """
+
+PLATE_TYPE_SHARE_BY_COUNTY_SQL = f"""
+SELECT county, plate_type, violations, violations / sum(violations) OVER (PARTITION BY county) AS share
+FROM (SELECT {q.county()} AS county, plate_type, count(*) AS violations
+      FROM parking_tickets WHERE {q.non_empty('violation_county')} GROUP BY ALL) c
+"""
