@@ -87,8 +87,13 @@ def hotspot_clusters(tickets: DataFrame, k: int = 20, seed: int = 7, max_iter: i
                 .agg(F.count(F.lit(1)).cast("double").alias("w")))
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(weighted)
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
-                   weightCol="w", predictionCol="cluster").fit(features)
+    for attempt in range(3):
+        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="features",
+                       weightCol="w", predictionCol="cluster").fit(features)
+        # The training summary already holds the cluster sizes; an empty cluster means this
+        # start ended in a degenerate fixed point, so another seed is tried.
+        if all(size > 0 for size in model.summary.clusterSizes):
+            break
     assigned = model.transform(features)
     out = (assigned.groupBy(F.col("cluster").cast("int").alias("cluster_id"))
            .agg((F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("center_lat"),
