@@ -93,6 +93,7 @@ def profile_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def describe_ticket_columns(tickets: DataFrame) -> DataFrame:
+    """Count, mean, sample stddev, minimum and maximum of every ticket column, typed."""
     return describe_columns(tickets)
 
 
