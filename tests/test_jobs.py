@@ -119,3 +119,46 @@ def test_profile_job_prints_without_output(spark, raw_folder, capsys):
     out = capsys.readouterr().out.splitlines()
     assert any(line.startswith("violation_county\tdistinct_value\t") for line in out)
     assert sum(1 for line in out if "\tcount\t" in line) == 51
+
+
+def test_peak_month_and_monthly_all_jobs(spark, raw_folder, tmp_path):
+    folder, _ = raw_folder
+    audit = jobs.peak_month(spark, folder, str(tmp_path / "pm"))
+    peak = monthly.peak_month_by_county(read_tickets_csv(spark, folder)).collect()
+    order = ["R", "Q", "K", "NY", "BX"]
+    want = [f"({r.county},{r.month_name})" for r in sorted(peak, key=lambda r: order.index(r.county))]
+    assert _text(tmp_path / "pm") == want and audit["valid_records"] > 0
+    jobs.monthly_all(spark, folder, str(tmp_path / "ma"))
+    ranked = monthly.monthly_violations_all_counties(read_tickets_csv(spark, folder)).collect()
+    for county, year in {(r.county, r.year) for r in ranked}:
+        got = _text(tmp_path / "ma" / f"year={year}" / f"county={county}")
+        assert got == [f"({r.month_name},{r.violations})" for r in
+                       sorted((r for r in ranked if (r.county, r.year) == (county, year)),
+                              key=lambda r: r.rank)]
+
+
+def test_merge_master_job_is_idempotent(spark, raw_folder, tmp_path):
+    import os
+    from curbstats.plans.lines import ticket_master
+    from curbstats.sinks.master import read_master
+    src = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01" / "ticket_lines.parquet")
+    store = str(tmp_path / "master")
+    assert jobs.main(["merge-master", src, store]) == 0
+    assert jobs.main(["merge-master", src, store]) == 0
+    lines = spark.read.parquet(src)
+    key = lambda r: tuple(str(x) for x in r)
+    got = sorted((tuple(r) for r in read_master(spark, store, lines).collect()), key=key)
+    want = sorted((tuple(r) for r in ticket_master(lines).collect()), key=key)
+    assert got == want
+
+
+def test_ingest_job_loads_landing_once(spark, tmp_path):
+    import os
+    src = spark.read.parquet(str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001" / "ticket_lines.parquet"))
+    landing = str(tmp_path / "landing")
+    src.write.partitionBy("file_name").parquet(landing)
+    args = ["ingest", landing, str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "c")]
+    assert jobs.main(args) == 0
+    assert jobs.main(args) == 0
+    from curbstats.sources.tickets import parse_ticket_lines_csv
+    assert spark.read.parquet(str(tmp_path / "t")).count() == parse_ticket_lines_csv(src).count()
