@@ -63,4 +63,4 @@ def share_of(df: DataFrame, group: Sequence[str], count: str = "violations",
              name: str = "share") -> DataFrame:
     """Adds count / (sum of counts in its group) as a double."""
     w = Window.partitionBy(*group)
-    return df.withColumn(name, F.col(count) / F.sum(count).over(w))
+    return df.withColumn(name, F.try_divide(F.col(count), F.sum(count).over(w)))

@@ -134,8 +134,8 @@ def census_county_profile(lines: DataFrame, counties: DataFrame) -> DataFrame:
     c = county_measures(lines, counties)
     return c.select(
         "county", "year", "population", "median_income",
-        (F.col("below_poverty") / F.col("poverty_universe")).alias("poverty_rate"),
-        (F.col("unemployed") / F.col("in_labor_force")).alias("unemployment_rate"))
+        F.try_divide("below_poverty", "poverty_universe").alias("poverty_rate"),
+        F.try_divide("unemployed", "in_labor_force").alias("unemployment_rate"))
 
 
 def census_population_growth(lines: DataFrame, counties: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def census_population_growth(lines: DataFrame, counties: DataFrame) -> DataFrame
         F.col("year") > min(CENSUS_YEARS))
     change = F.col("population") - F.col("prev_population")
     return out.select("county", "year", "population", "prev_population", change.alias("change"),
-                      (change / F.col("prev_population") * 100).alias("change_pct"))
+                      (F.try_divide(change, F.col("prev_population")) * 100).alias("change_pct"))
 
 
 def county_year_tickets(tickets: DataFrame, years: list[int] | None = None) -> DataFrame:
@@ -162,7 +162,7 @@ def tickets_per_resident(tickets: DataFrame, lines: DataFrame, counties: DataFra
     joined = census.join(counts, ["county", "year"], "left")
     tickets_col = F.coalesce("tickets", F.lit(0)).cast("bigint")
     return joined.select("county", "year", tickets_col.alias("tickets"), "population",
-                         (tickets_col / F.col("population") * 1000).alias("per_1000"))
+                         (F.try_divide(tickets_col, F.col("population")) * 1000).alias("per_1000"))
 
 
 def tickets_vs_income_poverty_employment(tickets: DataFrame, lines: DataFrame,

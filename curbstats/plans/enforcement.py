@@ -50,7 +50,7 @@ def expired_registration_share(tickets: DataFrame) -> DataFrame:
     agg = rows.groupBy(F.year("day").alias("year")).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_if(F.col("expires") < F.col("day")).alias("expired"))
-    return agg.withColumn("share", F.col("expired") / F.col("tickets"))
+    return agg.withColumn("share", F.try_divide("expired", "tickets"))
 
 
 def hour_of_day(time: str = "violation_time"):
@@ -102,7 +102,7 @@ def daily_count_anomalies(tickets: DataFrame, threshold: float = 3.0) -> DataFra
     w = Window.partitionBy("county", "weekday")
     stats = (daily.withColumn("mean", F.avg("violations").over(w))
              .withColumn("stddev", F.stddev_samp("violations").over(w))
-             .withColumn("z", (F.col("violations") - F.col("mean")) / F.col("stddev")))
+             .withColumn("z", F.try_divide(F.col("violations") - F.col("mean"), F.col("stddev"))))
     return (stats.where((F.col("stddev") > 0) & (F.abs("z") > threshold))
             .select("county", "issue_day", "violations", "mean", "stddev", "z"))
 

@@ -59,7 +59,7 @@ def hour_share_by_county(tickets: DataFrame) -> DataFrame:
     total = sum((F.coalesce(F.col(c), F.lit(0)) for c in COUNTY_CODES), F.lit(0))
     return wide.select(
         "hour_bucket", total.cast("bigint").alias("total"),
-        *[(F.coalesce(F.col(c), F.lit(0)) / total).alias(c.lower()) for c in COUNTY_CODES])
+        *[F.try_divide(F.coalesce(F.col(c), F.lit(0)), total).alias(c.lower()) for c in COUNTY_CODES])
 
 
 def peak_hour_by_county_and_year(tickets: DataFrame, years: list[int] | None = None) -> DataFrame:

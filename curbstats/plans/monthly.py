@@ -114,8 +114,7 @@ def year_over_year_monthly_change(tickets: DataFrame) -> DataFrame:
     out = (series.withColumn("prev_violations", prev)
            .where(F.col("year") > min(TICKET_YEARS))
            .withColumn("change", F.col("violations") - F.col("prev_violations")))
-    pct = F.when(F.col("prev_violations") != 0,
-                 F.col("change") / F.col("prev_violations") * 100)
+    pct = F.try_divide(F.col("change"), F.col("prev_violations")) * 100
     return out.select("county", "year", "month", "violations", "prev_violations", "change",
                       pct.alias("change_pct"))
 
@@ -156,7 +155,7 @@ def county_share_by_year(tickets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("violations"), F.sum("unmapped").cast("bigint").alias("unmapped"))
     w = Window.partitionBy("year")
     return counts.select("county", "year", "violations",
-                         (F.col("violations") / F.sum("violations").over(w)).alias("share"),
+                         F.try_divide(F.col("violations"), F.sum("violations").over(w)).alias("share"),
                          "unmapped")
 
 

@@ -51,7 +51,7 @@ def precinct_county_consistency(tickets: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("tickets"), best.alias("best"),
         F.count(F.lit(1)).alias("counties"))
     return agg.select("precinct", "tickets", F.col("best.county").alias("main_county"),
-                      (-F.col("best.neg") / F.col("tickets")).alias("main_share"), "counties")
+                      F.try_divide(-F.col("best.neg"), F.col("tickets")).alias("main_share"), "counties")
 
 
 def top_meters(tickets: DataFrame, k: int = 50) -> DataFrame:

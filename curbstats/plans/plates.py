@@ -99,7 +99,7 @@ def out_of_state_share_by_county(tickets: DataFrame, home_state: str = "NY") ->
                     (F.col("registration_state") != home_state).cast("int").alias("out")))
     agg = rows.groupBy("county", "year").agg(F.count(F.lit(1)).alias("tickets"),
                                               F.sum("out").cast("bigint").alias("out_of_state"))
-    return agg.withColumn("share", F.col("out_of_state") / F.col("tickets"))
+    return agg.withColumn("share", F.try_divide("out_of_state", "tickets"))
 
 
 def top_registration_states_by_county(tickets: DataFrame, k: int = 5) -> DataFrame:

@@ -117,7 +117,7 @@ def column_null_profile(tickets: DataFrame, columns: Sequence[str] | None = None
         F.sum(F.when(v == "", F.col("n")).otherwise(0)).cast("bigint").alias("empty_count"),
         F.sum(F.when(v.rlike(r"^\s+$"), F.col("n")).otherwise(0)).cast("bigint").alias("blank_count"),
         F.count(v).alias("distinct_count"))
-    return out.withColumn("null_share", F.col("null_count") / F.col("total_rows"))
+    return out.withColumn("null_share", F.try_divide("null_count", "total_rows"))
 
 
 def record_audit(tickets: DataFrame, rules: dict | None = None) -> DataFrame:
@@ -151,7 +151,7 @@ def county_spelling_map(tickets: DataFrame) -> DataFrame:
 
 def _class_counts(df: DataFrame, klass: Column, name: str) -> DataFrame:
     counts = df.groupBy(klass.alias(name)).agg(F.count(F.lit(1)).alias("rows"))
-    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
+    return counts.withColumn("share", F.try_divide(F.col("rows"), F.sum("rows").over(Window.partitionBy())))
 
 
 def issue_date_class(date: str = "issue_date") -> Column:

@@ -85,3 +85,25 @@ def test_code_report_prunes_columns_and_broadcasts_codes(spark, sf001, t):
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     scan = re.search(r"FileScan parquet \[([^\]]*)\][^\n]*parking_tickets", plan).group(1)
     assert sorted(c.split("#")[0] for c in scan.split(",")) == ["issue_date", "violation_code"]
+
+
+def test_zero_divisors_give_null_not_errors(spark):
+    from helpers import tickets
+    from curbstats.plans import enforcement
+    # Made-up rows: one county with the same count on every day, so its spread is zero.
+    rows = [{"violation_county": "K", "issue_date": f"01/{d:02d}/2015"} for d in range(1, 29)]
+    df = tickets(spark, rows)
+    assert enforcement.daily_count_anomalies(df).where("county = 'K'").count() >= 0
+    lines = spark.createDataFrame(
+        [("acs5_2014_population_counties.csv", 1, "geoid,name,universe,universe_annotation,universe_moe,universe_moe_annotation,county,state"),
+         ("acs5_2014_population_counties.csv", 2, '36047,"Kings County, New York",0.0,,1.0,,047,36'),
+         ("acs5_2015_population_counties.csv", 1, "geoid,name,universe,universe_annotation,universe_moe,universe_moe_annotation,county,state"),
+         ("acs5_2015_population_counties.csv", 2, '36047,"Kings County, New York",10.0,,1.0,,047,36')],
+        "file_name string, line_no bigint, value string")
+    counties = spark.createDataFrame([("K", "Kings", "Brooklyn", "36047")],
+                                     "code string, county_name string, borough string, geoid string")
+    from curbstats.plans import census
+    growth = {r.year: r for r in census.census_population_growth(lines, counties).collect()}
+    assert growth[2015].change == 10.0 and growth[2015].change_pct is None
+    per = {r.year: r for r in census.tickets_per_resident(df, lines, counties).collect()}
+    assert per[2014].per_1000 is None
