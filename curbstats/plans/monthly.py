@@ -173,12 +173,12 @@ def monthly_volume_forecast(tickets: DataFrame, horizon_year: int | None = None)
         F.avg("y").alias("mean_y"), F.avg("year").alias("mean_x"),
         F.covar_pop("year", "y").alias("cov_xy"), F.var_pop("year").alias("var_x"),
         F.count(F.lit(1)).alias("n"), F.collect_list(F.struct("year", "y")).alias("points"))
-    slope = F.col("cov_xy") / F.col("var_x")
+    slope = F.try_divide(F.col("cov_xy"), F.col("var_x"))
     intercept = F.col("mean_y") - slope * F.col("mean_x")
     resid = F.aggregate(
         "points", F.lit(0.0),
         lambda acc, p: acc + F.pow(p["y"] - (intercept + slope * p["year"]), 2))
-    stderr = F.sqrt(resid / (F.col("n") - 2))
+    stderr = F.sqrt(F.try_divide(resid, F.col("n") - 2))
     point = F.greatest(F.lit(0.0), intercept + slope * F.lit(target))
     return fit.select(
         "county", F.lit(target).alias("year"), F.col("month").cast("int"),
