@@ -9,16 +9,22 @@ from collections import defaultdict
 
 import pytest
 
+from conftest import data_dir
 from curbstats.plans import census
 from curbstats.sources.tickets import read_table
 
 NAME = re.compile(r"acs5_(\d{4})_([a-z]+)_counties\.csv")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def cdir(request):
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="module")
-def files(spark, sf001):
+def files(spark, cdir):
     """file_name -> (year, aspect, header, [(line_no, fields, raw)])."""
-    rows = read_table(spark, sf001, "census_lines").collect()
+    rows = read_table(spark, cdir, "census_lines").collect()
     out = {}
     for r in sorted(rows, key=lambda r: (r.file_name, r.line_no)):
         m = NAME.fullmatch(r.file_name)
@@ -35,8 +41,8 @@ def _num(text):
     return float(text) if text not in (None, "") else None
 
 
-def test_measures_match_python(spark, sf001, files):
-    got = census.read_census_measures(read_table(spark, sf001, "census_lines")).collect()
+def test_measures_match_python(spark, cdir, files):
+    got = census.read_census_measures(read_table(spark, cdir, "census_lines")).collect()
     want = []
     for year, aspect, header, data in files.values():
         measures = [h for h in header if not (h.endswith("_annotation") or h.endswith("_moe")
@@ -63,7 +69,8 @@ def _county_values(files, counties):
     return vals
 
 
-def test_profile_and_growth_match_python(spark, sf001, files):
+def test_profile_and_growth_match_python(spark, cdir, files):
+    sf001 = cdir
     counties = {r.geoid: r.code for r in read_table(spark, sf001, "county_codes").collect()}
     vals = _county_values(files, counties)
     got = {(r.county, r.year): r for r in census.census_county_profile(
@@ -93,9 +100,9 @@ def test_profile_and_growth_match_python(spark, sf001, files):
             assert math.isclose(r.change_pct, r.change / r.prev_population * 100)
 
 
-def test_file_validation_matches_python(spark, sf001, files):
+def test_file_validation_matches_python(spark, cdir, files):
     got = {r.file_name: r for r in census.census_file_validation(
-        read_table(spark, sf001, "census_lines")).collect()}
+        read_table(spark, cdir, "census_lines")).collect()}
     assert set(got) == set(files)
     for name, (year, aspect, header, data) in files.items():
         r = got[name]
@@ -112,15 +119,16 @@ def test_file_validation_matches_python(spark, sf001, files):
             (len(data), repeated, empty, sentinel), raws[:1]
 
 
-def test_extract_keeps_header_and_city_lines(spark, sf001, files):
-    got = census.census_county_extract(read_table(spark, sf001, "census_lines")).collect()
+def test_extract_keeps_header_and_city_lines(spark, cdir, files):
+    got = census.census_county_extract(read_table(spark, cdir, "census_lines")).collect()
     years = {r.year for r in got}
     assert years == {2014, 2015, 2016, 2017}
     assert all(r.line_no == 1 or ", new york" in r.value.lower() for r in got)
     assert sum(1 for r in got if r.line_no == 1) == 4
 
 
-def test_census_files_round_trip_and_align_by_name(spark, sf001, files, tmp_path):
+def test_census_files_round_trip_and_align_by_name(spark, cdir, files, tmp_path):
+    sf001 = cdir
     from curbstats.sources.census import read_census, read_census_lines
     folder = tmp_path / "census"
     folder.mkdir()
