@@ -7,14 +7,15 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from helpers import tickets
 from curbstats.plans import county_model, duplicates, monthly, places
 from curbstats.sources.tickets import read_table
 
 
-@pytest.fixture(scope="module")
-def t(spark, sf001):
-    return read_table(spark, sf001, "parking_tickets")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def t(spark, request):
+    return read_table(spark, data_dir(request.param), "parking_tickets")
 
 
 def test_county_model_follows_precinct_majority(t):
