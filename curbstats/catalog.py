@@ -368,3 +368,7 @@ def violation_code_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFr
 
 def plate_type_share_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plates.plate_type_share_by_county(_tickets(spark, tables_dir))
+
+
+def approx_distinct_plates_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.approx_distinct_plates_by_county(_tickets(spark, tables_dir))

@@ -70,18 +70,33 @@ def same_day_repeat_tickets(tickets: DataFrame) -> DataFrame:
     return groups.where(F.col("tickets") >= 2)
 
 
-def approx_distinct_plates_by_county_year(tickets: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact tickets and approximate distinct plates (HyperLogLog++) per county and year.
+def plate_sketches(tickets: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per county and year: exact tickets and a mergeable HyperLogLog sketch of the plates.
 
-    The sketch state per group is fixed-size, so memory does not grow with the plates seen.
+    Sketches have a fixed size (2^lg_k registers) whatever the number of plates, can be stored,
+    and combine with `hll_union_agg`, so wider periods or regions are answered from stored
+    sketches without reading tickets again. lg_k = 14 gives about 0.8% relative error.
     """
     plate = F.concat_ws("\u0001", F.coalesce("registration_state", F.lit("\u0000")), "plate_id")
     rows = (tickets.where(non_empty("violation_county") & non_empty("plate_id") & valid_year())
             .select(county_code("violation_county").alias("county"),
                     date_year("issue_date").alias("year"), plate.alias("plate")))
     return rows.groupBy("county", "year").agg(
-        F.count(F.lit(1)).alias("tickets"),
-        F.approx_count_distinct("plate", rsd).alias("distinct_plates"))
+        F.count(F.lit(1)).alias("tickets"), F.hll_sketch_agg("plate", lg_k).alias("sketch"))
+
+
+def approx_distinct_plates_by_county_year(tickets: DataFrame) -> DataFrame:
+    """Exact tickets and approximate distinct plates per county and year."""
+    return plate_sketches(tickets).select(
+        "county", "year", "tickets", F.hll_sketch_estimate("sketch").alias("distinct_plates"))
+
+
+def approx_distinct_plates_by_county(tickets: DataFrame) -> DataFrame:
+    """Exact tickets and approximate distinct plates per county over all years, from the
+    yearly sketches merged (a plate seen in several years counts once)."""
+    return plate_sketches(tickets).groupBy("county").agg(
+        F.sum("tickets").cast("bigint").alias("tickets"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_plates"))
 
 
 def approx_heavy_hitter_plates(tickets: DataFrame, support: float = 0.001,

@@ -113,3 +113,20 @@ def test_profile_is_describe_unpivoted_plus_spellings(spark, t):
         for stat, value in (("mean", d.mean), ("stddev", d.stddev)):
             text = stats[(name, stat)]
             assert (text is None and value is None) or math.isclose(float(text), value, rel_tol=1e-9)
+
+
+def test_all_year_distinct_plates_from_merged_sketches(t):
+    from curbstats.functions.county import county_code
+    from curbstats.operators.rules import valid_year
+    truth = {r.county: (r.tickets, r.n) for r in
+             t.where((F.col("violation_county") != "") & (F.col("plate_id") != "") & valid_year())
+             .groupBy(county_code("violation_county").alias("county"))
+             .agg(F.count(F.lit(1)).alias("tickets"),
+                  F.count_distinct(F.coalesce("registration_state", F.lit("\u0000")), "plate_id")
+                  .alias("n")).collect()}
+    got = {r.county: (r.tickets, r.distinct_plates)
+           for r in plates.approx_distinct_plates_by_county(t).collect()}
+    assert set(got) == set(truth)
+    for county, (tickets_n, est) in got.items():
+        assert tickets_n == truth[county][0]
+        assert abs(est - truth[county][1]) <= 0.05 * truth[county][1]
