@@ -73,6 +73,7 @@ def test_code_year_keys(spark, edge):
 
 
 def test_peak_hour_ties_go_to_smallest_bucket(spark):
+    # Made-up tickets for the test.
     rows = [
         {"violation_county": "Q", "violation_time": "0915A"},
         {"violation_county": "Q", "violation_time": "0815A"},

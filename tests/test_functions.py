@@ -1,4 +1,4 @@
-"""Column expressions on hand-picked text values, odd ones included."""
+"""Column expressions on hand-picked text values, odd ones included; all values are made up."""
 
 from __future__ import annotations
 

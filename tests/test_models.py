@@ -81,6 +81,7 @@ def test_duplicate_laws(t):
 
 
 def test_duplicates_treat_nulls_as_equal(spark):
+    # Made-up rows for the test: two identical copies and one other version of number 1.
     rows = [{"summons_number": "1", "plate_id": None}, {"summons_number": "1", "plate_id": None},
             {"summons_number": "1", "plate_id": "A"}]
     df = tickets(spark, rows)
