@@ -1 +1,2 @@
-"""Reusable DataFrame operators: validity rules, counting and ranking, joins, profiling."""
+"""Reusable DataFrame operators: validity rules, counting and ranking, size-checked joins, the
+frequent-item sketch and materialising small intermediate results."""
