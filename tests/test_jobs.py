@@ -162,3 +162,18 @@ def test_ingest_job_loads_landing_once(spark, tmp_path):
     assert jobs.main(args) == 0
     from curbstats.sources.tickets import parse_ticket_lines_csv
     assert spark.read.parquet(str(tmp_path / "t")).count() == parse_ticket_lines_csv(src).count()
+
+
+def test_codes_by_year_job_with_code_list_file(spark, raw_folder, tmp_path):
+    import os
+    from curbstats.plans import codes
+    d = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    code_rows = read_table(spark, d, "violation_codes").collect()
+    (tmp_path / "codes.csv").write_text(
+        "CODE,DEFINITION\n" + "\n".join(f'{r.code},"{r.definition}"' for r in code_rows) + "\n")
+    folder, _ = raw_folder
+    jobs.codes_by_year(spark, folder, str(tmp_path / "c"), str(tmp_path / "codes.csv"))
+    got = [tuple(x.split(",")) for x in _text(tmp_path / "c")]
+    want = [(r.year, r.violation_code, str(r.violations)) for r in codes.violation_codes_by_year(
+        read_tickets_csv(spark, folder), read_table(spark, d, "violation_codes")).collect()]
+    assert got == want
