@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from curbstats.plans.lines import LINE_KEYS, _latest
+from curbstats.plans.lines import LINE_KEYS, latest_versions
 from curbstats.schema import TICKET_COLUMNS
 from curbstats.sources.tickets import parse_ticket_lines_csv
 
@@ -130,7 +130,7 @@ def merge_into_master(spark: SparkSession, master_dir: str, new_lines: DataFrame
     master = store.read("master", touched, _master_schema(new_lines))
     combined = master.unionByName(
         fresh.drop("summons_bucket").withColumn("versions", F.lit(1).cast("bigint")))
-    merged = _latest(combined, F.sum("versions"))
+    merged = latest_versions(combined, F.sum("versions"))
     seen_after = seen.unionByName(fresh.select("file_name", "line_no", "summons_bucket"))
     v = store.next_version()
     base = store.version_dir(v)
