@@ -165,15 +165,18 @@ def description_code_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def profile_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_tickets(_tickets(spark, tables_dir))
+    t = _tickets(spark, tables_dir)
+    return profiling.profile_tickets(t, groups=profiling.scan_column_groups(t))
 
 
 def describe_ticket_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.describe_ticket_columns(_tickets(spark, tables_dir))
+    t = _tickets(spark, tables_dir)
+    return profiling.describe_ticket_columns(t, groups=profiling.scan_column_groups(t))
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.column_null_profile(_tickets(spark, tables_dir))
+    t = _tickets(spark, tables_dir)
+    return profiling.column_null_profile(t, groups=profiling.scan_column_groups(t))
 
 
 def distinct_raw_counties(spark: SparkSession, tables_dir: str) -> DataFrame:

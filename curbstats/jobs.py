@@ -133,7 +133,8 @@ def default_code_list(spark: SparkSession) -> DataFrame:
 def profile(spark: SparkSession, source: str, output: str | None = None) -> None:
     """Writes the profile as one CSV with a header, or prints it when no output is given
     (a bounded result: the county spellings and five statistics per column)."""
-    report = profiling.profile_tickets(read_tickets_csv(spark, source))
+    tickets = read_tickets_csv(spark, source)
+    report = profiling.profile_tickets(tickets, groups=profiling.scan_column_groups(tickets))
     if output is None:
         for r in report.collect():
             print(f"{r.column_name}\t{r.statistic}\t{r.value}")

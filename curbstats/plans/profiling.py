@@ -26,15 +26,23 @@ def _columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
     return list(columns) if columns is not None else [c for c in TICKET_COLUMNS if c in df.columns]
 
 
-def column_groups(df: DataFrame, cols: list[str], groups: int | None = None) -> list[list[str]]:
-    """Splits the columns into up to `groups` contiguous groups (default: one per core).
+def scan_column_groups(scan: DataFrame) -> int:
+    """How many column groups a plain file scan needs to keep every core busy.
 
-    Each group is aggregated over its own scan of the table. A columnar scan reads only the
-    group's columns, so all scans together read each column once, and the groups' stages
-    run side by side even when the table arrives as a single split.
+    ceil(cores / splits): a table stored as one small file gets one group per core; a large
+    table, read in many splits, gets one. Call it only on a DataFrame that is a file scan
+    (no shuffle in its plan), where counting partitions lists files and runs no job.
     """
-    n = groups or df.sparkSession.sparkContext.defaultParallelism
-    n = max(1, min(n, len(cols)))
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = max(1, scan.rdd.getNumPartitions())
+    return -(-cores // splits)
+
+
+def column_groups(cols: list[str], groups: int = 1) -> list[list[str]]:
+    """Splits the columns into up to `groups` contiguous groups, each aggregated over its own
+    scan. A columnar scan reads only its group's columns, so all scans together still read
+    each column once, and the groups' stages run side by side."""
+    n = max(1, min(groups, len(cols)))
     size = -(-len(cols) // n)
     return [cols[i:i + size] for i in range(0, len(cols), size)]
 
@@ -57,7 +65,7 @@ def _describe_group(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None,
-                     groups: int | None = None) -> DataFrame:
+                     groups: int = 1) -> DataFrame:
     """count, mean, stddev, min and max of every column, one typed row per column.
 
     Mean and sample stddev run over the values that read as decimal numbers once edge white
@@ -66,7 +74,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None,
     one partial row per task crosses the network.
     """
     cols = _columns(df, columns)
-    parts = [_describe_group(df, g) for g in column_groups(df, cols, groups)]
+    parts = [_describe_group(df, g) for g in column_groups(cols, groups)]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -75,13 +83,13 @@ def distinct_values(df: DataFrame, column: str = "violation_county") -> DataFram
     return df.select(column).distinct()
 
 
-def profile_tickets(tickets: DataFrame) -> DataFrame:
+def profile_tickets(tickets: DataFrame, groups: int = 1) -> DataFrame:
     """The raw-data profile as (column_name, statistic, value) text rows.
 
     One 'distinct_value' row per raw county spelling (NULL once), then count, mean, stddev,
     min and max for every column.
     """
-    described = describe_columns(tickets)
+    described = describe_columns(tickets, groups=groups)
     stats = described.select("column_name", F.inline(F.array(
         *[F.struct(F.lit(name).alias("statistic"), F.col(src).cast("string").alias("value"))
           for name, src in [("count", "value_count"), ("mean", "mean"), ("stddev", "stddev"),
@@ -92,13 +100,13 @@ def profile_tickets(tickets: DataFrame) -> DataFrame:
     return spellings.unionByName(stats)
 
 
-def describe_ticket_columns(tickets: DataFrame) -> DataFrame:
+def describe_ticket_columns(tickets: DataFrame, groups: int = 1) -> DataFrame:
     """Count, mean, sample stddev, minimum and maximum of every ticket column, typed."""
-    return describe_columns(tickets)
+    return describe_columns(tickets, groups=groups)
 
 
 def column_null_profile(tickets: DataFrame, columns: Sequence[str] | None = None,
-                        groups: int | None = None) -> DataFrame:
+                        groups: int = 1) -> DataFrame:
     """Per column: total rows, NULL, '' and white-space-only counts, exact distinct values.
 
     Each column group's scan unpivots its columns to (column, value) pairs; the union of the
@@ -108,7 +116,7 @@ def column_null_profile(tickets: DataFrame, columns: Sequence[str] | None = None
     pairs = reduce(DataFrame.union, [
         tickets.select(F.inline(F.array(
             *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in g])))
-        for g in column_groups(tickets, cols, groups)])
+        for g in column_groups(cols, groups)])
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
     out = per_value.groupBy("column_name").agg(
