@@ -29,9 +29,13 @@ def is_header_line(value: ColumnOrName) -> Column:
     return col(value) == F.lit(TICKET_HEADER_LINE)
 
 
-def positional_fields(value: ColumnOrName) -> Column:
-    """The line split at every comma, quotes kept as characters; trailing empties kept."""
-    return F.split(col(value), ",", -1)
+def positional_fields(value: ColumnOrName, last: int | None = None) -> Column:
+    """The line split at every comma, quotes kept as characters; trailing empties kept.
+
+    With `last`, splitting stops after field `last` (the rest of the line stays in one more
+    piece), so a report that needs only the first fields does not cut the whole line.
+    """
+    return F.split(col(value), ",", -1 if last is None else last + 2)
 
 
 def _unquoted(value: ColumnOrName) -> Column:

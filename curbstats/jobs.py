@@ -82,7 +82,7 @@ def peak_hour(spark: SparkSession, source: str, output: str) -> dict:
 
 def peak_hour_lines(spark: SparkSession, source: str, output: str) -> dict:
     lines = drop_header_lines(read_lines(spark, source))
-    parts = F.split("value", ",", -1)
+    parts = F.split("value", ",", POS_VIOLATION_COUNTY + 2)
     fields = lines.select(F.get(parts, POS_VIOLATION_TIME).alias("violation_time"),
                           F.get(parts, POS_VIOLATION_COUNTY).alias("violation_county"))
     fields, obs = _audited(fields, valid_hour(), "hour")

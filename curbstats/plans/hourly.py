@@ -39,7 +39,7 @@ def peak_hour_by_county_from_lines(lines: DataFrame) -> DataFrame:
     Header lines are dropped wherever they sit. Field 19 is the time and field 21 the county;
     a line too short to hold field 21 is invalid. A quoted comma shifts the later fields.
     """
-    parts = positional_fields("value")
+    parts = positional_fields("value", last=POS_VIOLATION_COUNTY)
     fields = drop_header_lines(lines).select(
         F.get(parts, POS_VIOLATION_TIME).alias("violation_time"),
         F.get(parts, POS_VIOLATION_COUNTY).alias("violation_county"))
