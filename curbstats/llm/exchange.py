@@ -7,6 +7,9 @@ sent, so a passage that a third of all documents hold costs one entry for each b
 
 from __future__ import annotations
 
+import tempfile
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +33,44 @@ def range_cuts(ordered: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def checkpointed(table: DataFrame) -> DataFrame:
-    """The table as written to the session's checkpoint folder; without such a folder, unchanged."""
-    return table.checkpoint() if table.sparkSession.sparkContext.getCheckpointDir() else table
+    """The table as written to the session's checkpoint folder, which all executors share.
+
+    A local session without such a folder gets one; on a cluster Spark asks for it.
+    """
+    context = table.sparkSession.sparkContext
+    if not context.getCheckpointDir() and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return table.checkpoint()
 
 
 def list_column(offsets: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Joins batches sorted by a key so that no group is cut; with each, where its groups begin and end."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch[key].to_numpy(zero_copy_only=False)
+        if not len(values):
+            continue
+        if held and held[-1][key][-1].as_py() != values[0]:
+            yield _with_groups(held, key)
+            held = []
+        last = int(np.searchsorted(values, values[-1]))
+        if last:
+            yield _with_groups([*held, batch.slice(0, last)], key)
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield _with_groups(held, key)
+
+
+def _with_groups(batches: list[pa.RecordBatch], key: str) -> tuple[pa.Table, np.ndarray]:
+    table = pa.Table.from_batches(batches).combine_chunks()
+    values = table[key].to_numpy()
+    return table, np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
+
+
+def binary_rows(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
