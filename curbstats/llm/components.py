@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstats.llm.exchange import checkpointed
+from curbstats.llm.exchange import saved
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -16,18 +16,18 @@ def components(edges: DataFrame) -> DataFrame:
     node with very many edges is merged within the tasks that read them.
     """
     one_way = edges.select("a", "b").where("a <> b")
-    links = checkpointed(one_way.union(one_way.select("b", "a")).distinct())
+    links = saved(one_way.union(one_way.select("b", "a")).distinct())
     labels = links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     while not links.isEmpty():
         nearest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
         for _ in range(2):
             further = nearest.select(F.col("a").alias("to"), F.col("to").alias("end"))
             nearest = nearest.join(further, "to").select("a", F.col("end").alias("to"))
-        nearest = checkpointed(nearest)
-        labels = checkpointed(
+        nearest = saved(nearest)
+        labels = saved(
             labels.join(nearest.withColumnRenamed("a", "component"), "component", "left")
             .select("node", F.coalesce("to", "component").alias("component")))
-        links = checkpointed(
+        links = saved(
             links.join(nearest, "a").select("b", F.col("to").alias("x"))
             .join(nearest.withColumnRenamed("a", "b"), "b").select(F.col("x").alias("a"), F.col("to").alias("b"))
             .where("a <> b").distinct())

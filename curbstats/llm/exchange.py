@@ -8,10 +8,12 @@ sent, so a passage that a third of all documents hold costs one entry for each b
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +34,32 @@ def range_cuts(ordered: np.ndarray, ranges: int) -> np.ndarray:
     return np.append(np.searchsorted(ordered, edges), len(ordered))
 
 
-def checkpointed(table: DataFrame) -> DataFrame:
-    """The table as written to the session's checkpoint folder, which all executors share.
+def saved(table: DataFrame) -> DataFrame:
+    """The table written to the session's checkpoint folder, which all executors share, and read again.
 
-    A local session without such a folder gets one; on a cluster Spark asks for it.
+    Later steps start from the files, so a lost executor costs no more than its own tasks. A local
+    session without such a folder gets one; on a cluster it has to be set.
     """
-    context = table.sparkSession.sparkContext
-    if not context.getCheckpointDir() and context.master.startswith("local"):
+    spark = table.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    return table.checkpoint()
+    path = f"{context.getCheckpointDir()}/tables/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of text, or of one longer text."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
 
 
 def list_column(offsets: np.ndarray, values: pa.Array) -> pa.Array:

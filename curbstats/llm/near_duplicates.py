@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from curbstats.llm import sieve
 from curbstats.llm.components import components
-from curbstats.llm.exchange import binary_rows, checkpointed, list_column, whole_groups
+from curbstats.llm.exchange import binary_rows, list_column, saved, small_batches, whole_groups
 from curbstats.llm.words import Words, mix, sequence_prints, split_words
 
 SHINGLE = 5
@@ -49,23 +49,24 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = S
     again where ids repeat), n_shingles, group_key (the same for all rows of a group),
     component_id (the group's smallest doc_id) and kept (whether that is the row's own id).
     """
-    signed = checkpointed(
+    signed = saved(
         docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
         .mapInArrow(lambda batches: _signatures(batches, shingle),
                     "doc_id long, row_key long, n_shingles long, class long, mins array<int>"))
     classes = signed.where("n_shingles > 0").select("class", "mins").dropDuplicates(["class"])
-    groups = components(_candidates(checkpointed(classes)))
-    groups = checkpointed(components(_links(docs, groups, shingle, similarity)))
-
-    grouped = signed.drop("mins").join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+    groups = components(_candidates(saved(classes)))
+    groups = components(_links(docs, groups, shingle, similarity)).withColumnRenamed("node", "class")
+
+    least = signed.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least")).join(groups, "class", "left").select(
+        "class", "least", F.coalesce("component", "class").alias("group_key"))
+    of_group = least.groupBy("group_key").agg(F.min("least").alias("component_id"))
+    named = saved(least.join(of_group, "group_key").select("class", "group_key", "component_id"))
+    empty = F.col("n_shingles") == 0
+    return signed.select("doc_id", "row_key", "n_shingles", "class").join(named, "class", "left").select(
         "doc_id", "row_key", "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("row_key")).otherwise(F.coalesce("component", "class")).alias("group_key"))
-    smallest = grouped.where("n_shingles > 0").groupBy("group_key").agg(F.min("doc_id").alias("least"))
-    alone = F.col("n_shingles") == 0
-    return grouped.join(smallest, "group_key", "left").select(
-        "doc_id", "row_key", "n_shingles", "group_key",
-        F.when(alone, F.col("doc_id")).otherwise(F.col("least")).alias("component_id"),
-        F.when(alone, F.lit(True)).otherwise(F.coalesce(F.col("doc_id") == F.col("least"), F.lit(False))).alias("kept"))
+        F.when(empty, F.col("row_key")).otherwise(F.col("group_key")).alias("group_key"),
+        F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        F.when(empty, F.lit(True)).otherwise(F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))).alias("kept"))
 
 
 def _sets(words: Words, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +97,7 @@ def _classes(prints: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         prints, cuts = _sets(split_words(batch["text"]), shingle)
         mins = np.zeros((batch.num_rows, TREES * DEPTH), np.uint64)
         full = np.flatnonzero(np.diff(cuts))
@@ -120,7 +121,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
     for depth in range(1, DEPTH + 1):
         keyed = paths.withColumn("node", F.xxhash64("tree", F.slice("path", 1, depth)))
         sizes = keyed.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        keyed = checkpointed(keyed.join(sizes, "node"))
+        keyed = saved(keyed.join(sizes, "node"))
         leaves.append(keyed if depth == DEPTH else keyed.where(F.col("size") <= SMALL))
         paths = keyed.where(F.col("size") > SMALL).select("class", "tree", "path")
         if depth < DEPTH and paths.isEmpty():
@@ -180,13 +181,13 @@ def _edge_batch(edges: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 def _links(docs: DataFrame, groups: DataFrame, shingle: int, similarity: int) -> DataFrame:
     """Edges between classes of one candidate group that are linked by their full sets."""
-    groups = checkpointed(groups)
+    groups = saved(groups)
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     members = groups.join(sizes, "component").select(F.col("node").alias("class"), "component", "size")
     wanted = sieve.build(groups, F.col("node"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             prints, cuts = _sets(split_words(batch["text"]), shingle)
             keys = _classes(prints, cuts)
             _, one = np.unique(keys, return_index=True)  # copies within a batch are sent once
