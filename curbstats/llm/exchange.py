@@ -34,21 +34,27 @@ def range_cuts(ordered: np.ndarray, ranges: int) -> np.ndarray:
     return np.append(np.searchsorted(ordered, edges), len(ordered))
 
 
-def saved(table: DataFrame) -> DataFrame:
-    """The table written to the session's checkpoint folder, which all executors share, and read again.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share.
 
-    Later steps start from the files, so a lost executor costs no more than its own tasks. A local
-    session without such a folder gets one; on a cluster it has to be set.
+    A local session without one gets one; on a cluster it has to be set.
     """
-    spark = table.sparkSession
     context = spark.sparkContext
     if not context.getCheckpointDir():
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-    path = f"{context.getCheckpointDir()}/tables/{uuid.uuid4().hex}"
+    return context.getCheckpointDir()
+
+
+def saved(table: DataFrame) -> DataFrame:
+    """The table written to the shared folder and read again.
+
+    Later steps start from the files, so a lost executor costs no more than its own tasks.
+    """
+    path = f"{shared_folder(table.sparkSession)}/tables/{uuid.uuid4().hex}"
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
