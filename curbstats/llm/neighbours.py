@@ -80,10 +80,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, visits: int = V
     base, asked = _usable(vectors), _usable(queries)
     total, norm, size = base.agg(F.count("*"), F.max(_square("embedding")), F.max(F.size("embedding"))).first()
     depth = max(0, int(np.ceil(np.log2(max(1, min(total or 1, SAMPLE * 16) / LEAF)))))
+    norm, size = norm or 1.0, size or 1
+    if not total:
+        asked = asked.where("false")
     sample = base.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow()["embedding"]
-    norm = norm or 1.0
     forest = vectors.sparkSession.sparkContext.broadcast(
-        Forest(_raised(_matrix(sample, size or 1), norm), depth) if total else None)
+        Forest(_raised(_matrix(sample, size), norm), depth) if total else None)
 
     # Of equal vectors only the k + 1 smallest ids can be among a query's nearest.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
