@@ -2,7 +2,8 @@
 
 The trees are grown on a bounded sample and index every vector. A query goes down all trees at
 once: one priority queue holds the branches not taken, and the most promising is followed next,
-whatever its tree. The vectors of the leaves it reaches are ranked by their exact inner product.
+whatever its tree. The vectors of the leaves it reaches are ranked by their exact inner product;
+those that many vectors of the sample surpass are left out before.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from curbstats.llm.exchange import saved
 
 TREES = 10
 #: Vectors in a leaf, about; the number of leaves follows the number of vectors.
-LEAF = 64
-#: Leaves a query visits.
-VISITS = 60
+LEAF = 256
+#: Share of all leaves that a query visits. Vectors without any structure need this many for a
+#: recall of over 0.9; clustered ones need far fewer.
+SHARE = 0.1
 #: The trees are grown on so many vectors at most, chosen by a hash.
 SAMPLE = 1 << 15
 
@@ -70,7 +72,7 @@ class Forest:
         return found
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, visits: int = VISITS) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = SHARE) -> DataFrame:
     """The k vectors with the largest inner product for each query: query_id, rank, vec_id, score.
 
     Both tables need vec_id and embedding; further columns are left out. A query's own id is no
@@ -84,8 +86,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, visits: int = V
     if not total:
         asked = asked.where("false")
     sample = base.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow()["embedding"]
-    forest = vectors.sparkSession.sparkContext.broadcast(
-        Forest(_raised(_matrix(sample, size), norm), depth) if total else None)
+    known = _matrix(sample, size)
+    forest = vectors.sparkSession.sparkContext.broadcast(Forest(_raised(known, norm), depth) if total else None)
+    known = vectors.sparkSession.sparkContext.broadcast(known)
+    visits = int(np.ceil(share * TREES * 2 ** depth))
 
     # Of equal vectors only the k + 1 smallest ids can be among a query's nearest.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
@@ -102,35 +106,54 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, visits: int = V
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = _matrix(batch["embedding"], size)
+            least = _least(matrix, known.value, k)
             pairs = [forest.value.visits(np.append(v, np.float32(0)), visits) for v in matrix]
             row = np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
             tree, leaf = np.array([x for p in pairs for x in p], np.int64).reshape(-1, 2).T
             data = pa.array([v.tobytes() for v in matrix], pa.binary())
-            yield _batch(tree, leaf, batch["vec_id"].take(pa.array(row)), data.take(pa.array(row)))
+            yield _batch(tree, leaf, batch["vec_id"].take(pa.array(row)), data.take(pa.array(row)), least[row])
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, own = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
-        out = []
-        if len(ids) and len(own):
-            candidates, points = _doubles(left["data"]), _doubles(right["data"])
-            for i in range(0, len(own), 256):
-                scores = points[i:i + 256] @ candidates.T
-                for query, score in zip(own[i:i + 256].tolist(), scores):
-                    score = np.where(ids == query, -np.inf, score)
-                    best = np.lexsort((ids, -score))[:k]
-                    best = best[score[best] > -np.inf]
-                    out.append((np.full(len(best), query), ids[best], score[best]))
-        join = lambda i, kind: pa.array(np.concatenate([np.zeros(0, kind), *(x[i] for x in out)]))
-        return pa.table({"query_id": join(0, np.int64), "vec_id": join(1, np.int64), "score": join(2, np.float64)})
-
-    schema = "tree int, leaf long, vec_id long, data binary"
-    found = (few.mapInArrow(index, schema).groupBy("tree", "leaf").cogroup(asked.mapInArrow(ask, schema).groupBy("tree", "leaf"))
+        if not len(ids) or not len(own):
+            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        candidates, points, least = _doubles(left["data"]), _doubles(right["data"]), right["least"].to_numpy()
+        found = [np.zeros((2, 0), np.int64)]
+        for i in range(0, len(own), 256):
+            scores = points[i:i + 256] @ candidates.T
+            query, other = np.nonzero((scores >= least[i:i + 256, None]) & (own[i:i + 256, None] != ids))
+            found.append(np.stack([query + i, other]))
+        query, other = np.concatenate(found, 1)
+        score = (points[query] * candidates[other]).sum(1)  # the same for equal vectors, whatever their place
+        order = np.lexsort((ids[other], -score, query))
+        query, other, score = query[order], other[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return pa.table({"query_id": own[query[best]], "vec_id": ids[other[best]], "score": score[best]})
+
+    index_schema = "tree int, leaf long, vec_id long, data binary"
+    found = (few.mapInArrow(index, index_schema).groupBy("tree", "leaf")
+             .cogroup(asked.mapInArrow(ask, index_schema + ", least double").groupBy("tree", "leaf"))
              .applyInArrow(rank, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
+def _least(queries: np.ndarray, known: np.ndarray, k: int) -> np.ndarray:
+    """A score that far more than k vectors reach, as 4 * (k + 1) of the sample alone do.
+
+    Lower ones need not be sent on. It is no higher than that of the k-th nearest, and leaves k
+    to find where some of the nearest are in leaves that aren't visited.
+    """
+    out, enough = np.full(len(queries), -np.inf), 4 * (k + 1)
+    if len(known) >= enough:
+        for i in range(0, len(queries), 64):
+            scores = queries[i:i + 64].astype(np.float32) @ known.T
+            best = np.partition(scores, -enough, axis=1)[:, -enough]
+            out[i:i + 64] = best - 1e-4 * np.abs(scores).max(1)
+    return out
+
+
 def _square(column: str):
     return F.aggregate(column, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
@@ -155,5 +178,6 @@ def _raised(matrix: np.ndarray, norm: float) -> np.ndarray:
     return np.column_stack([matrix, np.sqrt(np.maximum(0, rest))]).astype(np.float32)
 
 
-def _batch(tree: np.ndarray, leaf: np.ndarray, ids: pa.Array, data: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(tree.astype(np.int32)), pa.array(leaf), ids, data], ["tree", "leaf", "vec_id", "data"])
+def _batch(tree: np.ndarray, leaf: np.ndarray, ids: pa.Array, data: pa.Array, *least: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(tree.astype(np.int32)), pa.array(leaf), ids, data, *map(pa.array, least)],
+                                      ["tree", "leaf", "vec_id", "data", "least"][:4 + len(least)])

@@ -49,7 +49,7 @@ def test_nearest_of_few_vectors_are_exact(spark):
     rows = [(i, [float(np.float32(x)) for x in p], 0) for i, p in enumerate(points)]
     odd = [(900, None, 0), (901, [0.0] * 8, 0), (902, [float("nan")] * 8, 0), (903, [None] * 8, 0), (None, [1.0] * 8, 0), rows[3]]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, score int")
-    found = neighbours.nearest(table, table.where("vec_id % 10 = 0"), k=5, visits=1000).orderBy("query_id", "rank").collect()
+    found = neighbours.nearest(table, table.where("vec_id % 10 = 0"), k=5, share=1).orderBy("query_id", "rank").collect()
     matrix = np.array([r[1] for r in rows])
     expected = []
     for q in range(0, 190, 10):
