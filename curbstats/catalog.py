@@ -166,17 +166,17 @@ def description_code_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def profile_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tickets(spark, tables_dir)
-    return profiling.profile_tickets(t, groups=profiling.scan_column_groups(t))
+    return profiling.profile_tickets(t)
 
 
 def describe_ticket_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tickets(spark, tables_dir)
-    return profiling.describe_ticket_columns(t, groups=profiling.scan_column_groups(t))
+    return profiling.describe_ticket_columns(t)
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tickets(spark, tables_dir)
-    return profiling.column_null_profile(t, groups=profiling.scan_column_groups(t))
+    return profiling.column_null_profile(t)
 
 
 def distinct_raw_counties(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from curbstats.functions.county import county_code
 from curbstats.operators.rules import valid_date, valid_hour, valid_month
-from curbstats.plans import census, codes, hourly, makes, monthly, profiling
+from curbstats.plans import census, codes, duplicates, hourly, makes, monthly, profiling
 from curbstats.schema import CENSUS_YEARS, COUNTY_CODES, POS_VIOLATION_COUNTY, POS_VIOLATION_TIME
 from curbstats.session import get_session
 from curbstats.sinks.master import merge_into_master
@@ -134,7 +134,7 @@ def profile(spark: SparkSession, source: str, output: str | None = None) -> None
     """Writes the profile as one CSV with a header, or prints it when no output is given
     (a bounded result: the county spellings and five statistics per column)."""
     tickets = read_tickets_csv(spark, source)
-    report = profiling.profile_tickets(tickets, groups=profiling.scan_column_groups(tickets))
+    report = profiling.profile_tickets(tickets)
     if output is None:
         for r in report.collect():
             print(f"{r.column_name}\t{r.statistic}\t{r.value}")
@@ -142,11 +142,19 @@ def profile(spark: SparkSession, source: str, output: str | None = None) -> None
     report.coalesce(1).write.csv(output, header=True)
 
 
+def deduplicate(spark: SparkSession, source: str, output: str) -> None:
+    """Writes the tickets without exact repeats as Parquet."""
+    duplicates.deduplicate_tickets(read_tickets_csv(spark, source)).write.parquet(output)
+
+
 def census_extract(spark: SparkSession, folder: str, output: str, aspect: str = "poverty",
                    years: str | None = None) -> None:
+    """Writes the county extract of one aspect, or of every aspect and year if it is `all`."""
     wanted = [int(y) for y in years.split(",")] if years else CENSUS_YEARS
     lines = read_census_lines(spark, folder)
-    write_census_extract(census.census_county_extract(lines, aspect, wanted), output)
+    extract = (census.census_extract_all_aspects(lines, years=wanted) if aspect == "all"
+               else census.census_county_extract(lines, aspect, wanted))
+    write_census_extract(extract, output)
 
 
 def ingest(spark: SparkSession, landing: str, tickets: str, quarantine: str, checkpoint: str) -> None:
@@ -183,6 +191,7 @@ JOBS: dict[str, tuple[Callable, int, int]] = {
     "top-makes": (top_makes, 2, 2),
     "codes-by-year": (codes_by_year, 2, 3),
     "profile": (profile, 1, 2),
+    "deduplicate": (deduplicate, 2, 2),
     "census-extract": (census_extract, 2, 4),
     "ingest": (ingest, 4, 4),
     "split-lines": (split_lines, 3, 3),

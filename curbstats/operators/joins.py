@@ -1,29 +1,13 @@
-"""Joins against small dimension tables, broadcast only behind a size check.
-
-Dimension tables here (violation codes, counties, census headers) are small, but their size is
-checked rather than assumed: a bounded probe counts at most `max_rows + 1` rows. Under the
-bound the small side is broadcast, so the large fact side is never shuffled; over it, the
-join is left to Catalyst, which plans a shuffle join.
-"""
+"""Joins of tickets with dimension tables such as violation codes, counties and census headers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when the DataFrame holds at most `max_rows` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
-                   how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Joins a fact table to a dimension, broadcasting the dimension when it is small enough."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return fact.join(side, on, how)
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Joins a fact table to a dimension. Spark broadcasts the dimension if it is known to be
+    under spark.sql.autoBroadcastJoinThreshold, and shuffles both sides otherwise."""
+    return fact.join(dim, on, how)

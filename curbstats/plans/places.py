@@ -81,25 +81,31 @@ def hotspot_clusters(tickets: DataFrame, k: int = 20, seed: int = 7, max_iter: i
     weighted point: k-means on the weighted distinct points reaches the same fixed points as
     on every ticket, while each of its iterations reads far fewer rows. Spark ML runs the
     Lloyd iterations; the reported centers and sizes are recomputed from the final assignment,
-    so each center is the weighted mean of its points and sizes sum to all tickets.
+    so each center is the weighted mean of its points and sizes sum to all tickets. Training goes
+    on until no center moves. Fewer than k distinct points give one cluster each.
     """
     weighted = (hotspot_points(tickets).groupBy("lat", "lon")
                 .agg(F.count(F.lit(1)).cast("double").alias("w")))
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(weighted)
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
-    for attempt in range(3):
-        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0, featuresCol="features",
+    k = min(k, features.limit(k).count())
+    while k > 0:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                        weightCol="w", predictionCol="cluster").fit(features)
-        # The training summary already holds the cluster sizes; an empty cluster means this
-        # start ended in a degenerate fixed point, so another seed is tried.
-        if all(size > 0 for size in model.summary.clusterSizes):
+        if model.summary.numIter >= max_iter:
+            max_iter *= 2  # the centers still moved
+        elif all(size > 0 for size in model.summary.clusterSizes):
             break
-    assigned = model.transform(features)
+        else:
+            seed += 1  # this start ended with an empty cluster
+    assigned = model.transform(features) if k else features.withColumn("cluster", F.lit(0))
     out = (assigned.groupBy(F.col("cluster").cast("int").alias("cluster_id"))
            .agg((F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("center_lat"),
                 (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("center_lon"),
                 F.sum("w").cast("bigint").alias("points")))
-    return out
+    found = tickets.sparkSession.createDataFrame(out.collect(), out.schema)  # k rows at most
+    features.unpersist()
+    return found
 
 
 TOP_STREETS_BY_COUNTY_SQL = f"""

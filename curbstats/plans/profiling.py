@@ -2,15 +2,13 @@
 
 Statistics over all 51 columns are global aggregates: every column contributes its own
 aggregate expressions, each task keeps one buffer row, and the one-row results are unpivoted
-afterwards. Columns are split into groups with a scan each, so a columnar table is still read
-once in total while the groups run in parallel. Exact distinct counts unpivot the table to
+afterwards, so the table is read once. Exact distinct counts unpivot the table to
 (column, value) pairs first, so the work is a two-level count that Spark pre-combines map-side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,28 +24,7 @@ def _columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
     return list(columns) if columns is not None else [c for c in TICKET_COLUMNS if c in df.columns]
 
 
-def scan_column_groups(scan: DataFrame) -> int:
-    """How many column groups a plain file scan needs to keep every core busy.
-
-    ceil(cores / splits): a table stored as one small file gets one group per core; a large
-    table, read in many splits, gets one. Call it only on a DataFrame that is a file scan
-    (no shuffle in its plan), where counting partitions lists files and runs no job.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = max(1, scan.rdd.getNumPartitions())
-    return -(-cores // splits)
-
-
-def column_groups(cols: list[str], groups: int = 1) -> list[list[str]]:
-    """Splits the columns into up to `groups` contiguous groups, each aggregated over its own
-    scan. A columnar scan reads only its group's columns, so all scans together still read
-    each column once, and the groups' stages run side by side."""
-    n = max(1, min(groups, len(cols)))
-    size = -(-len(cols) // n)
-    return [cols[i:i + size] for i in range(0, len(cols), size)]
-
-
-def _describe_group(df: DataFrame, cols: list[str]) -> DataFrame:
+def _describe(df: DataFrame, cols: list[str]) -> DataFrame:
     # Each value is parsed once, in a codegen'd projection, before the aggregate reads it.
     parsed = df.select(*[F.col(c).alias(f"t{i}") for i, c in enumerate(cols)],
                        *[decimal_value(c).alias(f"x{i}") for i, c in enumerate(cols)])
@@ -64,18 +41,15 @@ def _describe_group(df: DataFrame, cols: list[str]) -> DataFrame:
     return parsed.agg(*aggs).select(F.inline(rows))
 
 
-def describe_columns(df: DataFrame, columns: Sequence[str] | None = None,
-                     groups: int = 1) -> DataFrame:
+def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, stddev, min and max of every column, one typed row per column.
 
     Mean and sample stddev run over the values that read as decimal numbers once edge white
-    space is trimmed; min and max are the binary-order extremes of the non-null text. Every
-    column group is one global aggregate: each task keeps a single buffer row, so nothing but
+    space is trimmed; min and max are the binary-order extremes of the non-null text. All
+    columns are one global aggregate: each task keeps a single buffer row, so nothing but
     one partial row per task crosses the network.
     """
-    cols = _columns(df, columns)
-    parts = [_describe_group(df, g) for g in column_groups(cols, groups)]
-    return reduce(DataFrame.unionByName, parts)
+    return _describe(df, _columns(df, columns))
 
 
 def distinct_values(df: DataFrame, column: str = "violation_county") -> DataFrame:
@@ -83,13 +57,13 @@ def distinct_values(df: DataFrame, column: str = "violation_county") -> DataFram
     return df.select(column).distinct()
 
 
-def profile_tickets(tickets: DataFrame, groups: int = 1) -> DataFrame:
+def profile_tickets(tickets: DataFrame) -> DataFrame:
     """The raw-data profile as (column_name, statistic, value) text rows.
 
     One 'distinct_value' row per raw county spelling (NULL once), then count, mean, stddev,
     min and max for every column.
     """
-    described = describe_columns(tickets, groups=groups)
+    described = describe_columns(tickets)
     stats = described.select("column_name", F.inline(F.array(
         *[F.struct(F.lit(name).alias("statistic"), F.col(src).cast("string").alias("value"))
           for name, src in [("count", "value_count"), ("mean", "mean"), ("stddev", "stddev"),
@@ -100,23 +74,20 @@ def profile_tickets(tickets: DataFrame, groups: int = 1) -> DataFrame:
     return spellings.unionByName(stats)
 
 
-def describe_ticket_columns(tickets: DataFrame, groups: int = 1) -> DataFrame:
+def describe_ticket_columns(tickets: DataFrame) -> DataFrame:
     """Count, mean, sample stddev, minimum and maximum of every ticket column, typed."""
-    return describe_columns(tickets, groups=groups)
+    return describe_columns(tickets)
 
 
-def column_null_profile(tickets: DataFrame, columns: Sequence[str] | None = None,
-                        groups: int = 1) -> DataFrame:
+def column_null_profile(tickets: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per column: total rows, NULL, '' and white-space-only counts, exact distinct values.
 
-    Each column group's scan unpivots its columns to (column, value) pairs; the union of the
-    groups is counted per pair (pre-combined in every task) and then per column.
+    One scan unpivots the columns to (column, value) pairs, which are counted per pair
+    (pre-combined in every task) and then per column.
     """
     cols = _columns(tickets, columns)
-    pairs = reduce(DataFrame.union, [
-        tickets.select(F.inline(F.array(
-            *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in g])))
-        for g in column_groups(cols, groups)])
+    pairs = tickets.select(F.inline(F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])))
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
     out = per_value.groupBy("column_name").agg(

@@ -31,10 +31,11 @@ def read_tickets_csv(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV files (a file, folder or glob) as 51 text columns; malformed rows dropped.
 
     Every value stays text; nothing is inferred. The header of each file is skipped and the
-    column names are the cleaned header names.
+    column names are the cleaned header names. Every column is parsed whatever a report selects,
+    as only then a row with too few or too many fields is known to be malformed.
     """
     return (spark.read
-            .options(header=True, mode="DROPMALFORMED", quote='"', escape='"')
+            .options(header=True, mode="DROPMALFORMED", quote='"', escape='"', columnPruning=False)
             .schema(TICKET_SCHEMA)
             .csv(path))
 

@@ -5,8 +5,6 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01, sf0.1 and odd.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import sys
 import tempfile
@@ -16,15 +14,11 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
-
-TABLES = ["parking_tickets", "ticket_lines", "census_lines", "violation_codes", "county_codes"]
-
-
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return str(Path(root) / name)
+ROOT = str(Path(__file__).resolve().parent.parent)
+sys.path.insert(0, ROOT)
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))  # for Spark's workers
 
+from helpers import TABLES, data_dir
 
 @pytest.fixture(scope="session")
 def spark():
@@ -52,34 +46,3 @@ def duck(sf001):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
     return con
-
-
-def normalize(value):
-    """Makes Spark and DuckDB values comparable: floats rounded, timestamps as UTC instants."""
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
-        return value.timestamp()
-    return value
-
-
-def sort_key(row):
-    return tuple((v is None, str(v)) for v in row)
-
-
-def as_rows(rows) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in rows), key=sort_key)
-
-
-def assert_same_rows(spark_rows, duck_rows, rel: float = 1e-9):
-    a, b = as_rows(spark_rows), as_rows(duck_rows)
-    assert len(a) == len(b), f"{len(a)} rows against {len(b)}"
-    for x, y in zip(a, b):
-        assert len(x) == len(y)
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-12), (x, y)
-            else:
-                assert u == v, (x, y)

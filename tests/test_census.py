@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from curbstats.plans import census
 from curbstats.sources.tickets import read_table
 

@@ -93,6 +93,11 @@ def test_census_extract_job(spark, tmp_path):
     for name, values in by_file.items():
         (folder / name).write_text("\n".join(values) + "\n")
     assert jobs.main(["census-extract", str(folder), str(tmp_path / "out"), "population", "2016,2017"]) == 0
+    assert jobs.main(["census-extract", str(folder), str(tmp_path / "all"), "all", "2016"]) == 0
+    written = spark.read.text(str(tmp_path / "all"))
+    expected = census.census_extract_all_aspects(table, years=[2016])
+    assert written.select("value").exceptAll(expected.select("value")).count() == 0
+    assert {r.aspect for r in written.select("aspect").distinct().collect()} == {r.aspect for r in expected.select("aspect").distinct().collect()}
     want = census.census_county_extract(table, "population", [2016, 2017])
     for year in (2016, 2017):
         rows = want.where(f"year = {year}").orderBy("line_no").collect()

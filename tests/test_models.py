@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import tickets
 from curbstats.plans import county_model, duplicates, monthly, places
 from curbstats.sources.tickets import read_table

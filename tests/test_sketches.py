@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from helpers import data_dir
 from helpers import tickets
 from curbstats.operators.sketches import heavy_hitters
 from curbstats.plans import makes, plates

@@ -8,7 +8,7 @@ import pytest
 
 import duckdb
 
-from conftest import TABLES, assert_same_rows, data_dir
+from helpers import TABLES, assert_same_rows, data_dir
 from curbstats import catalog
 
 MODULES = ["hourly", "monthly", "makes", "codes", "profiling", "plates", "duplicates",
