@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbstats.operators.materialize import new_folder
 from curbstats.plans import (
     census,
     codes,
@@ -24,7 +25,10 @@ from curbstats.plans import (
     places,
     plates,
     profiling,
+    typed,
 )
+from curbstats.sinks.reports import write_census_extract
+from curbstats.sources.census import read_census_extracts
 from curbstats.sources.tickets import read_table
 
 
@@ -319,6 +323,23 @@ def ticket_master_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.ticket_master(_lines(spark, tables_dir))
 
 
+def ticket_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.ticket_change_log(_lines(spark, tables_dir))
+
+
+def monthly_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lines.monthly_count_revisions(_lines(spark, tables_dir))
+
+
+def typed_ticket_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return typed.typed_ticket_table(_tickets(spark, tables_dir))
+
+
+def violation_codes_on_same_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codes.violation_codes_on_same_vehicle(
+        _tickets(spark, tables_dir), read_table(spark, tables_dir, "violation_codes"))
+
+
 def census_county_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return census.census_county_extract(_census(spark, tables_dir))
 
@@ -327,6 +348,13 @@ def census_extract_all_aspects(spark: SparkSession, tables_dir: str) -> DataFram
     return census.census_extract_all_aspects(_census(spark, tables_dir))
 
 
+def census_extract_lines_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the extract of every census file, and returns the lines read back from the files."""
+    folder = new_folder(spark, "census-extracts")
+    write_census_extract(census.census_extract_all_aspects(_census(spark, tables_dir)), folder)
+    return read_census_extracts(spark, folder)
+
+
 def census_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return census.census_file_validation(_census(spark, tables_dir))
 

@@ -15,13 +15,10 @@ from curbstats.schema import MONTH_NAMES
 ColumnOrName = Column | str
 
 # An integer: optional sign, then digits; no spaces, points or other characters.
-STRICT_INT_PATTERN = r"^[+-]?[0-9]+$"
-
-# A decimal number in plain or exponent notation.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # An issue date written exactly as MM/DD/YYYY.
-US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+US_DATE_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def col(c: ColumnOrName) -> Column:
@@ -50,7 +47,7 @@ def trim_whitespace(c: ColumnOrName) -> Column:
 
 
 # A decimal number with optional white space around it.
-PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+PADDED_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def decimal_value(c: ColumnOrName) -> Column:
@@ -100,7 +97,7 @@ def compact_date(text: ColumnOrName) -> Column:
     """An eight-digit YYYYMMDD text that names a real day, as DATE; otherwise NULL."""
     t = col(text)
     parsed = F.try_to_date(t, "yyyyMMdd")
-    exact = t.rlike(r"^[0-9]{8}$") & (F.date_format(parsed, "yyyyMMdd") == t)
+    exact = t.rlike(r"^[0-9]{8}\z") & (F.date_format(parsed, "yyyyMMdd") == t)
     return F.when(exact, parsed)
 
 

@@ -12,8 +12,10 @@ Jobs and arguments:
     top-makes          <input> <output>           five top makes per county, one line each
     codes-by-year      <input> <output>           known codes per year, one header-less CSV
     profile            <input> [output]           raw county spellings and column statistics
-    census-extract     <folder> <output> [aspect] [years]
-                                                   five-county cut of census files, per year
+    deduplicate        <input> <output>           the tickets without exact repeats
+    typed-table        <input> <output>           distinct tickets with types, by issue year and county
+    census-extract     <folder> <output> [aspect|all] [years]
+                                                   five-county cut of census files, per aspect and year
     ingest             <landing> <tickets> <quarantine> <checkpoint>
                                                    load newly delivered lines, restartable
     split-lines        <lines-parquet> <tickets> <quarantine>
@@ -37,7 +39,7 @@ from pyspark.sql import functions as F
 
 from curbstats.functions.county import county_code
 from curbstats.operators.rules import valid_date, valid_hour, valid_month
-from curbstats.plans import census, codes, duplicates, hourly, makes, monthly, profiling
+from curbstats.plans import census, codes, duplicates, hourly, makes, monthly, profiling, typed
 from curbstats.schema import CENSUS_YEARS, COUNTY_CODES, POS_VIOLATION_COUNTY, POS_VIOLATION_TIME
 from curbstats.session import get_session
 from curbstats.sinks.master import merge_into_master
@@ -147,14 +149,22 @@ def deduplicate(spark: SparkSession, source: str, output: str) -> None:
     duplicates.deduplicate_tickets(read_tickets_csv(spark, source)).write.parquet(output)
 
 
+def typed_table(spark: SparkSession, source: str, output: str) -> None:
+    """Writes the typed ticket table as Parquet, in a folder for each issue year and county.
+
+    Rows are first brought together by folder; Spark splits a folder that is too large for a task.
+    """
+    table = typed.typed_ticket_table(read_tickets_csv(spark, source)).withColumn("issue_year", F.year("issue_date"))
+    table.hint("rebalance", "issue_year", "county").write.partitionBy("issue_year", "county").parquet(output)
+
+
 def census_extract(spark: SparkSession, folder: str, output: str, aspect: str = "poverty",
                    years: str | None = None) -> None:
     """Writes the county extract of one aspect, or of every aspect and year if it is `all`."""
     wanted = [int(y) for y in years.split(",")] if years else CENSUS_YEARS
     lines = read_census_lines(spark, folder)
-    extract = (census.census_extract_all_aspects(lines, years=wanted) if aspect == "all"
-               else census.census_county_extract(lines, aspect, wanted))
-    write_census_extract(extract, output)
+    aspects = None if aspect == "all" else [aspect]
+    write_census_extract(census.census_extract_all_aspects(lines, aspects, wanted), output)
 
 
 def ingest(spark: SparkSession, landing: str, tickets: str, quarantine: str, checkpoint: str) -> None:
@@ -192,6 +202,7 @@ JOBS: dict[str, tuple[Callable, int, int]] = {
     "codes-by-year": (codes_by_year, 2, 3),
     "profile": (profile, 1, 2),
     "deduplicate": (deduplicate, 2, 2),
+    "typed-table": (typed_table, 2, 2),
     "census-extract": (census_extract, 2, 4),
     "ingest": (ingest, 4, 4),
     "split-lines": (split_lines, 3, 3),

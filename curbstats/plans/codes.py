@@ -99,6 +99,29 @@ def top_code_by_hour(tickets: DataFrame, codes: DataFrame) -> DataFrame:
                       F.col("bucket_total").cast("bigint"))
 
 
+def violation_codes_on_same_vehicle(tickets: DataFrame, codes: DataFrame) -> DataFrame:
+    """For each pair of known codes, the vehicles that got both, and the lift over chance.
+
+    A vehicle is (registration_state, plate_id) as written. Vehicles with the same set of codes
+    are counted together before sets are taken apart into pairs, and a set holds no more than the
+    code list does, however many tickets a plate has.
+    """
+    rows = known_codes(tickets.where(non_empty("plate_id")), codes)
+    sets = (rows.groupBy("registration_state", "plate_id")
+            .agg(F.array_sort(F.collect_set("violation_code")).alias("codes"))
+            .groupBy("codes").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (sets.select("codes", "n", F.explode("codes").alias("code_a"))
+             .select("n", "code_a", F.explode("codes").alias("code_b")).where("code_a <= code_b")
+             .groupBy("code_a", "code_b").agg(F.sum("n").alias("vehicles_both")))
+    single = pairs.where("code_a = code_b").join(codes, F.col("code") == F.col("code_a"))
+    of = lambda side: single.select(F.col("code").alias(f"code_{side}"), F.col("definition").alias(f"definition_{side}"),
+                                    F.col("vehicles_both").alias(f"vehicles_{side}"))
+    chance = F.col("vehicles_a").cast("double") * F.col("vehicles_b") / sets.agg(F.sum("n")).scalar()
+    return (pairs.where("code_a < code_b").join(of("a"), "code_a").join(of("b"), "code_b")
+            .select("code_a", "code_b", "definition_a", "definition_b", "vehicles_a", "vehicles_b",
+                    "vehicles_both", (F.col("vehicles_both") / chance).alias("lift")))
+
+
 def unknown_violation_codes(tickets: DataFrame, codes: DataFrame) -> DataFrame:
     """Code texts not on the list (NULL included), by number of tickets, most first."""
     code_list = codes.select(F.col("code").alias("violation_code"))
@@ -111,7 +134,7 @@ def unknown_violation_codes(tickets: DataFrame, codes: DataFrame) -> DataFrame:
 def description_code_mismatch(tickets: DataFrame) -> DataFrame:
     """(code, description code) pairs where the description's leading number disagrees."""
     desc_digits = F.regexp_extract("violation_description", r"^([0-9]+)-", 1)
-    code = strict_int(F.regexp_extract("violation_code", r"^\s*([0-9]+)\s*$", 1))
+    code = strict_int(F.regexp_extract("violation_code", r"^\s*([0-9]+)\s*\z", 1))
     rows = (tickets.where(F.col("violation_description").rlike(r"^[0-9]+-"))
             .select("violation_code", desc_digits.try_cast("int").alias("desc_code"),
                     code.alias("code")))
@@ -197,3 +220,17 @@ SELECT violation_code, year, violations,
        violations - lag(violations) OVER (PARTITION BY violation_code ORDER BY year) AS change
 FROM d
 """
+
+VIOLATION_CODES_ON_SAME_VEHICLE_SQL = """
+WITH has AS (SELECT DISTINCT registration_state, plate_id, violation_code AS code FROM parking_tickets
+             WHERE plate_id <> '' AND violation_code IN (SELECT code FROM violation_codes)),
+     single AS (SELECT code, definition, count(*) AS vehicles FROM has JOIN violation_codes USING (code) GROUP BY ALL),
+     pairs AS (SELECT a.code AS code_a, b.code AS code_b, count(*) AS vehicles_both
+               FROM has a JOIN has b ON a.plate_id = b.plate_id AND a.code < b.code
+                    AND a.registration_state IS NOT DISTINCT FROM b.registration_state GROUP BY ALL)
+SELECT code_a, code_b, a.definition AS definition_a, b.definition AS definition_b, a.vehicles AS vehicles_a,
+       b.vehicles AS vehicles_b, vehicles_both,
+       vehicles_both * (SELECT count(*) FROM (SELECT DISTINCT registration_state, plate_id FROM has))
+       / (a.vehicles * b.vehicles) AS lift
+FROM pairs JOIN single a ON a.code = code_a JOIN single b ON b.code = code_b
+"""

@@ -26,12 +26,12 @@ FEATURES = ["precinct", "cell", "street_code"]
 
 
 def _features(tickets: DataFrame) -> DataFrame:
-    precinct = F.when(F.col("violation_precinct").rlike(r"^[0-9]+$"),
+    precinct = F.when(F.col("violation_precinct").rlike(r"^[0-9]+\z"),
                       F.col("violation_precinct").try_cast("int"))
     lat, lon = decimal_value("latitude"), decimal_value("longitude")
     cell = F.when(lat.isNotNull() & lon.isNotNull(),
                   F.format_string("%.2f:%.2f", F.round(lat, 2), F.round(lon, 2)))
-    street = F.when(F.col("street_code1").rlike(r"^[0-9]+$") & (F.col("street_code1").try_cast("int") > 0),
+    street = F.when(F.col("street_code1").rlike(r"^[0-9]+\z") & (F.col("street_code1").try_cast("int") > 0),
                     F.col("street_code1"))
     return tickets.select(
         "summons_number", F.col("violation_county").alias("raw_county"),

@@ -61,7 +61,7 @@ def hour_of_day(time: str = "violation_time"):
     t = F.col(time)
     hour = F.substring(t, 1, 2).try_cast("int")
     minute = F.substring(t, 3, 2).try_cast("int")
-    ok = t.rlike(r"^[0-9]{4}[AP]$") & (hour <= 12) & (minute <= 59)
+    ok = t.rlike(r"^[0-9]{4}[AP]\z") & (hour <= 12) & (minute <= 59)
     return F.when(ok, (hour % 12) + F.when(F.substring(t, 5, 1) == "P", 12).otherwise(0))
 
 

@@ -72,9 +72,9 @@ def vehicle_age_by_make(tickets: DataFrame, max_age: int = 50) -> DataFrame:
     """Average, smallest and largest vehicle age per make: issue year minus model year."""
     age = date_year("issue_date") - F.col("vehicle_year").try_cast("int")
     rows = (tickets
-            .where(non_empty("vehicle_make") & F.col("vehicle_year").rlike(r"^[0-9]{4}$")
+            .where(non_empty("vehicle_make") & F.col("vehicle_year").rlike(r"^[0-9]{4}\z")
                    & (F.length("issue_date") == 10)
-                   & F.substring("issue_date", 7, 4).rlike(r"^[0-9]{4}$"))
+                   & F.substring("issue_date", 7, 4).rlike(r"^[0-9]{4}\z"))
             .select("vehicle_make", age.alias("age"))
             .where(F.col("age").between(0, max_age)))
     return rows.groupBy("vehicle_make").agg(
@@ -90,7 +90,7 @@ def approx_vehicle_year_quartiles_by_make(tickets: DataFrame, accuracy: int = 10
     Each reported value is a model year present among the make's rows.
     """
     year = F.col("vehicle_year").try_cast("int")
-    rows = (tickets.where(non_empty("vehicle_make") & F.col("vehicle_year").rlike(r"^[0-9]{4}$"))
+    rows = (tickets.where(non_empty("vehicle_make") & F.col("vehicle_year").rlike(r"^[0-9]{4}\z"))
             .select("vehicle_make", year.alias("y"))
             .where(F.col("y").between(1950, 2018)))
     qs = F.percentile_approx("y", [0.25, 0.5, 0.75], accuracy)

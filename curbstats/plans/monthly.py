@@ -138,7 +138,7 @@ def fiscal_year_county_counts(tickets: DataFrame, first: int = 2013, last: int =
     fiscal = year + F.when(month >= 7, 1).otherwise(0)
     rows = (tickets
             .where(non_empty("violation_county")
-                   & F.col("issue_date").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
+                   & F.col("issue_date").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
                    & month.between(1, 12))
             .select(county_code("violation_county").alias("county"), fiscal.alias("fiscal_year"))
             .where(F.col("fiscal_year").between(first, last)))

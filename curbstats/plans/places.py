@@ -26,7 +26,7 @@ def top_streets_by_county(tickets: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _precinct():
-    return F.when(F.col("violation_precinct").rlike(r"^[0-9]+$"),
+    return F.when(F.col("violation_precinct").rlike(r"^[0-9]+\z"),
                   F.col("violation_precinct").try_cast("int"))
 
 
@@ -56,7 +56,7 @@ def precinct_county_consistency(tickets: DataFrame) -> DataFrame:
 
 def top_meters(tickets: DataFrame, k: int = 50) -> DataFrame:
     """The k meters with most tickets, and the county most of their tickets name."""
-    rows = (tickets.where(F.col("meter_number").rlike(r"^[0-9]+-[0-9]+$"))
+    rows = (tickets.where(F.col("meter_number").rlike(r"^[0-9]+-[0-9]+\z"))
             .select("meter_number", county_code("violation_county").alias("county")))
     per_county = count_by(rows, ["meter_number", "county"], "n")
     best = F.min(F.when(F.col("county").isNotNull(),

@@ -30,13 +30,15 @@ def repeat_offender_plates(tickets: DataFrame, k: int = 100) -> DataFrame:
 
     Ties go to plate_id, then registration_state (NULL first).
     """
-    per_plate = plate_rows(tickets).groupBy(*PLATE).agg(
-        F.count(F.lit(1)).alias("tickets"),
+    top = top_k_overall(count_by(plate_rows(tickets), PLATE, "tickets"),
+                        ["plate_id", F.col("registration_state").asc_nulls_first()], k, "tickets")
+    # Counties and days are counted for the k plates only; k rows are safe to broadcast.
+    named = F.broadcast(top.withColumnsRenamed({"registration_state": "state", "plate_id": "plate"}))
+    same = (F.col("plate_id") == F.col("plate")) & F.col("registration_state").eqNullSafe(F.col("state"))
+    return plate_rows(tickets).join(named, same).groupBy(
+        F.col("rank").cast("int").alias("rank"), *PLATE, "tickets").agg(
         F.count_distinct(F.when(non_empty("violation_county"), F.col("violation_county"))).alias("counties"),
         F.count_distinct("issue_date").alias("days"))
-    top = top_k_overall(per_plate, ["plate_id", F.col("registration_state").asc_nulls_first()],
-                        k, "tickets")
-    return top.select(F.col("rank").cast("int"), *PLATE, "tickets", "counties", "days")
 
 
 # Ticket-count buckets of the plate histogram, as (label, lowest count, highest count).
@@ -63,11 +65,16 @@ def same_day_repeat_tickets(tickets: DataFrame) -> DataFrame:
                     normalize_street("street_name").alias("street"),
                     "summons_number", "violation_code")
             .where(F.col("issue_day").isNotNull() & non_empty("street")))
-    groups = rows.groupBy(*PLATE, "issue_day", "street").agg(
+    # Most groups hold one ticket. Only the others' rows are taken apart for the distinct counts.
+    several = count_by(rows, [*PLATE, "issue_day", "street"], "tickets").where("tickets >= 2").alias("several")
+    rows = rows.alias("rows")
+    same = F.col("rows.registration_state").eqNullSafe(F.col("several.registration_state"))
+    for c in ("plate_id", "issue_day", "street"):
+        same = same & (F.col(f"rows.{c}") == F.col(f"several.{c}"))
+    return rows.join(several, same, "left_semi").groupBy(*PLATE, "issue_day", "street").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_distinct("summons_number").alias("distinct_summons"),
         F.count_distinct("violation_code").alias("codes"))
-    return groups.where(F.col("tickets") >= 2)
 
 
 def plate_sketches(tickets: DataFrame, lg_k: int = 14) -> DataFrame:

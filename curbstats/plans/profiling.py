@@ -94,7 +94,7 @@ def column_null_profile(tickets: DataFrame, columns: Sequence[str] | None = None
         F.sum("n").cast("bigint").alias("total_rows"),
         F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
         F.sum(F.when(v == "", F.col("n")).otherwise(0)).cast("bigint").alias("empty_count"),
-        F.sum(F.when(v.rlike(r"^\s+$"), F.col("n")).otherwise(0)).cast("bigint").alias("blank_count"),
+        F.sum(F.when(v.rlike(r"^\s+\z"), F.col("n")).otherwise(0)).cast("bigint").alias("blank_count"),
         F.count(v).alias("distinct_count"))
     return out.withColumn("null_share", F.try_divide("null_count", "total_rows"))
 
@@ -138,7 +138,7 @@ def issue_date_class(date: str = "issue_date") -> Column:
     real = real_date(date)
     years = TICKET_YEARS
     return (F.when(d.isNull(), "null").when(d == "", "empty")
-            .when(~d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), "bad_format")
+            .when(~d.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), "bad_format")
             .when(real.isNull(), "bad_calendar_date")
             .when(~F.year(real).between(min(years), max(years)), "out_of_range")
             .otherwise("ok"))
@@ -154,7 +154,7 @@ def violation_time_class(time: str = "violation_time") -> Column:
     hour = F.substring(t, 1, 2).try_cast("int")
     minute = F.substring(t, 3, 2).try_cast("int")
     return (F.when(t.isNull(), "null").when(t == "", "empty")
-            .when(~t.rlike(r"^[0-9]{4}[AP]$"), "bad_format")
+            .when(~t.rlike(r"^[0-9]{4}[AP]\z"), "bad_format")
             .when((hour > 12) | (minute > 59), "bad_clock")
             .otherwise("ok"))
 

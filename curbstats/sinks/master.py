@@ -1,143 +1,35 @@
-"""A bucketed, versioned ticket master table on shared storage.
+"""The ticket master table, kept up to date delivery by delivery.
 
-The master holds one current row per summons number. It is stored in hash buckets of the
-summons number, next to a ledger of the (file_name, line_no) of every line merged so far:
-
-    <dir>/v=00000007/master/bucket=12/part-...parquet
-    <dir>/v=00000007/seen/bucket=12/part-...parquet
-    <dir>/v=00000007/_COMMITTED
-
-A merge reads only the buckets its new lines fall in (the newest committed copy of each),
-merges, and writes those buckets as a new version folder, then writes the commit marker.
-Nothing already on storage is overwritten or removed. Readers
-take, for every bucket, its newest committed copy. So a merge costs in proportion to the
-buckets it touches, not to the whole table; a merge that dies before its marker leaves the
-previous state in force and can be run again; lines already in the ledger are skipped, so
-re-running a merged file changes nothing. Each version is read back from storage, which also
-cuts the lineage between merges.
+All good lines are appended to one Parquet table, in a folder for each delivered file. The master
+is computed from it: the latest line of each summons number. So the result doesn't depend on the
+order or grouping of the deliveries.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from curbstats.plans.lines import LINE_KEYS, latest_versions
-from curbstats.schema import TICKET_COLUMNS
-from curbstats.sources.tickets import parse_ticket_lines_csv
-
-_VERSION = re.compile(r"^v=(\d+)$")
-_BUCKET = re.compile(r"^bucket=(\d+)$")
-
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(summons: Column, buckets: int) -> Column:
-    """Hash bucket of a summons number (NULL numbers share one bucket)."""
-    return F.pmod(F.xxhash64(summons), F.lit(buckets)).cast("int")
-
-
-class _Store:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self.Path = jvm.org.apache.hadoop.fs.Path
-        self.fs = self.Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _names(self, path: str, pattern: re.Pattern) -> list[int]:
-        p = self.Path(path)
-        if not self.fs.exists(p):
-            return []
-        return sorted(int(m.group(1)) for s in self.fs.listStatus(p)
-                      if (m := pattern.match(s.getPath().getName())))
-
-    def committed(self) -> list[int]:
-        return [v for v in self._names(self.root, _VERSION)
-                if self.fs.exists(self.Path(f"{self.version_dir(v)}/_COMMITTED"))]
-
-    def next_version(self) -> int:
-        """A version number no folder uses yet, so nothing written before is ever replaced."""
-        every = self._names(self.root, _VERSION)
-        return (every[-1] + 1) if every else 1
-
-    def version_dir(self, v: int) -> str:
-        return f"{self.root}/v={v:08d}"
-
-    def newest_copies(self, table: str) -> dict[int, str]:
-        """bucket -> folder of its newest committed copy."""
-        latest = {}
-        for v in self.committed():
-            for b in self._names(f"{self.version_dir(v)}/{table}", _BUCKET):
-                latest[b] = f"{self.version_dir(v)}/{table}/bucket={b}"
-        return latest
-
-    def read(self, table: str, buckets: set[int] | None, schema) -> DataFrame:
-        copies = self.newest_copies(table)
-        paths = [p for b, p in sorted(copies.items()) if buckets is None or b in buckets]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def commit(self, v: int) -> None:
-        out = self.fs.create(self.Path(f"{self.version_dir(v)}/_COMMITTED"), True)
-        out.close()
-
-
-SEEN_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType(), True),
-    T.StructField("line_no", T.LongType(), True),
-    T.StructField("summons_bucket", T.IntegerType(), True),
-])
-
+from pyspark.sql import DataFrame, SparkSession
 
-def _master_schema(lines: DataFrame):
-    parsed = parse_ticket_lines_csv(lines)
-    return parsed.select(*TICKET_COLUMNS, *LINE_KEYS,
-                         F.lit(0).cast("bigint").alias("versions")).schema
+from curbstats.functions.csvline import is_good_line
+from curbstats.plans.lines import ticket_master
+from curbstats.streaming.sources import LINE_SCHEMA
 
 
-def read_master(spark: SparkSession, master_dir: str, like: DataFrame) -> DataFrame:
-    """The current master table: every bucket's newest committed copy. `like` is any
-    DataFrame of delivered lines, used for the schema of an empty master."""
-    return _Store(spark, master_dir).read("master", None, _master_schema(like))
+def read_master(spark: SparkSession, lines_dir: str) -> DataFrame:
+    """The current master table from the lines kept so far."""
+    return ticket_master(spark.read.schema(LINE_SCHEMA).parquet(lines_dir))
 
 
-def merge_into_master(spark: SparkSession, master_dir: str, new_lines: DataFrame,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merges delivered lines into the master table under `master_dir`; returns the master.
+def merge_into_master(spark: SparkSession, lines_dir: str, new_lines: DataFrame) -> DataFrame:
+    """Adds delivered lines to those kept under `lines_dir`; returns the master table.
 
-    The latest line by (arrived_at, file_name, line_no) wins for each summons number, and
-    `versions` counts the good lines seen with it. The result equals one batch merge of all
-    lines, whatever the order and grouping of the merges. Every line of a summons number
-    lands in that number's bucket, so the ledger of the touched buckets is all that is
-    needed to skip lines merged before.
+    Lines are known by file_name and line_no. Those kept already are skipped, so merging a file
+    again changes nothing, and a merge that failed halfway can be run again.
     """
-    store = _Store(spark, master_dir)
-    parsed = (parse_ticket_lines_csv(new_lines)
-              .withColumn("summons_bucket", bucket_of(F.col("summons_number"), buckets))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    touched = {r.summons_bucket for r in parsed.select("summons_bucket").distinct().collect()}
-    seen = store.read("seen", touched, SEEN_SCHEMA)
-    fresh = parsed.join(seen.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
-    if fresh.limit(1).count() == 0:
-        parsed.unpersist()
-        return read_master(spark, master_dir, new_lines)
-    master = store.read("master", touched, _master_schema(new_lines))
-    combined = master.unionByName(
-        fresh.drop("summons_bucket").withColumn("versions", F.lit(1).cast("bigint")))
-    merged = latest_versions(combined, F.sum("versions"))
-    seen_after = seen.unionByName(fresh.select("file_name", "line_no", "summons_bucket"))
-    v = store.next_version()
-    base = store.version_dir(v)
-    (merged.withColumn("bucket", bucket_of(F.col("summons_number"), buckets))
-     .write.partitionBy("bucket").parquet(f"{base}/master"))
-    (seen_after.withColumn("bucket", F.col("summons_bucket"))
-     .write.partitionBy("bucket").parquet(f"{base}/seen"))
-    store.commit(v)
-    parsed.unpersist()
-    return read_master(spark, master_dir, new_lines)
+    spark.createDataFrame([], LINE_SCHEMA).write.mode("append").parquet(lines_dir)
+    kept = spark.read.schema(LINE_SCHEMA).parquet(lines_dir)
+    delivered = new_lines.select("file_name").distinct()
+    known = kept.join(delivered, "file_name", "left_semi").select("file_name", "line_no")
+    (new_lines.where(is_good_line("value")).select(*LINE_SCHEMA.names)
+     .join(known, ["file_name", "line_no"], "left_anti")
+     .write.mode("append").partitionBy("file_name").parquet(lines_dir))
+    return read_master(spark, lines_dir)

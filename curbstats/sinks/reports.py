@@ -60,6 +60,8 @@ def write_yearly_reports(ranked: DataFrame, path: str, mode: str = "errorifexist
 
 
 def write_census_extract(extract: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """A census extract as one folder per year (and aspect, when present), header line first."""
-    keys = ["aspect", "year"] if "aspect" in extract.columns else ["year"]
-    write_partitioned_report(extract, path, keys, ["line_no"], F.col("value"), mode)
+    """A census extract (aspect, year, line_no, value) as one text folder for each aspect and year,
+    named like 2014_ny_poverty_counties.csv, lines in file order and so the header first."""
+    for aspect, year in extract.select("aspect", "year").distinct().collect():  # at most one for each census file
+        own = extract.where((F.col("aspect") == aspect) & (F.col("year") == year))
+        write_text_report(own, f"{path}/{year}_ny_{aspect}_counties.csv", "value", ["line_no"], mode)

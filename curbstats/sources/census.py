@@ -9,7 +9,7 @@ lines table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbstats.operators.joins import join_dimension
@@ -24,6 +24,19 @@ _SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 ID_COLUMNS = ["geoid", "name", "state", "county"]
 
 
+def read_census_extracts(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all written extracts under a folder: file_name, line_no and value.
+
+    An extract is a folder with a single text file, of which file_name is the folder's name.
+    """
+    place = F.col("_metadata.file_path")
+    lines = (spark.read.option("lineSep", "\n").text(f"{path}/*_counties.csv")
+             .select(F.regexp_extract(place, "([^/]+)/[^/]+$", 1).alias("file_name"), "value",
+                     F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id")))
+    in_file = Window.partitionBy("file_name").orderBy("block", "id")
+    return lines.select("file_name", F.row_number().over(in_file).cast("bigint").alias("line_no"), "value")
+
+
 def read_census_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every census file of a folder as (file_name, line_no, value).
 

@@ -113,6 +113,14 @@ def quarantine_ticket_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def rejected_ticket_lines(lines: DataFrame) -> DataFrame:
+    """Lines with text, headers apart, that cannot become ticket rows: with what `parse_ticket_lines_csv`
+    keeps, they are all lines but headers and empty ones."""
+    reason = quarantine_reason("value", "line_no")
+    return (lines.select("file_name", "line_no", "arrived_at", reason.alias("reason"), "value")
+            .where(F.col("reason").isin("unclosed_quote", "field_count")))
+
+
 def header_names(lines: DataFrame) -> DataFrame:
     """The header line's fields with their positions and cleaned column names.
 

@@ -9,7 +9,9 @@ import pytest
 
 from curbstats import jobs
 from curbstats.plans import hourly, makes, monthly
+from curbstats.schema import TICKET_HEADER_LINE
 from curbstats.sources.tickets import read_table, read_tickets_csv
+from helpers import line
 
 
 @pytest.fixture(scope="module")
@@ -94,15 +96,23 @@ def test_census_extract_job(spark, tmp_path):
         (folder / name).write_text("\n".join(values) + "\n")
     assert jobs.main(["census-extract", str(folder), str(tmp_path / "out"), "population", "2016,2017"]) == 0
     assert jobs.main(["census-extract", str(folder), str(tmp_path / "all"), "all", "2016"]) == 0
-    written = spark.read.text(str(tmp_path / "all"))
-    expected = census.census_extract_all_aspects(table, years=[2016])
-    assert written.select("value").exceptAll(expected.select("value")).count() == 0
-    assert {r.aspect for r in written.select("aspect").distinct().collect()} == {r.aspect for r in expected.select("aspect").distinct().collect()}
-    want = census.census_county_extract(table, "population", [2016, 2017])
-    for year in (2016, 2017):
-        rows = want.where(f"year = {year}").orderBy("line_no").collect()
-        assert _text(tmp_path / "out" / f"year={year}") == [r.value for r in rows]
-    assert not (tmp_path / "out" / "year=2014").exists()
+    for out, aspects, years in [("out", ["population"], [2016, 2017]), ("all", None, [2016])]:
+        want = {}
+        for r in census.census_extract_all_aspects(table, aspects, years).orderBy("line_no").collect():
+            want.setdefault(f"{r.year}_ny_{r.aspect}_counties.csv", []).append(r.value)
+        assert {f.name: _text(f) for f in (tmp_path / out).iterdir()} == want
+
+
+def test_typed_table_job_writes_a_folder_for_each_year_and_county(spark, tmp_path):
+    # Made-up tickets: one repeated row, one unreadable date.
+    fields = [{"summons_number": "1", "issue_date": "01/02/2015", "violation_county": "KINGS"}] * 2 + [
+        {"summons_number": "2", "issue_date": "13/02/2015", "violation_county": "Q"}]
+    (tmp_path / "in.csv").write_text("\n".join([TICKET_HEADER_LINE, *map(line, fields)]) + "\n")
+    assert jobs.main(["typed-table", str(tmp_path / "in.csv"), str(tmp_path / "out")]) == 0
+    one = spark.read.parquet(str(tmp_path / "out" / "issue_year=2015" / "county=K")).collect()
+    assert [(r.summons_number, str(r.issue_date), r.unreadable) for r in one] == [("1", "2015-01-02", [])]
+    rest = spark.read.parquet(str(tmp_path / "out")).where("county = 'Q'").collect()
+    assert [(r.summons_number, r.issue_date, r.unreadable) for r in rest] == [("2", None, ["issue_date"])]
 
 
 def test_split_lines_job_counts_and_outputs(spark, tmp_path):
@@ -152,7 +162,7 @@ def test_merge_master_job_is_idempotent(spark, raw_folder, tmp_path):
     assert jobs.main(["merge-master", src, store]) == 0
     lines = spark.read.parquet(src)
     key = lambda r: tuple(str(x) for x in r)
-    got = sorted((tuple(r) for r in read_master(spark, store, lines).collect()), key=key)
+    got = sorted((tuple(r) for r in read_master(spark, store).collect()), key=key)
     want = sorted((tuple(r) for r in ticket_master(lines).collect()), key=key)
     assert got == want
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from curbstats import catalog
 from curbstats.functions.county import report_position
 from curbstats.plans import census, codes, hourly, makes, monthly
 from curbstats.sinks.reports import (
@@ -69,13 +70,14 @@ def test_single_csv_in_text_order(spark, sf001, tmp_path):
     assert len(rows) == out.count()
 
 
-def test_census_extract_written_per_year_header_first(spark, sf001, tmp_path):
-    ext = census.census_county_extract(read_table(spark, sf001, "census_lines"))
-    write_partitioned_report(ext, str(tmp_path / "e"), ["year"], ["line_no"], F.col("value"))
-    for year in (2014, 2015, 2016, 2017):
-        lines = _lines(tmp_path / "e" / f"year={year}")
-        assert lines[0].startswith("geoid,name")
-        assert len(lines) == ext.where(F.col("year") == year).count()
+def test_written_census_extracts_give_back_every_line(spark, sf001):
+    want = {}
+    extract = census.census_extract_all_aspects(read_table(spark, sf001, "census_lines"))
+    for r in extract.orderBy("line_no").collect():
+        want.setdefault(f"{r.year}_ny_{r.aspect}_counties.csv", []).append(r.value)
+    got = {(r.file_name, r.line_no): r.value for r in catalog.census_extract_lines_written(spark, sf001).collect()}
+    assert len(want) == 16 and all(lines[0].startswith("geoid,name") for lines in want.values())
+    assert got == {(name, i): v for name, lines in want.items() for i, v in enumerate(lines, 1)}
 
 
 def test_report_position_order(spark):
