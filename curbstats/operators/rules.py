@@ -16,7 +16,6 @@ from curbstats.functions.parsing import (
     date_month,
     date_year,
     hour_bucket,
-    month_name,
     non_empty,
     time_hour,
 )
@@ -76,11 +75,6 @@ RULES = {
 }
 
 
-def with_county(df: DataFrame, full_names: bool = False, source: str = "violation_county",
-                name: str = "county") -> DataFrame:
-    return df.withColumn(name, county_code(source, full_names=full_names))
-
-
 def hour_rows(tickets: DataFrame) -> DataFrame:
     """Tickets valid for the hour jobs, as (county, hour_bucket)."""
     return (tickets.where(valid_hour())
@@ -101,7 +95,3 @@ def date_rows(tickets: DataFrame, years: list[int] | None = None) -> DataFrame:
             .select(county_code("violation_county").alias("county"),
                     date_year("issue_date").alias("year"),
                     date_month("issue_date").alias("month")))
-
-
-def with_month_name(df: DataFrame, month: str = "month") -> DataFrame:
-    return df.withColumn("month_name", month_name(month))
