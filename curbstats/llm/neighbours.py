@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstats.llm.exchange import saved
+from curbstats.llm.words import mix
 
 TREES = 10
 #: Vectors in a leaf, about; the number of leaves follows the number of vectors.
@@ -24,8 +25,12 @@ LEAF = 256
 #: Share of all leaves that a query visits. Vectors without any structure need this many for a
 #: recall of over 0.9; clustered ones need far fewer.
 SHARE = 0.1
+#: A query visits at least so many leaves: a small table has few, and each tree splits it differently.
+FEWEST = 2 * TREES
 #: The trees are grown on so many vectors at most, chosen by a hash.
 SAMPLE = 1 << 15
+#: Vectors, and queries, that are compared at once: larger leaves are compared in pairs of parts.
+PART = 1 << 14
 
 
 class Forest:
@@ -89,7 +94,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     known = _matrix(sample, size)
     forest = vectors.sparkSession.sparkContext.broadcast(Forest(_raised(known, norm), depth) if total else None)
     known = vectors.sparkSession.sparkContext.broadcast(known)
-    visits = int(np.ceil(share * TREES * 2 ** depth))
+    visits = max(FEWEST, int(np.ceil(share * TREES * 2 ** depth)))
+    parts = int(np.ceil((total or 1) / 2 ** depth / PART))
+    query_parts = int(np.ceil(max(1, asked.count() * min(1, visits / (TREES * 2 ** depth))) / PART))
 
     # Of equal vectors only the k + 1 smallest ids can be among a query's nearest.
     copies = Window.partitionBy("embedding").orderBy("vec_id")
@@ -100,8 +107,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
             matrix = _matrix(batch["embedding"], size)
             leaves = forest.value.leaves(_raised(matrix, norm))
             data = pa.array([v.tobytes() for v in matrix], pa.binary())
+            part = _dealt(batch["vec_id"], parts)
             for tree, leaf in enumerate(leaves):
-                yield _batch(np.full(len(leaf), tree), leaf, batch["vec_id"], data)
+                for other in range(query_parts):
+                    yield _batch(np.full(len(leaf), tree), (leaf * parts + part) * query_parts + other, batch["vec_id"], data)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,8 +119,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
             pairs = [forest.value.visits(np.append(v, np.float32(0)), visits) for v in matrix]
             row = np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
             tree, leaf = np.array([x for p in pairs for x in p], np.int64).reshape(-1, 2).T
-            data = pa.array([v.tobytes() for v in matrix], pa.binary())
-            yield _batch(tree, leaf, batch["vec_id"].take(pa.array(row)), data.take(pa.array(row)), least[row])
+            data = pa.array([v.tobytes() for v in matrix], pa.binary()).take(pa.array(row))
+            ids, part = batch["vec_id"].take(pa.array(row)), _dealt(batch["vec_id"], query_parts)[row]
+            for other in range(parts):
+                yield _batch(tree, (leaf * parts + other) * query_parts + part, ids, data, least[row])
 
     def rank(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, own = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
@@ -139,6 +150,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
+def _dealt(ids: pa.Array, parts: int) -> np.ndarray:
+    """A part for each id, spread evenly whatever the ids have in common."""
+    return (mix(ids.to_numpy().view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
 def _least(queries: np.ndarray, known: np.ndarray, k: int) -> np.ndarray:
     """A score that far more than k vectors reach, as 4 * (k + 1) of the sample alone do.
 

@@ -43,7 +43,9 @@ def test_licences_named_and_quoted(spark):
     assert [r.score for r in rows[1:3]] == [1.0, 0.0]
 
 
-def test_nearest_of_few_vectors_are_exact(spark):
+@pytest.mark.parametrize("part", [neighbours.PART, 7])
+def test_nearest_of_few_vectors_are_exact(spark, part, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART", part)  # 7: each leaf is compared in many pairs of parts
     rng = np.random.default_rng(3)
     points = [rng.normal(size=8) * rng.uniform(0.5, 3) for _ in range(150)] + [np.ones(8)] * 40
     rows = [(i, [float(np.float32(x)) for x in p], 0) for i, p in enumerate(points)]
@@ -60,6 +62,17 @@ def test_nearest_of_few_vectors_are_exact(spark):
     assert neighbours.nearest(table.where("vec_id > 899"), table).count() == 0
 
 
+@pytest.mark.parametrize("n", [400, 3000])
+def test_recall_without_any_structure(spark, n):
+    points = np.random.default_rng(8).normal(size=(n, 48)).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, table.where("vec_id % 20 = 0")).collect()
+    scores = points.astype(np.float64) @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    best = {(q, int(i)) for q in range(0, n, 20) for i in np.argsort(-scores[q])[:20]}
+    assert len(found) == len(best) and len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
+
+
 def test_probabilities_of_all_words_add_up_to_one(spark):
     rng = random.Random(5)
     texts = [" ".join(f"w{min(rng.randrange(40), rng.randrange(40))}" for _ in range(rng.randrange(30))) for _ in range(80)] + [None, ""]
