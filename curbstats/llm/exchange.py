@@ -18,9 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def block_count(spark: SparkSession) -> int:
-    """As many blocks as the session has shuffle partitions: both are to fit a task's memory."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+#: Bytes of text that a task holds at once, on average.
+BLOCK = 1 << 24
+
+
+def block_count(docs: DataFrame) -> int:
+    """As many blocks as the session has shuffle partitions, or more where these would hold over `BLOCK` bytes of text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK))
 
 
 def in_blocks(docs: DataFrame, blocks: int, *columns: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Log-probabilities of texts under an interpolated modified Kneser-Ney bigram model.
 
-Spark counts the word pairs: each task merges equal pairs before they are sent, and a pair goes to
-the task that holds its first word. The counts are written as sorted arrays of fingerprints in a
-folder that all executors share. Tasks that score map these files into memory, so that a model
+Spark counts the word pairs: each task merges equal pairs before they are sent, and a frequent
+word's pairs are spread over many tasks. The counts are written as sorted arrays of fingerprints in
+a folder that all executors share. Tasks that score map these files into memory, so that a model
 may be larger than the memory of a worker, and workers of one machine share its pages.
 """
 
@@ -20,13 +20,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from curbstats.llm.exchange import binary_rows, block_count, shared_folder, small_batches
-from curbstats.llm.words import distinct, mix, split_words
+from curbstats.llm.words import mix, split_words
 
 #: Fingerprints of what stands before a text's first word and after its last one.
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Pairs a task merges before it sends them on.
 MERGED = 1 << 22
 
+_EVERY_OTHER_BIT = np.array([sum((n >> b & 1) << 2 * b for b in range(8)) for n in range(256)], np.uint64)
+
 
 @dataclass
 class Model:
@@ -46,9 +48,9 @@ def train(docs: DataFrame, ranges: int | None = None) -> Model:
     """Counts all documents. Needs a text column; null texts are empty, and each text has one end token.
 
     Words stand between ASCII white space, A-Z count as a-z. ranges: parts of the model, each to
-    fit a task; the session's shuffle partitions unless given.
+    fit a task; they follow the size of all texts unless given.
     """
-    ranges = ranges or block_count(docs.sparkSession)
+    ranges = ranges or block_count(docs)
     folder = f"{shared_folder(docs.sparkSession)}/models/{uuid.uuid4().hex}"
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,24 +73,28 @@ def train(docs: DataFrame, ranges: int | None = None) -> Model:
         keys, first, (total,) = _summed(_pair(before, words), counts)
         before, words = before[first], words[first]
         _write(folder, "pairs", at, keys, total.astype(np.float32)[:, None])
-        contexts, _, sums = _summed(before, total, total == 1, total == 2, total > 2)
-        _write(folder, "contexts", at, contexts, np.stack(sums, 1).astype(np.float32))
+        contexts, _, followed = _summed(before, total, total == 1, total == 2, total > 2)
         names, _, (seen, after) = _summed(words, total, np.ones(len(words)))
         cuts, often = _cuts(names, ranges), [int((total == n).sum()) for n in range(1, 5)]
-        blobs = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-        return pa.table({"range": pa.array(np.arange(ranges), pa.int32()), "words": blobs(names), "seen": blobs(seen.astype(np.uint64)),
-                         "after": blobs(after.astype(np.uint32)), "often": pa.array([often] + [[0] * 4] * (ranges - 1), pa.list_(pa.int64()))})
+        return pa.table({"range": pa.array(np.arange(ranges), pa.int32()), "words": _blobs(names, cuts), "seen": _blobs(seen.astype(np.uint64), cuts),
+                         "after": _blobs(after.astype(np.uint32), cuts), "contexts": _blobs(contexts, _cuts(contexts, ranges)),
+                         "followed": _blobs(np.stack(followed, 1).astype(np.uint64), _cuts(contexts, ranges)),
+                         "often": pa.array([often] + [[0] * 4] * (ranges - 1), pa.list_(pa.int64()))})
 
     def name(table: pa.Table) -> pa.Table:
         columns = [np.concatenate(binary_rows(table[c], kind)) for c, kind in (("words", np.uint64), ("seen", np.uint64), ("after", np.uint32))]
         words, _, (seen, after) = _summed(*columns)
-        _write(folder, "words", table["range"][0].as_py(), words, np.stack([seen, after], 1).astype(np.float64))
+        contexts, followed = (np.concatenate(binary_rows(table[c], np.uint64)) for c in ("contexts", "followed"))
+        contexts, _, sums = _summed(contexts, *followed.reshape(-1, 4).T)
+        at = table["range"][0].as_py()
+        _write(folder, "words", at, words, np.stack([seen, after], 1).astype(np.float64))
+        _write(folder, "contexts", at, contexts, np.stack(sums, 1).astype(np.float32))
         often = np.sum(table["often"].to_pylist(), 0).tolist()
         return pa.table({"totals": pa.array([[int(seen.sum()), len(words), int(after.sum()), *often,
                                               *(int((after == n).sum()) for n in range(1, 5))]], pa.list_(pa.int64()))})
 
     rows = (docs.select("text").mapInArrow(count, "range int, before binary, sizes binary, words binary, counts binary")
-            .groupBy("range").applyInArrow(merge, "range int, words binary, seen binary, after binary, often array<long>")
+            .groupBy("range").applyInArrow(merge, "range int, words binary, seen binary, after binary, contexts binary, followed binary, often array<long>")
             .groupBy("range").applyInArrow(name, "totals array<long>").collect())
     tokens, vocabulary, pairs, *often = np.sum([r.totals for r in rows] or [[0] * 11], 0).tolist()
     own, lower = _discounts(often[:4]), _discounts(often[4:])
@@ -129,9 +135,14 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Keys of pairs, in whose order all pairs of one range of first words are together."""
-    high = np.uint64(0xFFFF << 48)
-    return (before & high) | (mix(before * np.uint64(3) + mix(words)) & ~high)
+    """Keys of pairs. The highest 16 bits are taken from both words in turn.
+
+    Of n ranges of keys, about the square root of n hold pairs of any one word. So a frequent word
+    has many ranges, and a range has few different first words.
+    """
+    first, second = (_EVERY_OTHER_BIT[x >> np.uint64(56)] for x in (before, words))
+    high = (first << np.uint64(1) | second) << np.uint64(48)
+    return high | (mix(before * np.uint64(3) + mix(words)) >> np.uint64(16))
 
 
 def _cuts(ordered: np.ndarray, ranges: int) -> np.ndarray:
@@ -151,17 +162,21 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _sent(held: list[tuple[np.ndarray, np.ndarray]], ranges: int) -> pa.RecordBatch:
     before, words = (np.concatenate([h[i] for h in held]) for i in (0, 1))
-    _, first, (counts,) = _summed(_pair(before, words), np.ones(len(words), np.int64))
-    order = first[np.argsort(before[first])]
-    counts = counts[np.argsort(before[first])].astype(np.uint32)
-    before, words = before[order], words[order]
-    pair_cuts = _cuts(before, ranges)
-    contexts, sizes = distinct(before)
-    cuts = _cuts(contexts, ranges)
-    blobs = lambda x, at: pa.array([x[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary())
+    keys, first, (counts,) = _summed(_pair(before, words), np.ones(len(words), np.int64))
+    cuts = _cuts(keys, ranges)
+    order = np.concatenate([a + np.argsort(before[first[a:b]]) for a, b in zip(cuts, cuts[1:])])
+    before, words, counts = before[first[order]], words[first[order]], counts[order].astype(np.uint32)
+    new = np.append(True, before[1:] != before[:-1])  # each first word is sent once a range
+    new[cuts[:-1][np.diff(cuts) > 0]] = True
+    at = np.flatnonzero(new)
+    at_cuts, sizes = np.searchsorted(at, cuts), np.diff(np.append(at, len(before))).astype(np.uint32)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(ranges), pa.int32()), blobs(contexts, cuts), blobs(sizes.astype(np.uint32), cuts),
-         blobs(words, pair_cuts), blobs(counts, pair_cuts)], ["range", "before", "sizes", "words", "counts"])
+        [pa.array(np.arange(ranges), pa.int32()), _blobs(before[at], at_cuts), _blobs(sizes, at_cuts), _blobs(words, cuts),
+         _blobs(counts, cuts)], ["range", "before", "sizes", "words", "counts"])
+
+
+def _blobs(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
 
 
 def _discounts(often: list[int]) -> np.ndarray:

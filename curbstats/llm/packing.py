@@ -97,9 +97,9 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, groups: int | No
     sequence) and ids (32-bit little-endian numbers). Equal rows are packed as separate documents.
 
     tokenizer: file of a tokenizer that drops white space. groups: independently packed groups;
-    the session's shuffle partitions unless given. length: a power of two.
+    they follow the size of all texts unless given. length: a power of two.
     """
-    groups = groups or block_count(docs.sparkSession)
+    groups = groups or block_count(docs)
     tokens = tokenized(docs, tokenizer)
     dealt = tokens.withColumn("group", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(groups)).cast("int"))
 

@@ -30,10 +30,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, blocks: int | None = N
     n_words, n_removed, factors (an array of structs of the first repeated word and the word after
     the last) and kept_text (what is left, joined by single spaces). A null text has no words.
 
-    blocks: pieces the corpus is dealt into, each to fit a task; the session's shuffle partitions
+    blocks: pieces the corpus is dealt into, each to fit a task; they follow the size of all texts
     unless given.
     """
-    blocks = blocks or block_count(docs.sparkSession)
+    blocks = blocks or block_count(docs)
     placed = in_blocks(docs, blocks, "doc_id", "text")
 
     def index(table: pa.Table) -> pa.Table:

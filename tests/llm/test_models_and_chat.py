@@ -73,11 +73,12 @@ def test_recall_without_any_structure(spark, n):
     assert len(found) == len(best) and len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
 
 
-def test_probabilities_of_all_words_add_up_to_one(spark):
+@pytest.mark.parametrize("ranges", [3, 50])
+def test_probabilities_of_all_words_add_up_to_one(spark, ranges):
     rng = random.Random(5)
     texts = [" ".join(f"w{min(rng.randrange(40), rng.randrange(40))}" for _ in range(rng.randrange(30))) for _ in range(80)] + [None, ""]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
-    model = language_model.train(docs, ranges=3)
+    model = language_model.train(docs, ranges=ranges)
     vocabulary = sorted({w for t in texts for w in (t or "").split()})
     assert (model.vocabulary, model.tokens) == (len(vocabulary) + 1, sum(len((t or "").split()) + 1 for t in texts))
     prints = np.append(split_words(pa.array([" ".join(vocabulary)])).prints, language_model.END)
