@@ -6,6 +6,9 @@ columns; the last one gives the pieces of the packed sequences.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +16,28 @@ from curbstats.llm import catalog, decontamination, near_duplicates, packing, qu
 from curbstats.llm.exchange import saved
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Renames columns that a stage doesn't use while it runs, so that none clashes with its own."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        aside = {c: f"document_{c}" for c in docs.columns if c not in ("doc_id", "text", "n_chars")}
+        done = stage(spark, docs.withColumnsRenamed(aside), sf_dir)
+        return done.withColumnsRenamed({new: old for old, new in aside.items()})
+
+    return run_stage
+
+
+@keeps_columns
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that the quality classifier rates below one half."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     return quality.score(docs, quality.learnt(docs, labels)).where("score >= 0.5").select(docs.columns)
 
 
+@keeps_columns
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
     groups = near_duplicates.near_duplicates(docs)
@@ -28,6 +47,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
+@keeps_columns
 def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that hold a benchmark item, copied or edited."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("row_key").distinct()
@@ -35,6 +55,7 @@ def without_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
+@keeps_columns
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps every document, with a mark in place of each secret."""
     found = secret_scan.find_secrets(docs)
