@@ -61,7 +61,7 @@ def train(docs: DataFrame, ranges: int | None = None) -> Model:
             size += len(words)
             if size > MERGED:
                 yield _sent(held, ranges)
-                held, size = [], 0
+                size = 0
         if held:
             yield _sent(held, ranges)
 
@@ -140,9 +140,13 @@ def _pair(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     Of n ranges of keys, about the square root of n hold pairs of any one word. So a frequent word
     has many ranges, and a range has few different first words.
     """
-    first, second = (_EVERY_OTHER_BIT[x >> np.uint64(56)] for x in (before, words))
-    high = (first << np.uint64(1) | second) << np.uint64(48)
-    return high | (mix(before * np.uint64(3) + mix(words)) >> np.uint64(16))
+    keys = mix(words)
+    keys += before * np.uint64(3)
+    keys = mix(keys)
+    keys >>= np.uint64(16)
+    for x, place in ((before, 49), (words, 48)):
+        keys |= _EVERY_OTHER_BIT[x >> np.uint64(56)] << np.uint64(place)
+    return keys
 
 
 def _cuts(ordered: np.ndarray, ranges: int) -> np.ndarray:
@@ -161,7 +165,9 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _sent(held: list[tuple[np.ndarray, np.ndarray]], ranges: int) -> pa.RecordBatch:
+    """The distinct pairs of the held batches, which are let go, with their counts, one row for each range."""
     before, words = (np.concatenate([h[i] for h in held]) for i in (0, 1))
+    held.clear()
     keys, first, (counts,) = _summed(_pair(before, words), np.ones(len(words), np.int64))
     cuts = _cuts(keys, ranges)
     order = np.concatenate([a + np.argsort(before[first[a:b]]) for a, b in zip(cuts, cuts[1:])])
