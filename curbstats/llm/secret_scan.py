@@ -20,11 +20,18 @@ PATTERNS = [
 ]
 KINDS = [kind for kind, *_ in PATTERNS]
 
-#: Character classes of random strings: kind, candidates, window in characters, least bits a character.
+#: Character classes of random strings: kind, candidates, window in characters, least bits a character, least breaks.
 RANDOM = [
-    ("random_hex", r"\b(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{24,}\b", 24, 2.9),
-    ("random_text", r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]*[0-9])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])", 20, 3.6),
+    ("random_hex", r"\b(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{24,}\b", 24, 2.9, 0),
+    ("random_text", r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]*[0-9])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])", 20, 3.6, 6),
 ]
+#: A break is a character whose successor seldom follows it in words, names, dates and paths: a letter beside a
+#: digit, a capital in a word that begins no other, or two letters that hardly any word has. Paths and hyphenated
+#: words have as many bits a character as keys, but few breaks; in keys about every second character is one.
+BREAK = (r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z](?![a-z]{2}))"
+         r"|(?i:q(?=[a-tv-z])|[jv](?=[b-df-hj-np-qs-tv-xz])|x(?=[bdgjknqrvwz])|z(?=[bcdfgjkmnpqrstvx])|w(?=[bcfgjmpquvxz])"
+         r"|k(?=[bcdfgjmpqvxz])|h(?=[bcdfghkp])|[b-df-hkmpstvwz](?=[jqx])|[bcfghjkmpqtvx](?=[vz])|[fgjpqvxz](?=[bcdkmw])"
+         r"|[bcdgkm](?=[fgw])|p(?=[gw])|[bdgmp](?=k))")
 #: Random strings that hold one of these are placeholders or digests of public files, not secrets.
 ALLOWED = r"(?i)example|placeholder|xxxx|0123456789|abcdefgh|^sha(1|256|384|512)-|^[0-9a-f]{8}-[0-9a-f]{4}-"
 
@@ -40,8 +47,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     known = [_when(text.rlike(test), _spans(text, pattern, kind, group, least)) for kind, test, pattern, group, least in PATTERNS]
-    random = [_when(text.rlike(pattern), F.filter(_spans(text, pattern, kind, 0, window), _random(window, bits)))
-              for kind, pattern, window, bits in RANDOM]
+    random = [_when(text.rlike(pattern), F.filter(_spans(text, pattern, kind, 0, window), _random(window, bits, breaks)))
+              for kind, pattern, window, bits, breaks in RANDOM]
     order = F.array(*(F.lit(k) for k in [*KINDS, *(kind for kind, *_ in RANDOM)]))
     ordered = F.array_sort(F.transform(F.concat(*known, *random), lambda s: F.struct(
         s["start"], F.array_position(order, s["kind"]).alias("rank"), s["end"], s["kind"], s["text"])))
@@ -92,8 +99,18 @@ def _spans(text: Column, pattern: str, kind: str, group: int, least: int) -> Col
     return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")), add, lambda done: done["spans"])
 
 
-def _random(window: int, bits: float) -> Callable[[Column], Column]:
-    return lambda span: ~span["text"].rlike(ALLOWED) & (_most_random(span["text"], window) >= bits)
+def _random(window: int, bits: float, breaks: int) -> Callable[[Column], Column]:
+    return lambda span: (~span["text"].rlike(ALLOWED) & _broken(span["text"], window, breaks)
+                         & (_most_random(span["text"], window) >= bits))
+
+
+def _broken(text: Column, window: int, least: int) -> Column:
+    """Whether some `window` consecutive characters hold at least so many breaks."""
+    if not least:
+        return F.lit(True)
+    between = F.transform(F.split(F.regexp_replace(text, BREAK, " "), " ", -1), F.length)
+    near = lambda i: F.aggregate(F.slice(between, i + 1, least - 1), F.lit(least), lambda total, n: total + n) <= window
+    return F.when(F.size(between) > least, F.exists(F.sequence(F.lit(1), F.size(between) - least), near)).otherwise(False)
 
 
 def _most_random(text: Column, window: int) -> Column:
