@@ -20,10 +20,14 @@ PATTERNS = [
 ]
 KINDS = [kind for kind, *_ in PATTERNS]
 
+_ALONE, _ENDS = r"(?<![A-Za-z0-9+/_=-])", r"={0,2}(?![A-Za-z0-9+/_=-])"
 #: Character classes of random strings: kind, candidates, window in characters, least bits a character, least breaks.
+#: Fewer characters to choose from give fewer bits, and letters alone fewer breaks.
 RANDOM = [
     ("random_hex", r"\b(?=[A-Fa-f]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{24,}\b", 24, 2.9, 0),
-    ("random_text", r"(?<![A-Za-z0-9+/_=-])(?=[^0-9\s]*[0-9])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])", 20, 3.6, 6),
+    ("random_text", rf"{_ALONE}(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{{20,}}{_ENDS}", 20, 3.6, 6),
+    ("random_small", rf"{_ALONE}(?=[a-z+/_-]*[0-9])(?=[0-9a-f+/_-]*[g-z])[a-z0-9+/_-]{{20,}}{_ENDS}", 20, 3.3, 6),
+    ("random_letters", rf"{_ALONE}[A-Za-z+/_-]{{20,}}{_ENDS}", 20, 3.2, 4),
 ]
 #: A break is a character whose successor seldom follows it in words, names, dates and paths: a letter beside a
 #: digit, a capital in a word that begins no other, or two letters that hardly any word has. Paths and hyphenated
