@@ -2,7 +2,8 @@
 
 The automaton holds every run of words of every known notice. As it reads a document it knows, at
 each word, the longest run ending there that some notice holds. Long runs of one notice that lie
-close together are chained, and the share of the notice they cover decides.
+close together are chained, and the share of the notice they cover decides. Many licences share the
+wording of a notice, so the licence's name in it, where it has one, gives the label.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+               "http://www.apache.org/licenses/LICENSE-2.0"),
     ("gpl", "This work is licensed under the GNU General Public License, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
             "Public License as published by the Free Software Foundation"),
@@ -35,6 +37,17 @@ NOTICES = [
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
+#: Names of licences in notices; of names that overlap, the longest counts.
+NAMES = {
+    "mit": "mit", "apache": "apache", "mozilla public": "mpl", "eclipse public": "epl", "bsd license": "bsd", "isc license": "isc",
+    "zlib license": "zlib", "boost software license": "bsl", "general public": "gpl", "lesser general public": "lgpl",
+    "library general public": "lgpl", "affero general public": "agpl",
+} | {f"{name} {terms}".strip(): f"cc-by{label}" for name, all_terms in {
+    "cc by": {"": "", "nc": "-nc", "sa": "-sa", "nd": "-nd", "nc sa": "-nc-sa", "nc nd": "-nc-nd"},
+    "creative commons attribution": {
+        "": "", "noncommercial": "-nc", "sharealike": "-sa", "noderivatives": "-nd", "noderivs": "-nd", "noncommercial sharealike": "-nc-sa",
+        "noncommercial noderivatives": "-nc-nd", "noncommercial noderivs": "-nc-nd"},
+}.items() for terms, label in all_terms.items()}
 #: Shortest run of a notice that counts, words that may lie between two runs, and the share that makes a label.
 RUN, BETWEEN, COVERED = 3, 8, 0.6
 
@@ -104,6 +117,10 @@ class Scanner:
         self.sizes = [len(t) for t in texts]
         self.automaton = SuffixAutomaton(texts)
         self.pairs = np.unique(words.sequences(2)[0])
+        names = split_words(pa.array(list(NAMES)), ALPHANUMERIC)
+        self.names = {tuple(names.prints[a:b].tolist()): label for a, b, label in zip(names.offsets, names.offsets[1:], NAMES.values())}
+        self.longest = max(map(len, self.names))
+        self.named = [bool(self.names_in(np.array(t, np.uint64), 0, len(t))) for t in texts]
         self.phrases = {}
         for number in range(len(NOTICES), len(texts)):
             state = 0
@@ -132,7 +149,25 @@ class Scanner:
                 found.append((int(end) - length, int(end), state))
         return phrases, found
 
-    def spans(self, found: list) -> list[tuple[int, int, str, float]]:
+    def names_in(self, prints: np.ndarray, start: int, end: int) -> list[str]:
+        """Labels of the names that stand in a span, begin just before it or go on from its last word."""
+        first, labels, done = max(0, start - 1), [], 0
+        words = prints[first:end + self.longest].tolist()
+        for i in range(end + 1 - first):
+            sizes = [n for n in range(self.longest, 0, -1) if i + n <= len(words) and tuple(words[i:i + n]) in self.names]
+            if sizes and i + sizes[0] > done:
+                labels.append(self.names[tuple(words[i:i + sizes[0]])])
+                done = i + sizes[0]
+        return labels
+
+    def label(self, notice: int, prints: np.ndarray, start: int, end: int) -> str | None:
+        """The licence that a quoted notice is about; None if the notice has a name, but the quotation has none."""
+        if not self.named[notice]:
+            return self.labels[notice]
+        names = self.names_in(prints, start, end)
+        return self.labels[notice] if self.labels[notice] in names else next(iter(names), None)
+
+    def spans(self, found: list, prints: np.ndarray) -> list[tuple[int, int, str, float]]:
         """Chains of runs that cover enough of a notice: first word, word after the last, label, share covered."""
         chains: dict[int, list[list[int]]] = {}
         for start, end, state in sorted(found):
@@ -143,8 +178,9 @@ class Scanner:
                     own[-1][1] = max(end, own[-1][1])
                 else:
                     own.append([start, end, end - start])
-        return [(a, b, self.labels[n], min(1.0, covered / self.sizes[n]))
-                for n, own in chains.items() if n < len(NOTICES) for a, b, covered in own if covered >= COVERED * self.sizes[n]]
+        return [(a, b, label, min(1.0, covered / self.sizes[n]))
+                for n, own in chains.items() if n < len(NOTICES) for a, b, covered in own
+                if covered >= COVERED * self.sizes[n] and (label := self.label(n, prints, a, b))]
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -168,7 +204,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
                 a, b = words.offsets[i], words.offsets[i + 1]
                 named, found = scanner.runs(words.prints[a:b], at[cuts[i]:cuts[i + 1]] - a)
                 phrases[i] = [{"start": s, "label": scanner.labels[n]} for s, n in named]
-                notices[i] = [dict(zip(("start", "end", "label", "share"), x)) for x in scanner.spans(found)]
+                notices[i] = [dict(zip(("start", "end", "label", "share"), x)) for x in scanner.spans(found, words.prints[a:b])]
             score = [max([0.5 * bool(p), *(x["share"] for x in n)]) for p, n in zip(phrases, notices)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(words.counts, pa.int64()), pa.array(phrases, pa.list_(pa.struct([("start", pa.int64()), ("label", pa.string())]))),
