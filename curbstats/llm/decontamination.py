@@ -1,13 +1,15 @@
 """Training documents that hold test items, also edited or paraphrased ones.
 
-Runs of `SEED` words that are rare among the test items lead to passages that may hold an item.
-Each passage is then aligned with the item word by word (Smith-Waterman), which allows for words
-that were changed, added or left out.
+Three words in a row, or with one more word between them, that are rare among the test items lead
+to passages that may hold an item: evenly spread edits leave no longer runs. Each passage with enough
+of the item's words is then aligned with it word by word (Smith-Waterman), which allows for words that
+were changed, added or left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +18,12 @@ from pyspark.sql import functions as F
 
 from curbstats.llm import sieve
 from curbstats.llm.exchange import binary_rows, saved, small_batches
-from curbstats.llm.words import ALPHANUMERIC, split_words
+from curbstats.llm.words import ALPHANUMERIC, Words, mix, split_words
 
-SEED = 5
+#: Where the second and third word of a seed stand after the first; a seed has the same fingerprint in each form.
+SEEDS = [(1, 2), (1, 3), (2, 3)]
+#: Words that a seed spans at most.
+SPAN = 4
 #: Seeds in more test items than this are left out where an item has rarer ones.
 RARE = 5
 #: Least score of a leak: the share of the item's words that the best alignment keeps, less its edits.
@@ -30,8 +35,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAK) -> DataFr
     """Documents that hold a test item, with the items they hold.
 
     docs needs doc_id and text, items item_id and text; further columns are left out. Words are
-    runs of letters and digits, A-Z count as a-z. Items of fewer than `SEED` words give no
-    evidence and are never found; nor are null texts. Returns one row for each document (by id and
+    runs of letters and digits, A-Z count as a-z. Items of one or two words
+    give no evidence and are never found; nor are null texts. Returns one row for each document (by id and
     text) and item: doc_id, row_key (a hash of id and text), item_id, score (1 for a whole copy),
     and start and end, the words of the document where the best alignment begins and ends.
     """
@@ -47,9 +52,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAK) -> DataFr
     def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words = split_words(batch["text"], ALPHANUMERIC)
-            prints, starts = words.sequences(SEED)
-            hit = sieve.possible(wanted.value, prints)
-            prints, starts = prints[hit], starts[hit]
+            prints, starts = _triples(words, lambda prints: sieve.possible(wanted.value, prints))
             owner = words.text_of(starts)
             apart = np.ones(len(starts), bool)
             apart[1:] = (owner[1:] != owner[:-1]) | (np.diff(starts) > longest)
@@ -57,7 +60,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAK) -> DataFr
             last = np.append(first[1:], len(starts))[:len(first)] - 1
             owner = owner[first] if len(first) else owner
             begin = np.maximum(starts[first] - longest, words.offsets[owner])
-            end = np.minimum(starts[last] + SEED + longest, words.offsets[owner + 1])
+            end = np.minimum(starts[last] + SPAN + longest, words.offsets[owner + 1])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(owner)), batch["row_key"].take(pa.array(owner)),
                  pa.array(begin - words.offsets[owner], pa.int64()),
@@ -71,16 +74,31 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAK) -> DataFr
              .select("row_key", "at", "item_id").distinct())
     aligned = (pairs.join(found.drop("seeds").dropDuplicates(["row_key", "at"]), ["row_key", "at"])
                .join(tests.select("item_id", "words"), "item_id")
-               .mapInArrow(_aligned, "doc_id long, row_key long, item_id long, score double, start long, end long"))
+               .mapInArrow(partial(_aligned, least=least), "doc_id long, row_key long, item_id long, score double, start long, end long"))
     best = F.max(F.struct("score", (-F.col("start")).alias("first"), "end", "doc_id"))
     return (aligned.where(F.col("score") >= least).groupBy("row_key", "item_id").agg(best.alias("best"))
             .select("best.doc_id", "row_key", "item_id", "best.score", (-F.col("best.first")).alias("start"), "best.end"))
 
 
+def _triples(words: Words, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of the wanted seeds, or of all, and the word each starts at, in order."""
+    left = np.repeat(words.offsets[1:], words.counts) - np.arange(len(words.prints))
+    second, third = words.prints * np.uint64(0xD6E8FEB86659FD93), mix(words.prints)
+    found = []
+    for b, c in SEEDS:
+        starts = np.flatnonzero(left > c)
+        prints = mix(words.prints[starts] + second[starts + b] + third[starts + c])
+        hit = wanted(prints) if wanted else slice(None)
+        found.append((prints[hit], starts[hit]))
+    prints, starts = map(np.concatenate, zip(*found))
+    order = np.argsort(starts, kind="stable")
+    return prints[order], starts[order]
+
+
 def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = split_words(batch["text"], ALPHANUMERIC)
-        prints, starts = words.sequences(SEED)
+        prints, starts = _triples(words)
         cuts = np.searchsorted(starts, words.offsets)
         yield pa.RecordBatch.from_arrays(
             [batch["item_id"], pa.array([words.prints[a:b].tobytes() for a, b in zip(words.offsets, words.offsets[1:])], pa.binary()),
@@ -88,9 +106,12 @@ def _seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["item_id", "words", "seeds"])
 
 
-def _aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _aligned(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [align(item, passage) for item, passage in zip(*(binary_rows(batch[c], np.uint64) for c in ("words", "passage")))]
+        pairs = list(zip(*(binary_rows(batch[c], np.uint64) for c in ("words", "passage"))))
+        likely = [may_hold(item, passage, least) for item, passage in pairs]
+        rows = [align(*pair) for pair, keep in zip(pairs, likely) if keep]
+        batch = batch.filter(pa.array(likely, pa.bool_()))
         score, start, end = np.array(rows, np.float64).reshape(-1, 3).T
         at = batch["at"].to_numpy()
         yield pa.RecordBatch.from_arrays(
@@ -99,6 +120,21 @@ def _aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "row_key", "item_id", "score", "start", "end"])
 
 
+def may_hold(item: np.ndarray, passage: np.ndarray, least: float) -> bool:
+    """False if no alignment can score `least`: it keeps that share of the item's words, and not too far apart."""
+    need = least * len(item)
+    ordered = np.sort(item)
+    known = ordered[np.minimum(np.searchsorted(ordered, passage), len(item) - 1)] == passage
+    if np.count_nonzero(known) < need:
+        return False
+    there = np.sort(passage[known])
+    if not len(there) or np.count_nonzero(there[np.minimum(np.searchsorted(there, item), len(there) - 1)] == item) < need:
+        return least <= 0
+    reach = int(len(item) + 2 * (len(item) - need)) + 1  # each word added or changed costs half a kept one
+    total = np.append(0, np.cumsum(known))
+    return len(passage) <= reach or bool((total[reach:] - total[:-reach]).max() >= need)
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Score of the best local alignment as a share of the item's length, and its place in the passage."""
     width = len(passage)
