@@ -85,12 +85,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     nor do rows without an id; repeated rows count once. Ties go to the smaller vec_id.
     """
     base, asked = _usable(vectors), _usable(queries)
-    total, norm, size = base.agg(F.count("*"), F.max(_square("embedding")), F.max(F.size("embedding"))).first()
+    # Of equal vectors only the k + 1 smallest ids can be among a query's nearest.
+    copies = Window.partitionBy("embedding").orderBy("vec_id")
+    few = saved(base.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1))
+    total, norm, size = few.agg(F.count("*"), F.max(_square("embedding")), F.max(F.size("embedding"))).first()
     depth = max(0, int(np.ceil(np.log2(max(1, min(total or 1, SAMPLE * 16) / LEAF)))))
     norm, size = norm or 1.0, size or 1
     if not total:
         asked = asked.where("false")
-    sample = base.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow()["embedding"]
+    # One of each vector: else the best of the sample could be copies of one, in leaves that a query doesn't visit.
+    sample = few.where("copy = 1").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow()["embedding"]
     known = _matrix(sample, size)
     forest = vectors.sparkSession.sparkContext.broadcast(Forest(_raised(known, norm), depth) if total else None)
     known = vectors.sparkSession.sparkContext.broadcast(known)
@@ -98,10 +102,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     parts = int(np.ceil((total or 1) / 2 ** depth / PART))
     query_parts = int(np.ceil(max(1, asked.count() * min(1, visits / (TREES * 2 ** depth))) / PART))
 
-    # Of equal vectors only the k + 1 smallest ids can be among a query's nearest.
-    copies = Window.partitionBy("embedding").orderBy("vec_id")
-    few = base.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("vec_id", "embedding")
-
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = _matrix(batch["embedding"], size)
@@ -142,7 +142,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
         return pa.table({"query_id": own[query[best]], "vec_id": ids[other[best]], "score": score[best]})
 
     index_schema = "tree int, leaf long, vec_id long, data binary"
-    found = (few.mapInArrow(index, index_schema).groupBy("tree", "leaf")
+    found = (few.select("vec_id", "embedding").mapInArrow(index, index_schema).groupBy("tree", "leaf")
              .cogroup(asked.mapInArrow(ask, index_schema + ", least double").groupBy("tree", "leaf"))
              .applyInArrow(rank, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
