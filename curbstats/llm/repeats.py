@@ -1,11 +1,10 @@
 """Removal of passages that stand in more than one place of a corpus.
 
-Documents are factored relative to the whole corpus, as in relative Lempel-Ziv parsing. The
-reference is cut into blocks, and the index of a block is the sorted list of fingerprints of its
-windows of `window` words. A factor starts at a word whose window stands elsewhere and is
-extended greedily, word by word, for as long as the next window does too. Every window across a
-factor's boundary is looked up as well, so the factors cover exactly the words that lie in some
-repeated window.
+The fingerprint of every window of `window` words is looked up among those of the whole corpus,
+which is cut into blocks with a sorted list of fingerprints each. Words in a window that stands
+elsewhere are repeated; a factor is a run of such windows. There is no greedy parse of a document
+against a reference: its factors would depend on where each begins, while a lookup of all windows
+finds exactly the words that lie in some repeated window.
 """
 
 from __future__ import annotations
