@@ -38,20 +38,25 @@ def positional_fields(value: ColumnOrName, last: int | None = None) -> Column:
     return F.split(col(value), ",", -1 if last is None else last + 2)
 
 
-def _unquoted(value: ColumnOrName) -> Column:
-    # Closed quoted sections removed; commas inside them are not separators.
-    return F.regexp_replace(col(value), r'"[^"]*"', "")
+# A quote wraps a field only where it is the field's first character; inside, "" stands for a quote.
+_WRAPPED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
+_OPEN_FIELD = r'(?s)(^|,)".*'
+
+
+def _unwrapped(value: ColumnOrName) -> Column:
+    # Wrapped fields as a plain mark, so that their commas are no separators.
+    return F.regexp_replace(col(value), _WRAPPED_FIELD, "$1_")
 
 
 def csv_field_count(value: ColumnOrName) -> Column:
-    """Number of fields under quoted-CSV rules: separators outside quotes, plus one."""
-    rest = _unquoted(value)
+    """Number of fields under quoted-CSV rules; a field left open reaches to the end of the line."""
+    rest = F.regexp_replace(_unwrapped(value), _OPEN_FIELD, "$1")
     return (F.length(rest) - F.length(F.replace(rest, F.lit(","), F.lit("")))) + 1
 
 
 def has_open_quote(value: ColumnOrName) -> Column:
-    """True when a double quote is opened and never closed."""
-    return F.instr(_unquoted(value), '"') > 0
+    """True when a double quote at the start of a field is never closed."""
+    return _unwrapped(value).rlike('(^|,)"')
 
 
 def csv_fields(value: ColumnOrName) -> Column:

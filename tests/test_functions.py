@@ -80,7 +80,7 @@ def test_text_normalisers(spark):
 
 
 def test_csv_line_tests(spark):
-    lines = ['a,b,"c,d",e', 'a,"b', "", 'x,"",y']
-    assert values(spark, csv_field_count, lines) == [4, 2, 1, 3]
-    assert values(spark, has_open_quote, lines) == [False, True, False, False]
-    assert values(spark, is_good_line, lines) == [False, False, False, False]
+    lines = ['a,b,"c,d",e', 'a,"b', "", 'x,"",y', 'a,"b,c,d', 'a,5" PIPE,c', '"a"",b,c', '"say ""a,b""",c']
+    assert values(spark, csv_field_count, lines) == [4, 2, 1, 3, 2, 3, 1, 2]
+    assert values(spark, has_open_quote, lines) == [False, True, False, False, True, False, True, False]
+    assert values(spark, is_good_line, lines) == [False] * len(lines)
