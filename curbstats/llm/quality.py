@@ -36,13 +36,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts)
     prints = words.prints
     shapes = mix(np.bitwise_or.reduceat(_SHAPE[words.data], words.starts) + np.uint64(1)) if len(prints) else prints
-    again = np.zeros(len(prints), bool)
-    again[1:] = prints[1:] == prints[:-1]
     pairs = [sequence_prints(x, 2) for x in (prints, shapes)]
+    pairs[0][np.flatnonzero(prints[1:] == prints[:-1])] = 2
     last = words.offsets[1:][words.counts > 0] - 1
     for kind, pair in enumerate(pairs):
-        pair[last] = kind  # nothing follows a text's last word
-    pairs[0][np.flatnonzero(again[1:])] = 2
+        pair[last] = kind  # nothing follows a text's last word, whatever text stands next
     numbers = np.stack([prints, shapes, *pairs], 1)
     numbers += np.arange(4, dtype=np.uint64)
     return (mix(numbers) >> np.uint64(46)).astype(np.int32), words.offsets
@@ -119,8 +117,10 @@ def score(docs: DataFrame, weights: Broadcast) -> DataFrame:
         w = weights.value
         for batch in small_batches(batches, "text"):
             numbers, cuts = _features(batch["text"])
-            sums = np.concatenate([[0.0], np.cumsum(w[numbers].sum(1, dtype=np.float64))])[cuts]
-            scores = _sigmoid(w[-1] + np.diff(sums) / np.maximum(1, np.diff(cuts)))
+            counts, sums = np.diff(cuts), np.zeros(len(batch))
+            if len(numbers):  # each text is added up by itself, so its score doesn't depend on its neighbours
+                sums[counts > 0] = np.add.reduceat(w[numbers].sum(1, dtype=np.float64), cuts[:-1][counts > 0])
+            scores = _sigmoid(w[-1] + sums / np.maximum(1, counts))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
 
     return docs.mapInArrow(rate, docs.withColumn("score", F.lit(0.0)).schema)
