@@ -6,6 +6,7 @@ Positions are those of characters (code points).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -36,16 +37,26 @@ BREAK = (r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z](?![a-z]{2}))"
          r"|(?i:q(?=[a-tv-z])|[jv](?=[b-df-hj-np-qs-tv-xz])|x(?=[bdgjknqrvwz])|z(?=[bcdfgjkmnpqrstvx])|w(?=[bcfgjmpquvxz])"
          r"|k(?=[bcdfgjmpqvxz])|h(?=[bcdfghkp])|[b-df-hkmpstvwz](?=[jqx])|[bcfghjkmpqtvx](?=[vz])|[fgjpqvxz](?=[bcdkmw])"
          r"|[bcdgkm](?=[fgw])|p(?=[gw])|[bdgmp](?=k))")
-#: Random strings that hold one of these are placeholders or digests of public files, not secrets.
-ALLOWED = r"(?i)example|placeholder|xxxx|0123456789|abcdefgh|^sha(1|256|384|512)-|^[0-9a-f]{8}-[0-9a-f]{4}-"
+#: Random strings that are no secrets: digests of public files, public ids, the public keys of chemical structures,
+#: protein sequences (the one-letter codes of the 20 amino acids), and strings with the usual words of placeholders.
+ALLOWED = (r"^(?i:sha(1|256|384|512)-|[0-9a-f]{8}-[0-9a-f]{4}-)"
+           r"|^[A-Z]{14}-[A-Z]{10}-[A-Z]$|^[ACDEFGHIKLMNPQRSTVWY]+$")
+PLACEHOLDER = r"(?i)example|placeholder|xxxx|0123456789|abcdefgh"
+#: Longer strings are measured in pieces of so many characters, until one is random enough.
+PIECE = 1000
+
+#: Results gathered before they are added to the others.
+GROUP = 256
 
 _SPAN = "array<struct<start:int,end:int,kind:string,text:string>>"
+_KEPT = "array<struct<start:int,length:int>>"
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """The input's rows with the column secrets, an array of structs (start, end, kind, text).
 
-    Needs a text column; a null text has no secrets. Matches of one kind don't overlap, those of
+    Needs a text column; a null text has no secrets. Texts are read whole, however long, in a time
+    that grows with their length. Matches of one kind don't overlap, those of
     different kinds may. They are ordered by start, then by kind as listed in PATTERNS and RANDOM.
     A secrets column of the input is replaced.
     """
@@ -61,13 +72,19 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def redact(found: DataFrame, mark: str = "[REDACTED]") -> Column:
     """The text column of find_secrets()'s rows with each run of overlapping secrets replaced by a mark."""
-    step = lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(
-        F.concat(done["text"], F.when(s["start"] < done["at"], F.lit("")).otherwise(
-            F.concat(F.substring(F.col("text"), done["at"] + 1, s["start"] - done["at"]), F.lit(mark)))).alias("text"),
-        s["end"].alias("at")))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    return F.when(F.size("secrets") == 0, F.col("text")).otherwise(F.aggregate("secrets", start, step, lambda done: F.concat(
-        done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))))
+    end = F.struct(F.length("text").alias("start"), F.length("text").alias("end"))
+    places = F.concat(F.transform("secrets", lambda s: F.struct(s["start"], s["end"])), F.array(end))
+
+    def keep(at: Column, place: Column) -> tuple[Column, Column]:
+        between = F.array(F.struct(at.alias("start"), (place["start"] - at).alias("length")))
+        last = place["start"] == F.length("text")
+        return F.greatest(at, place["end"]), F.when((place["start"] > at) | (at == 0) | last, between).otherwise(F.array().cast(_KEPT))
+
+    kept = _scan(places, F.lit(0), keep, _KEPT)
+    # Four bytes a character, so that each place is found without reading what stands before it.
+    return F.when(F.size("secrets") == 0, F.col("text")).otherwise(_let(F.encode("text", "UTF-32"), lambda data: F.array_join(
+        F.transform(kept, lambda k: F.decode(F.concat(F.unhex(F.lit("0000FEFF")), F.substring(
+            data, k["start"] * 4 + 1, k["length"] * 4)), "UTF-32")), mark)))
 
 
 def of_kinds(*kinds: str) -> Column:
@@ -93,19 +110,49 @@ def _spans(text: Column, pattern: str, kind: str, group: int, least: int) -> Col
     groups = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), matches.alias("whole"), groups.alias("secret"))
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["before"])
+    def add(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["before"])
         end = start + F.coalesce(F.length(part["whole"]), F.lit(0))
         span = F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), part["whole"].alias("text")))
-        return F.struct(end.alias("at"), F.when(
-            F.length(part["secret"]) >= least, F.concat(done["spans"], span.cast(_SPAN))).otherwise(done["spans"]).alias("spans"))
+        return end, F.when(F.length(part["secret"]) >= least, span.cast(_SPAN)).otherwise(F.array().cast(_SPAN))
+
+    return _scan(parts, F.lit(0), add, _SPAN)
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")), add, lambda done: done["spans"])
+
+def _scan(items: Column, start: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """All results, in one array of the given type, of a step that takes a state and an item and gives a state and results.
+
+    Each append copies what it appends to, so results are gathered in groups first.
+    """
+    def one(done: Column, item: Column) -> Column:
+        state, results = step(done["state"], item)
+        return F.struct(state.alias("state"), F.concat(done["results"], results).alias("results"))
+
+    def group(everything: Column) -> Callable[[Column, Column], Column]:
+        empty = lambda done: F.struct(done["state"].alias("state"), F.array().cast(kind).alias("results"))
+        return lambda done, at: _let(F.aggregate(F.slice(everything, at, GROUP), empty(done), one), lambda new: F.struct(
+            new["state"].alias("state"), F.concat(done["results"], F.array(new["results"])).alias("results")))
+
+    begin = F.struct(start.alias("state"), F.array().cast(f"array<{kind}>").alias("results"))
+    return _let(items, lambda everything: F.flatten(F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.size(everything), F.lit(1)), F.lit(GROUP)), begin, group(everything), lambda done: done["results"])))
 
 
 def _random(window: int, bits: float, breaks: int) -> Callable[[Column], Column]:
     return lambda span: (~span["text"].rlike(ALLOWED) & _broken(span["text"], window, breaks)
-                         & (_most_random(span["text"], window) >= bits))
+                         & F.exists(_pieces(span["text"], window), lambda piece: ~piece.rlike(PLACEHOLDER) & (_most_random(piece, window) >= bits)))
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The body's result for a value that is computed once, however often the body reads it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _pieces(text: Column, window: int) -> Column:
+    """ASCII text in pieces of bounded length; each window lies whole in one of them."""
+    starts = F.sequence(F.lit(1), F.length(text), F.lit(PIECE))
+    return _let(text.cast("binary"), lambda data: F.transform(
+        starts, lambda at: F.substring(data, at, F.lit(PIECE + window - 1)).cast("string")))
 
 
 def _broken(text: Column, window: int, least: int) -> Column:
@@ -113,28 +160,43 @@ def _broken(text: Column, window: int, least: int) -> Column:
     if not least:
         return F.lit(True)
     between = F.transform(F.split(F.regexp_replace(text, BREAK, " "), " ", -1), F.length)
-    near = lambda i: F.aggregate(F.slice(between, i + 1, least - 1), F.lit(least), lambda total, n: total + n) <= window
-    return F.when(F.size(between) > least, F.exists(F.sequence(F.lit(1), F.size(between) - least), near)).otherwise(False)
+    near = lambda gaps, i: F.aggregate(F.slice(gaps, i + 1, least - 1), F.lit(least), lambda total, n: total + n) <= window
+    return _let(between, lambda gaps: F.when(F.size(gaps) > least, F.exists(
+        F.sequence(F.lit(1), F.size(gaps) - least), lambda i: near(gaps, i))).otherwise(False))
 
 
 def _most_random(text: Column, window: int) -> Column:
     """The largest Shannon entropy, in bits a character, of any `window` consecutive characters.
 
-    As the window slides, one count goes up and one goes down, and the sum of n * log2(n) over all
-    counts changes by those two terms alone.
+    Needs text of the characters from + to z, and a window below 32. As the window slides, one
+    count goes up and one goes down, and the sum of n * log2(n) over all counts changes by those
+    two terms alone. Twelve counts of five bits share a number, so that a step changes few values.
     """
-    term = lambda n: F.when(n > 0, n * F.log2(n)).otherwise(0.0)
-    code = lambda i: F.ascii(F.substring(text, i, 1))
-
-    def slide(done: Column, i: Column) -> Column:
-        new, old = code(i), F.when(i > window, code(i - window)).otherwise(-1)
-        count = lambda c: F.coalesce(F.get(done["counts"], c), F.lit(0))
-        moved = F.when(new == old, 0.0).otherwise(
-            term(count(new) + 1) - term(count(new)) + F.when(old < 0, 0.0).otherwise(term(count(old) - 1) - term(count(old))))
-        total = done["total"] + moved
-        counts = F.transform(done["counts"], lambda n, c: n + (c == new).cast("int") - (c == old).cast("int"))
-        bits = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(done["most"], bits).alias("most"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("most"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, slide, lambda done: done["most"])
+    shift = lambda name, value, by: F.call_function(name, value, by)
+    place = lambda code: F.struct((code / 12).cast("int").alias("slot"), (code % 12 * 5).alias("bit"),
+                                  shift("shiftleft", F.lit(1).cast("long"), code % 12 * 5).alias("one"))
+    codes = F.transform(F.split(text, ""), lambda c: place(F.ascii(c) - ord("+")))
+    leaving = F.concat(F.array_repeat(F.lit(None).cast("struct<slot:int,bit:int,one:bigint>"), window), codes)
+    moves = F.slice(F.zip_with(codes, leaving, lambda new, old: F.struct(new.alias("new"), old.alias("old"))), 1, F.length(text))
+    weight = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)))
+
+    def slide(done: Column, move: Column) -> Column:
+        new, old = move["new"], move["old"]
+        count = lambda counts, c: shift("shiftright", F.get(counts, c["slot"]), c["bit"]).bitwiseAND(31).cast("int")
+        less = F.when(old.isNull(), done["counts"]).otherwise(F.transform(
+            done["counts"], lambda n, slot: F.when(slot == old["slot"], n - old["one"]).otherwise(n)))
+
+        def enter(counts: Column) -> Column:
+            gone = F.when(old.isNull(), 0.0).otherwise(
+                F.get(weight, count(counts, old)) - F.get(weight, count(counts, old) + 1))
+            total = done["total"] + gone + F.get(weight, count(counts, new) + 1) - F.get(weight, count(counts, new))
+            return F.struct(
+                F.transform(counts, lambda n, slot: F.when(slot == new["slot"], n + new["one"]).otherwise(n)).alias("counts"),
+                total.alias("total"), (done["read"] + 1).alias("read"),
+                F.when(done["read"] + 1 >= window, F.least(done["least"], total)).otherwise(done["least"]).alias("least"))
+
+        return _let(less, enter)
+
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), 7).alias("counts"), F.lit(0.0).alias("total"), F.lit(0).alias("read"),
+                     F.lit(window * math.log2(window)).alias("least"))
+    return F.aggregate(moves, start, slide, lambda done: math.log2(window) - done["least"] / window)
