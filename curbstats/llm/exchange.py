@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: Bytes of text that a task holds at once, on average.
 BLOCK = 1 << 24
+#: A key of more than one row in so many is frequent.
+FREQUENT = 1000
 
 
 def block_count(docs: DataFrame) -> int:
@@ -62,6 +64,18 @@ def saved(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, held: str) -> DataFrame:
+    """The rows that have a row of the same key in a table of unique keys, with that row's columns.
+
+    The table's column `held` tells how many rows have the key. Keys of over one row in FREQUENT
+    are at most FREQUENT in number: they are broadcast, so that no task gets all their rows.
+    """
+    total = table.agg(F.sum(held)).first()[0] or 0
+    frequent = table.where(F.col(held) * FREQUENT > total)
+    return rows.join(F.broadcast(frequent), key).unionByName(
+        rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(table, key))
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `size` bytes of text, or of one longer text."""
     for batch in batches:
