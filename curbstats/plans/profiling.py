@@ -1,9 +1,8 @@
 """Profiles of the raw ticket table: summary statistics, nulls, spellings, audits, field quality.
 
-Statistics over all 51 columns are global aggregates: every column contributes its own
-aggregate expressions, each task keeps one buffer row, and the one-row results are unpivoted
-afterwards, so the table is read once. Exact distinct counts unpivot the table to
-(column, value) pairs first, so the work is a two-level count that Spark pre-combines map-side.
+Statistics over all 51 columns start from counts of (column, value) pairs: one scan unpivots the
+table, and Spark pre-combines equal pairs in every task. What needs each value only once, such as
+reading it as a number, is then done once for each pair.
 """
 
 from __future__ import annotations
@@ -24,32 +23,42 @@ def _columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
     return list(columns) if columns is not None else [c for c in TICKET_COLUMNS if c in df.columns]
 
 
-def _describe(df: DataFrame, cols: list[str]) -> DataFrame:
-    # Each value is parsed once, in a codegen'd projection, before the aggregate reads it.
-    parsed = df.select(*[F.col(c).alias(f"t{i}") for i, c in enumerate(cols)],
-                       *[decimal_value(c).alias(f"x{i}") for i, c in enumerate(cols)])
-    aggs = []
-    for i, _ in enumerate(cols):
-        aggs += [F.count(f"t{i}").alias(f"n{i}"), F.avg(f"x{i}").alias(f"m{i}"),
-                 F.stddev_samp(f"x{i}").alias(f"s{i}"), F.min(f"t{i}").alias(f"lo{i}"),
-                 F.max(f"t{i}").alias(f"hi{i}")]
-    rows = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("value_count"),
-                 F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
-                 F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"))
-        for i, c in enumerate(cols)])
-    return parsed.agg(*aggs).select(F.inline(rows))
+def _value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """How often each column has each value: column_no, value, n. Null is a value."""
+    pairs = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("column_no"), F.col(c).alias("value")) for i, c in enumerate(cols)])))
+    return pairs.groupBy("column_no", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _column_name(cols: Sequence[str]) -> Column:
+    return F.get(F.array(*map(F.lit, cols)), F.col("column_no")).alias("column_name")
+
+
+def _describe(counts: DataFrame, cols: Sequence[str]) -> DataFrame:
+    # Numbers are read once for each different value. Squares are added up around the mean, which
+    # keeps the deviation exact where it is small against the values. No step filters the counts,
+    # so that Spark makes them once for all steps.
+    known = counts.withColumn("x", decimal_value("value"))
+    numbers = F.sum(F.when(F.col("x").isNotNull(), F.col("n")))
+    means = known.groupBy("column_no").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("value_count"), numbers.alias("numbers"),
+        (F.sum(F.col("x") * F.col("n")) / numbers).alias("mean"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    squares = known.join(F.broadcast(means.select("column_no", "mean")), "column_no").groupBy("column_no").agg(
+        F.sum(F.col("n") * F.pow(F.col("x") - F.col("mean"), 2)).alias("squares"))
+    every = counts.sparkSession.range(len(cols), numPartitions=1).select(F.col("id").cast("int").alias("column_no"))
+    return every.join(F.broadcast(means), "column_no", "left").join(F.broadcast(squares), "column_no", "left").select(
+        _column_name(cols), F.coalesce("value_count", F.lit(0)).alias("value_count"), "mean",
+        F.when(F.col("numbers") > 1, F.sqrt(F.col("squares") / (F.col("numbers") - 1))).alias("stddev"), "min_value", "max_value")
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, stddev, min and max of every column, one typed row per column.
 
     Mean and sample stddev run over the values that read as decimal numbers once edge white
-    space is trimmed; min and max are the binary-order extremes of the non-null text. All
-    columns are one global aggregate: each task keeps a single buffer row, so nothing but
-    one partial row per task crosses the network.
+    space is trimmed; min and max are the binary-order extremes of the non-null text. The table
+    is read once, to count each column's values; all else follows from the counts.
     """
-    return _describe(df, _columns(df, columns))
+    cols = _columns(df, columns)
+    return _describe(_value_counts(df, cols), cols)
 
 
 def distinct_values(df: DataFrame, column: str = "violation_county") -> DataFrame:
@@ -63,14 +72,17 @@ def profile_tickets(tickets: DataFrame) -> DataFrame:
     One 'distinct_value' row per raw county spelling (NULL once), then count, mean, stddev,
     min and max for every column.
     """
-    described = describe_columns(tickets)
+    cols = _columns(tickets, None)
+    counts = _value_counts(tickets, cols)
+    described = _describe(counts, cols)
     stats = described.select("column_name", F.inline(F.array(
         *[F.struct(F.lit(name).alias("statistic"), F.col(src).cast("string").alias("value"))
           for name, src in [("count", "value_count"), ("mean", "mean"), ("stddev", "stddev"),
                             ("min", "min_value"), ("max", "max_value")]])))
-    spellings = distinct_values(tickets, "violation_county").select(
-        F.lit("violation_county").alias("column_name"), F.lit("distinct_value").alias("statistic"),
-        F.col("violation_county").alias("value"))
+    # The condition reads n so that it stays above the counts, which all parts of the profile share.
+    is_county = F.when(F.col("n") > 0, F.col("column_no")) == cols.index("violation_county")
+    spellings = counts.where(is_county).select(
+        F.lit("violation_county").alias("column_name"), F.lit("distinct_value").alias("statistic"), "value")
     return spellings.unionByName(stats)
 
 
@@ -86,17 +98,15 @@ def column_null_profile(tickets: DataFrame, columns: Sequence[str] | None = None
     (pre-combined in every task) and then per column.
     """
     cols = _columns(tickets, columns)
-    pairs = tickets.select(F.inline(F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])))
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    out = per_value.groupBy("column_name").agg(
+    out = _value_counts(tickets, cols).groupBy("column_no").agg(
         F.sum("n").cast("bigint").alias("total_rows"),
         F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
         F.sum(F.when(v == "", F.col("n")).otherwise(0)).cast("bigint").alias("empty_count"),
         F.sum(F.when(v.rlike(r"^\s+\z"), F.col("n")).otherwise(0)).cast("bigint").alias("blank_count"),
         F.count(v).alias("distinct_count"))
-    return out.withColumn("null_share", F.try_divide("null_count", "total_rows"))
+    return out.select(_column_name(cols), "total_rows", "null_count", "empty_count", "blank_count", "distinct_count",
+                      F.try_divide("null_count", "total_rows").alias("null_share"))
 
 
 def record_audit(tickets: DataFrame, rules: dict | None = None) -> DataFrame:
