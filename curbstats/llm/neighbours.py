@@ -22,9 +22,9 @@ from curbstats.llm.words import mix
 TREES = 10
 #: Vectors in a leaf, about; the number of leaves follows the number of vectors.
 LEAF = 256
-#: Share of all leaves that a query visits. Vectors without any structure need this many for a
-#: recall of over 0.9; clustered ones need far fewer.
-SHARE = 0.1
+#: Queries visit as many leaves as so many queries from the sample need to find this share of their nearest in the
+#: sample. Clustered vectors need few leaves; those without structure, or of very unequal lengths, a tenth or more.
+TRIALS, RECALL = 64, 0.96
 #: A query visits at least so many leaves: a small table has few, and each tree splits it differently.
 FEWEST = 2 * TREES
 #: The trees are grown on so many vectors at most, chosen by a hash.
@@ -77,11 +77,12 @@ class Forest:
         return found
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = SHARE) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float | None = None) -> DataFrame:
     """The k vectors with the largest inner product for each query: query_id, rank, vec_id, score.
 
     Both tables need vec_id and embedding; further columns are left out. A query's own id is no
-    candidate. Null and zero vectors and those with null or non-finite components take no part,
+    candidate. `share` is that of all leaves that a query visits; by default it follows from the
+    recall that is measured on a sample. Null and zero vectors and those with null or non-finite components take no part,
     nor do rows without an id; repeated rows count once. Ties go to the smaller vec_id.
     """
     base, asked = _usable(vectors), _usable(queries)
@@ -96,9 +97,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     # One of each vector: else the best of the sample could be copies of one, in leaves that a query doesn't visit.
     sample = few.where("copy = 1").orderBy(F.xxhash64("vec_id")).limit(SAMPLE).select("embedding").toArrow()["embedding"]
     known = _matrix(sample, size)
-    forest = vectors.sparkSession.sparkContext.broadcast(Forest(_raised(known, norm), depth) if total else None)
+    trees = Forest(_raised(known, norm), depth) if total else None
+    visits = max(FEWEST, _visits_needed(trees, known, norm, k) if share is None and total else int(np.ceil((share or 0) * TREES * 2 ** depth)))
+    forest = vectors.sparkSession.sparkContext.broadcast(trees)
     known = vectors.sparkSession.sparkContext.broadcast(known)
-    visits = max(FEWEST, int(np.ceil(share * TREES * 2 ** depth)))
     parts = int(np.ceil((total or 1) / 2 ** depth / PART))
     query_parts = int(np.ceil(max(1, asked.count() * min(1, visits / (TREES * 2 ** depth))) / PART))
 
@@ -116,7 +118,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
         for batch in batches:
             matrix = _matrix(batch["embedding"], size)
             least = _least(matrix, known.value, k)
-            pairs = [forest.value.visits(np.append(v, np.float32(0)), visits) for v in matrix]
+            pairs = [forest.value.visits(v, visits) for v in _pointed(matrix, norm)]
             row = np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
             tree, leaf = np.array([x for p in pairs for x in p], np.int64).reshape(-1, 2).T
             data = pa.array([v.tobytes() for v in matrix], pa.binary()).take(pa.array(row))
@@ -150,6 +152,32 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
+def _pointed(matrix: np.ndarray, norm: float) -> np.ndarray:
+    """Queries for the forest, as long as the raised vectors, so that short ones are told apart as well as long ones."""
+    squares = np.einsum("ij,ij->i", matrix.astype(np.float64), matrix)
+    return np.column_stack([matrix * np.sqrt(norm / squares)[:, None], np.zeros(len(matrix))]).astype(np.float32)
+
+
+def _visits_needed(forest: Forest, known: np.ndarray, norm: float, k: int) -> int:
+    """How many leaves a query has to visit for a recall of RECALL.
+
+    Measured among the vectors of the sample. The nearest of all vectors are nearer than those of
+    the sample, and so no harder to find.
+    """
+    trials, every = known[:TRIALS], len(forest.planes) << forest.depth
+    leaves = forest.leaves(_raised(known, norm))
+    scores = trials.astype(np.float64) @ known.T
+    scores[np.arange(len(trials)), np.arange(len(trials))] = -np.inf
+    found = []
+    for query, row in zip(_pointed(trials, norm), scores):
+        turn = np.zeros((len(forest.planes), 2 << forest.depth), np.int64)
+        for i, place in enumerate(forest.visits(query, every), 1):
+            turn[place] = i
+        nearest = np.argsort(-row)[:min(k, len(known) - 1)]
+        found += turn[np.arange(len(leaves))[:, None], leaves[:, nearest]].min(0).tolist()
+    return int(np.ceil(np.quantile(found, RECALL))) if found else every
+
+
 def _dealt(ids: pa.Array, parts: int) -> np.ndarray:
     """A part for each id, spread evenly whatever the ids have in common."""
     return (mix(ids.to_numpy().view(np.uint64)) % np.uint64(parts)).astype(np.int64)

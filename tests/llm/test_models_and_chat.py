@@ -29,8 +29,8 @@ def test_automaton_gives_longest_known_runs():
         state, length = automaton.step(state, length, word)
         best = max((n for n in range(1, 13) if n <= i + 1 and tuple(read[i + 1 - n:i + 1]) in runs), default=0)
         assert length == best
-        if best:
-            assert automaton.notices[state] == runs[tuple(read[i + 1 - best:i + 1])]
+        if best >= licences.RUN:
+            assert set(automaton.places[state]) == runs[tuple(read[i + 1 - best:i + 1])]
 
 
 def test_licences_named_and_quoted(spark):
@@ -43,6 +43,25 @@ def test_licences_named_and_quoted(spark):
     assert [r.score for r in rows[1:3]] == [1.0, 0.0]
 
 
+def test_passages_of_whole_licences(spark, tmp_path):
+    rng = random.Random(7)
+    words = lambda n: " ".join(f"w{rng.randrange(500)}" for _ in range(n))
+    (tmp_path / "STONE-2").write_text(f"{words(300)} the river keeps all rights to its stones {words(300)}")  # a licence made up for this test
+    stone = (tmp_path / "STONE-2").read_text().split()
+    warranty = dict(licences.LICENCES)["mit"].split("conditions: ")[1].split(". ")[1]
+    hotel = "Breakfast is free of charge. " * 7 + "Parking is free of charge to any person, the pool is free of charge, without limitation."
+    texts = [f"{words(40)} {warranty} {words(40)}", hotel, " ".join(stone[100:140] + ["changed"] + stone[141:190]), " ".join(stone[:15]),
+             dict(licences.LICENCES)["isc"], "the terms and conditions of the agreement are subject to the rights of the owner of the work",
+             " ".join(stone) + " tail" * 200_000]
+    found = licences.find_licences(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS), licences.licence_texts(str(tmp_path)))
+    spans = [[(n.start, n.end, n.label) for n in r.notices] for r in found.orderBy("doc_id").collect()]
+    assert spans[0] == [(40, 40 + len(warranty.replace("/", " ").split()), "mit")]
+    assert spans[1] == spans[3] == spans[5] == []
+    assert spans[2] == [(0, 90, "stone")] and spans[6] == [(0, len(stone), "stone")]
+    assert {label for *_, label in spans[4]} == {"isc"}
+    assert licences.find_licences(spark.createDataFrame([], DOCS)).count() == 0
+
+
 @pytest.mark.parametrize("part", [neighbours.PART, 7])
 def test_nearest_of_few_vectors_are_exact(spark, part, monkeypatch):
     monkeypatch.setattr(neighbours, "PART", part)  # 7: each leaf is compared in many pairs of parts
@@ -62,9 +81,10 @@ def test_nearest_of_few_vectors_are_exact(spark, part, monkeypatch):
     assert neighbours.nearest(table.where("vec_id > 899"), table).count() == 0
 
 
-@pytest.mark.parametrize("n", [400, 3000])
-def test_recall_without_any_structure(spark, n):
-    points = np.random.default_rng(8).normal(size=(n, 48)).astype(np.float32)
+@pytest.mark.parametrize("n,spread", [(400, 0), (3000, 0), (12000, 1)])
+def test_recall_without_any_structure(spark, n, spread):
+    rng = np.random.default_rng(8)  # spread: vectors of very unequal lengths
+    points = (rng.normal(size=(n, 48)) * rng.lognormal(0, spread, (n, 1))).astype(np.float32)
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
     found = neighbours.nearest(table, table.where("vec_id % 20 = 0")).collect()
     scores = points.astype(np.float64) @ points.T
