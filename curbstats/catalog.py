@@ -22,9 +22,12 @@ from curbstats.plans import (
     lines,
     makes,
     monthly,
+    nearby,
     places,
     plates,
     profiling,
+    shifts,
+    streets,
     typed,
 )
 from curbstats.sinks.reports import write_census_extract
@@ -263,6 +266,18 @@ def top_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.top_meters(_tickets(spark, tables_dir))
 
 
+def tickets_near_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearby.tickets_near_meters(_tickets(spark, tables_dir))
+
+
+def street_name_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streets.street_name_repairs(_tickets(spark, tables_dir))
+
+
+def issuer_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shifts.issuer_shifts(_tickets(spark, tables_dir))
+
+
 def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.hotspot_clusters(_tickets(spark, tables_dir))
 

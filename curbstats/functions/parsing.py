@@ -115,3 +115,16 @@ def normalize_street(c: ColumnOrName) -> Column:
 def canonical_make(c: ColumnOrName) -> Column:
     """Vehicle make with all white space removed and upper-cased."""
     return F.upper(F.regexp_replace(col(c), r"\s+", ""))
+
+
+def issue_minute(date: ColumnOrName, time: ColumnOrName) -> Column:
+    """Minutes since 1970 of an exact MM/DD/YYYY and an hhmmA or hhmmP; NULL unless both are real.
+
+    Hours run from 0 to 12, and both 0 and 12 begin the half-day. The time counts as UTC, whatever
+    the session's zone, so no clock changes.
+    """
+    t = col(time)
+    hour, minute = (F.substring(t, at, 2).try_cast("int") for at in (1, 3))
+    afternoon = F.when(t.endswith("P"), F.lit(12)).otherwise(F.lit(0))
+    real = t.rlike(r"^(0[0-9]|1[0-2])[0-5][0-9][AP]\z")
+    return F.when(real, F.unix_date(real_date(date)).cast("long") * 1440 + (hour % 12 + afternoon) * 60 + minute)

@@ -12,7 +12,7 @@ from helpers import TABLES, assert_same_rows, data_dir
 from curbstats import catalog
 
 MODULES = ["hourly", "monthly", "makes", "codes", "profiling", "plates", "duplicates",
-           "places", "enforcement", "lines", "census", "typed"]
+           "places", "enforcement", "lines", "census", "typed", "nearby", "streets", "shifts"]
 
 
 def _cases():
