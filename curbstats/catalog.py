@@ -10,6 +10,7 @@ run when the caller writes or collects them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbstats.operators.materialize import new_folder
 from curbstats.plans import (
@@ -18,11 +19,14 @@ from curbstats.plans import (
     county_model,
     duplicates,
     enforcement,
+    flows,
     hourly,
     lines,
     makes,
     monthly,
     nearby,
+    new_plates,
+    periods,
     places,
     plates,
     profiling,
@@ -278,6 +282,30 @@ def issuer_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts.issuer_shifts(_tickets(spark, tables_dir))
 
 
+def precinct_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.precinct_flow_rank(_tickets(spark, tables_dir))
+
+
+def daily_count_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return periods.daily_count_change_points(_tickets(spark, tables_dir))
+
+
+def plates_new_in_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Takes the files of one year of arrivals after the other, as yearly runs of the job would."""
+    lines = _lines(spark, tables_dir)
+    year = F.year("arrived_at")
+    folder = new_folder(spark, "plates")
+    room = lines.count()
+    memory = spark.createDataFrame([], new_plates.MEMORY_SCHEMA)
+    found = []
+    for r in lines.select(year.alias("year")).distinct().orderBy("year").collect():
+        new_plates.new_plates(lines.where(year == r.year), memory, room).write.parquet(f"{folder}/new/year={r.year}")
+        found.append(f"{folder}/new/year={r.year}")
+        new_plates.remembered(spark.read.parquet(found[-1]), room).write.mode("append").parquet(f"{folder}/memory")
+        memory = spark.read.schema(new_plates.MEMORY_SCHEMA).parquet(f"{folder}/memory")
+    return spark.read.parquet(*found) if found else new_plates.new_plates(lines, memory, room)
+
+
 def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return places.hotspot_clusters(_tickets(spark, tables_dir))
 
