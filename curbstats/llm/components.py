@@ -13,17 +13,17 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each pass points every node to its smallest neighbour, follows the pointers and merges what
     they join, until no edge is left between different nodes. Only minima are taken by node, so a
-    node with very many edges is merged within the tasks that read them.
+    node with very many edges is merged within the tasks that read them. Pointers are saved before
+    they are joined: Spark then knows their size, and can deal a hub's rows to several tasks.
     """
     one_way = edges.select("a", "b").where("a <> b")
     links = saved(one_way.union(one_way.select("b", "a")).distinct())
     labels = links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
     while not links.isEmpty():
-        nearest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("to"))
+        nearest = saved(links.groupBy("a").agg(F.least("a", F.min("b")).alias("to")))
         for _ in range(2):
             further = nearest.select(F.col("a").alias("to"), F.col("to").alias("end"))
-            nearest = nearest.join(further, "to").select("a", F.col("end").alias("to"))
-        nearest = saved(nearest)
+            nearest = saved(nearest.join(further, "to").select("a", F.col("end").alias("to")))
         labels = saved(
             labels.join(nearest.withColumnRenamed("a", "component"), "component", "left")
             .select("node", F.coalesce("to", "component").alias("component")))

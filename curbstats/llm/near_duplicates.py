@@ -7,17 +7,21 @@ branch by the next function. Classes of one small node are compared exhaustively
 their minwise shingles that agree, which gives groups that hold every likely link. Within such a
 group each link is then decided on the full shingle sets.
 
+A large group is dealt into parts that are compared on their own, each together with a few classes
+that all parts get. Near copies are all connected by then, so the rows sent grow in proportion to
+the group. Only classes that are still apart from most of their group are compared with all of it.
+
 Two sets with a similarity of 0.8 share a first node in some tree but for one case in 10**11, and
 a node of the greatest depth but for one in 5,000. Only nodes of over `SMALL` classes go deeper.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstats.llm import sieve
@@ -29,8 +33,10 @@ SHINGLE = 5
 #: Least similarity of linked sets, in hundredths: size of the intersection over that of the union.
 SIMILARITY = 80
 TREES, DEPTH = 16, 4
-#: Nodes and groups of up to so many classes are compared as a whole; larger ones in pairs of parts.
+#: Nodes and groups of up to so many classes are compared as a whole; larger ones in parts.
 SMALL = 500
+#: Classes of a large group that are compared with all of its parts, and so connect them.
+SHARED = 8
 #: Sets whose minwise shingles agree less than this are no candidates: 4.5 standard deviations below 0.8.
 LIKELY = 0.575
 
@@ -120,7 +126,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
     leaves = []
     for depth in range(1, DEPTH + 1):
         keyed = paths.withColumn("node", F.xxhash64("tree", F.slice("path", 1, depth)))
-        sizes = keyed.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        sizes = saved(keyed.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
         keyed = saved(keyed.join(sizes, "node"))
         leaves.append(keyed if depth == DEPTH else keyed.where(F.col("size") <= SMALL))
         paths = keyed.where(F.col("size") > SMALL).select("class", "tree", "path")
@@ -129,20 +135,44 @@ def _candidates(classes: DataFrame) -> DataFrame:
     members = leaves[0].select("node", "class", "size")
     for more in leaves[1:]:
         members = members.union(more.select("node", "class", "size"))
-    return (_in_parts(members, "node").join(classes, "class").repartition("pair").sortWithinPartitions("pair")
-            .mapInArrow(_alike, "a long, b long").distinct())
+    return _connections(members.withColumnRenamed("node", "group"), lambda wanted: wanted.join(classes, "class"), _alike).distinct()
 
 
-def _in_parts(members: DataFrame, node: str) -> DataFrame:
-    """Deals the classes of each node into parts of up to about SMALL, and gives every pair of parts a key.
+def _connections(members: DataFrame, with_sets: Callable[[DataFrame], DataFrame], compare: Callable) -> DataFrame:
+    """Edges that connect all linked classes of each group.
 
-    A small node has one part and so one pair. Each class appears once for every pair with its part.
+    members: group, class and size (of the group). with_sets adds to rows of classes what `compare`
+    reads; compare gives the edges within all rows of one `pair`.
     """
-    parts = F.ceil(F.col("size") / SMALL)
-    dealt = members.withColumns({"parts": parts, "part": F.pmod(F.xxhash64("class", F.lit(1)), parts)})
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    return dealt.select("class", node, "part", other).select(
-        "class", F.xxhash64(node, F.least("part", "other"), F.greatest("part", "other")).alias("pair"))
+    def compared(wanted: DataFrame) -> DataFrame:
+        return saved(with_sets(wanted).repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a long, b long"))
+
+    def dealt(parts: str, seed: int) -> Column:
+        return F.pmod(F.xxhash64("class", F.lit(seed)), F.col(parts))
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+    members = members.withColumn("parts", F.ceil(F.col("size") / SMALL)).withColumn("part", dealt("parts", 1))
+    large = members.where("parts > 1")
+    picked = [F.min_by("class", F.xxhash64("class", F.lit(seed))) for seed in range(2, 2 + SHARED)]
+    shared = (large.groupBy("group", "parts").agg(F.array_distinct(F.array(*picked)).alias("classes"))
+              .select("group", "parts", F.explode("classes").alias("class")).select("group", "class", every("parts").alias("part")))
+    edges = compared(members.select("group", "class", "part").union(shared).select("class", F.xxhash64("group", "part").alias("pair")))
+    if large.isEmpty():
+        return edges
+
+    placed = saved(large.join(components(edges).withColumnRenamed("node", "class"), "class", "left")
+                   .select("group", "class", "parts", "part", F.coalesce("component", "class").alias("component")))
+    apart = saved(placed.groupBy("group", "component").agg(F.count("*").alias("held"))
+                  .groupBy("group").agg(F.max_by("component", "held").alias("main"), (F.sum("held") - F.max("held")).alias("rest"))
+                  .where("rest > 0").select("group", "main", F.ceil(F.col("rest") / SMALL).alias("others")))
+    if apart.isEmpty():
+        return edges
+    placed = saved(placed.join(apart, "group"))
+    rest = placed.where("component <> main").select("group", "class", dealt("others", 0).alias("other"), every("parts").alias("part"))
+    whole = placed.select("group", "class", every("others").alias("other"), "part")
+    return edges.union(compared(rest.union(whole).select("class", F.xxhash64("group", "other", "part").alias("pair"))))
 
 
 def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,19 +212,23 @@ def _edge_batch(edges: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 def _links(docs: DataFrame, groups: DataFrame, shingle: int, similarity: int) -> DataFrame:
     """Edges between classes of one candidate group that are linked by their full sets."""
     groups = saved(groups)
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    members = groups.join(sizes, "component").select(F.col("node").alias("class"), "component", "size")
-    wanted = sieve.build(groups, F.col("node"))
-
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            prints, cuts = _sets(split_words(batch["text"]), shingle)
-            keys = _classes(prints, cuts)
-            _, one = np.unique(keys, return_index=True)  # copies within a batch are sent once
-            one = one[(np.diff(cuts)[one] > 0) & sieve.possible(wanted.value, keys[one])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[one].view(np.int64)), pa.array([prints[cuts[i]:cuts[i + 1]].tobytes() for i in one], pa.binary())],
-                ["class", "shingles"])
+    sizes = saved(groups.groupBy("component").agg(F.count("*").alias("size")))
+    members = groups.join(sizes, "component").select(F.col("component").alias("group"), F.col("node").alias("class"), "size")
+
+    def with_sets(wanted: DataFrame) -> DataFrame:
+        sought = sieve.build(wanted, F.col("class"))
+
+        def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, "text"):
+                prints, cuts = _sets(split_words(batch["text"]), shingle)
+                keys = _classes(prints, cuts)
+                _, one = np.unique(keys, return_index=True)  # copies within a batch are sent once
+                one = one[(np.diff(cuts)[one] > 0) & sieve.possible(sought.value, keys[one])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[one].view(np.int64)), pa.array([prints[cuts[i]:cuts[i + 1]].tobytes() for i in one], pa.binary())],
+                    ["class", "shingles"])
+
+        return wanted.join(docs.select("text").mapInArrow(sets, "class long, shingles binary"), "class")
 
     def decide(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, "pair"):
@@ -205,8 +239,7 @@ def _links(docs: DataFrame, groups: DataFrame, shingle: int, similarity: int) ->
                 edges += _decided(ids[one], binary_rows(table["shingles"].take(pa.array(one)), np.uint64), similarity)
             yield _edge_batch(edges)
 
-    return (_in_parts(members, "component").join(docs.select("text").mapInArrow(sets, "class long, shingles binary"), "class")
-            .repartition("pair").sortWithinPartitions("pair").mapInArrow(decide, "a long, b long"))
+    return _connections(members, with_sets, decide)
 
 
 def _decided(ids: np.ndarray, sets: list[np.ndarray], similarity: int) -> list[tuple[np.ndarray, np.ndarray]]:

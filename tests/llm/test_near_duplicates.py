@@ -3,10 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from curbstats.llm import near_duplicates as nd
 from curbstats.llm.components import components
+from curbstats.llm.exchange import whole_groups
 
 
 def lower(text):
@@ -65,3 +67,25 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(50, 50)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {i: 100 for i in range(100, 161)} | {i: 7 for i in range(7, 40)}
+
+
+def test_rows_of_a_large_group_grow_with_its_size(spark, monkeypatch):
+    monkeypatch.setattr(nd, "SMALL", 100)
+    # All classes under 1900 are linked; of the others, each has one link, every second one to a class of its own kind.
+    linked = lambda a, b: (a < 1900) & (b < 1900) | (a - b == np.where(a % 2, 1, 1900)) | (b - a == np.where(b % 2, 1, 1900))
+    sent = []
+
+    def with_sets(wanted):
+        sent.append(wanted.count())
+        return wanted
+
+    def compare(batches):
+        for table, cuts in whole_groups(batches, "pair"):
+            ids = table["class"].to_numpy()
+            yield nd._edge_batch([e for a, b in zip(cuts, cuts[1:]) for e in nd._spread(
+                ids[a:b], lambda x, left, own=ids[a:b]: linked(own[x], own[left]))])
+
+    members = spark.range(2000).selectExpr("0L AS group", "id AS class", "2000L AS size")
+    found = components(nd._connections(members, with_sets, compare)).collect()
+    assert len(found) == 2000 and {r.component for r in found} == {0}
+    assert len(sent) == 2 and sum(sent) < 4 * 2000
