@@ -60,8 +60,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = S
         .mapInArrow(lambda batches: _signatures(batches, shingle),
                     "doc_id long, row_key long, n_shingles long, class long, mins array<int>"))
     classes = signed.where("n_shingles > 0").select("class", "mins").dropDuplicates(["class"])
-    groups = components(_candidates(saved(classes)))
-    groups = components(_links(docs, groups, shingle, similarity)).withColumnRenamed("node", "class")
+    groups = _links(docs, _candidates(saved(classes)), shingle, similarity).withColumnRenamed("node", "class")
 
     least = signed.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("least")).join(groups, "class", "left").select(
         "class", "least", F.coalesce("component", "class").alias("group_key"))
@@ -120,7 +119,7 @@ def _signatures(batches: Iterable[pa.RecordBatch], shingle: int) -> Iterator[pa.
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Edges between classes whose minwise shingles largely agree, enough to connect all such classes."""
+    """Groups of classes that are connected by others whose minwise shingles largely agree: node, component."""
     paths = (classes.select("class", "mins", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
              .select("class", "tree", F.slice("mins", F.col("tree") * DEPTH + 1, F.lit(DEPTH)).alias("path")))
     leaves = []
@@ -135,14 +134,14 @@ def _candidates(classes: DataFrame) -> DataFrame:
     members = leaves[0].select("node", "class", "size")
     for more in leaves[1:]:
         members = members.union(more.select("node", "class", "size"))
-    return _connections(members.withColumnRenamed("node", "group"), lambda wanted: wanted.join(classes, "class"), _alike).distinct()
+    return _connections(members.withColumnRenamed("node", "group"), lambda wanted: wanted.join(classes, "class"), _alike)
 
 
 def _connections(members: DataFrame, with_sets: Callable[[DataFrame], DataFrame], compare: Callable) -> DataFrame:
-    """Edges that connect all linked classes of each group.
+    """Linked classes, with the smallest class that links lead to: node, component.
 
-    members: group, class and size (of the group). with_sets adds to rows of classes what `compare`
-    reads; compare gives the edges within all rows of one `pair`.
+    members: group, class and size (of the group); links are sought within each group. with_sets adds to
+    rows of classes what `compare` reads; compare gives the edges within all rows of one `pair`.
     """
     def compared(wanted: DataFrame) -> DataFrame:
         return saved(with_sets(wanted).repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a long, b long"))
@@ -158,21 +157,22 @@ def _connections(members: DataFrame, with_sets: Callable[[DataFrame], DataFrame]
     picked = [F.min_by("class", F.xxhash64("class", F.lit(seed))) for seed in range(2, 2 + SHARED)]
     shared = (large.groupBy("group", "parts").agg(F.array_distinct(F.array(*picked)).alias("classes"))
               .select("group", "parts", F.explode("classes").alias("class")).select("group", "class", every("parts").alias("part")))
-    edges = compared(members.select("group", "class", "part").union(shared).select("class", F.xxhash64("group", "part").alias("pair")))
+    found = components(compared(members.select("group", "class", "part").union(shared).select("class", F.xxhash64("group", "part").alias("pair"))))
     if large.isEmpty():
-        return edges
+        return found
 
-    placed = saved(large.join(components(edges).withColumnRenamed("node", "class"), "class", "left")
+    placed = saved(large.join(found.withColumnRenamed("node", "class"), "class", "left")
                    .select("group", "class", "parts", "part", F.coalesce("component", "class").alias("component")))
     apart = saved(placed.groupBy("group", "component").agg(F.count("*").alias("held"))
                   .groupBy("group").agg(F.max_by("component", "held").alias("main"), (F.sum("held") - F.max("held")).alias("rest"))
                   .where("rest > 0").select("group", "main", F.ceil(F.col("rest") / SMALL).alias("others")))
     if apart.isEmpty():
-        return edges
+        return found
     placed = saved(placed.join(apart, "group"))
     rest = placed.where("component <> main").select("group", "class", dealt("others", 0).alias("other"), every("parts").alias("part"))
     whole = placed.select("group", "class", every("others").alias("other"), "part")
-    return edges.union(compared(rest.union(whole).select("class", F.xxhash64("group", "other", "part").alias("pair"))))
+    more = compared(rest.union(whole).select("class", F.xxhash64("group", "other", "part").alias("pair")))
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def _alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,7 +210,7 @@ def _edge_batch(edges: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
 
 
 def _links(docs: DataFrame, groups: DataFrame, shingle: int, similarity: int) -> DataFrame:
-    """Edges between classes of one candidate group that are linked by their full sets."""
+    """Groups of classes that are linked by their full sets, sought within the candidate groups: node, component."""
     groups = saved(groups)
     sizes = saved(groups.groupBy("component").agg(F.count("*").alias("size")))
     members = groups.join(sizes, "component").select(F.col("component").alias("group"), F.col("node").alias("class"), "size")

@@ -86,6 +86,6 @@ def test_rows_of_a_large_group_grow_with_its_size(spark, monkeypatch):
                 ids[a:b], lambda x, left, own=ids[a:b]: linked(own[x], own[left]))])
 
     members = spark.range(2000).selectExpr("0L AS group", "id AS class", "2000L AS size")
-    found = components(nd._connections(members, with_sets, compare)).collect()
+    found = nd._connections(members, with_sets, compare).collect()
     assert len(found) == 2000 and {r.component for r in found} == {0}
     assert len(sent) == 2 and sum(sent) < 4 * 2000
