@@ -26,6 +26,8 @@ from curbstats.llm.words import mix, split_words
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Pairs a task merges before it sends them on.
 MERGED = 1 << 22
+#: Type and number of the values that each kind of key has.
+TABLES = {"pairs": (np.float32, 1), "contexts": (np.float32, 4), "words": (np.float64, 2)}
 
 _EVERY_OTHER_BIT = np.array([sum((n >> b & 1) << 2 * b for b in range(8)) for n in range(256)], np.uint64)
 
@@ -217,19 +219,23 @@ class _Counts:
         if not isinstance(files, fs.LocalFileSystem):
             fs.copy_files(path, own, source_filesystem=files, destination_filesystem=fs.LocalFileSystem())
             path = own
-        mapped = lambda name, kind: np.memmap(f"{path}/{name}", kind, "r") if os.path.exists(f"{path}/{name}") and os.path.getsize(
-            f"{path}/{name}") else np.zeros(0, kind)
-        self.tables = {kind: [(mapped(f"{kind}-{r}-keys", np.uint64), mapped(f"{kind}-{r}-values", number).reshape(-1, width))
-                              for r in range(model.ranges)]
-                       for kind, number, width in (("pairs", np.float32, 1), ("contexts", np.float32, 4), ("words", np.float64, 2))}
+        self.path = path
+
+    def _range(self, kind: str, at: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and values of one range. The files are open only as long as these are used, however many ranges there are."""
+        number, width = TABLES[kind]
+        mapped = lambda name, of: np.memmap(name, of, "r") if os.path.exists(name) and os.path.getsize(name) else np.zeros(0, of)
+        return (mapped(f"{self.path}/{kind}-{at}-keys", np.uint64),
+                mapped(f"{self.path}/{kind}-{at}-values", number).reshape(-1, width))
 
     def find(self, kind: str, ordered: np.ndarray) -> np.ndarray:
         """The values of sorted keys; zeros for unknown ones."""
-        tables = self.tables[kind]
-        out = np.zeros((len(ordered), tables[0][1].shape[1]))
+        out = np.zeros((len(ordered), TABLES[kind][1]))
         cuts = _cuts(ordered, self.model.ranges)
-        for (keys, values), a, b in zip(tables, cuts, cuts[1:]):
-            if b > a and len(keys):
+        for i in np.flatnonzero(np.diff(cuts)):
+            keys, values = self._range(kind, i)
+            if len(keys):
+                a, b = cuts[i], cuts[i + 1]
                 at = np.minimum(np.searchsorted(keys, ordered[a:b]), len(keys) - 1)
                 out[a:b] = np.where((keys[at] == ordered[a:b])[:, None], values[at], 0)
         return out
