@@ -31,6 +31,8 @@ FEWEST = 2 * TREES
 SAMPLE = 1 << 15
 #: Vectors, and queries, that are compared at once: larger leaves are compared in pairs of parts.
 PART = 1 << 14
+#: Rows that are sent on or scored at once, and those that a task makes of its queries, about.
+ROWS, TASK_ROWS = 1 << 16, 1 << 20
 
 
 class Forest:
@@ -102,7 +104,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float |
     forest = vectors.sparkSession.sparkContext.broadcast(trees)
     known = vectors.sparkSession.sparkContext.broadcast(known)
     parts = int(np.ceil((total or 1) / 2 ** depth / PART))
-    query_parts = int(np.ceil(max(1, asked.count() * min(1, visits / (TREES * 2 ** depth))) / PART))
+    questions = asked.count()
+    query_parts = int(np.ceil(max(1, questions * min(1, visits / (TREES * 2 ** depth))) / PART))
+    # A query becomes a row for each leaf that it visits, so even a small table of queries is dealt to many tasks.
+    asked = asked.repartition(int(np.ceil(max(1, questions * visits * parts) / TASK_ROWS)), "vec_id")
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +120,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float |
                     yield _batch(np.full(len(leaf), tree), (leaf * parts + part) * query_parts + other, batch["vec_id"], data)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        few_queries = max(1, ROWS // visits)
+        for batch in (whole.slice(i, few_queries) for whole in batches for i in range(0, whole.num_rows, few_queries)):
             matrix = _matrix(batch["embedding"], size)
             least = _least(matrix, known.value, k)
             pairs = [forest.value.visits(v, visits) for v in _pointed(matrix, norm)]
@@ -131,17 +137,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float |
         if not len(ids) or not len(own):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         candidates, points, least = _doubles(left["data"]), _doubles(right["data"]), right["least"].to_numpy()
-        found = [np.zeros((2, 0), np.int64)]
+        found = []
         for i in range(0, len(own), 256):
-            scores = points[i:i + 256] @ candidates.T
-            query, other = np.nonzero((scores >= least[i:i + 256, None]) & (own[i:i + 256, None] != ids))
-            found.append(np.stack([query + i, other]))
-        query, other = np.concatenate(found, 1)
-        score = (points[query] * candidates[other]).sum(1)  # the same for equal vectors, whatever their place
-        order = np.lexsort((ids[other], -score, query))
-        query, other, score = query[order], other[order], score[order]
-        best = np.arange(len(query)) - np.searchsorted(query, query) < k
-        return pa.table({"query_id": own[query[best]], "vec_id": ids[other[best]], "score": score[best]})
+            query, other, score = _best(points[i:i + 256], own[i:i + 256], least[i:i + 256], candidates, ids, k)
+            found.append(pa.table({"query_id": own[query + i], "vec_id": ids[other], "score": score}))
+        return pa.concat_tables(found)
 
     index_schema = "tree int, leaf long, vec_id long, data binary"
     found = (few.select("vec_id", "embedding").mapInArrow(index, index_schema).groupBy("tree", "leaf")
@@ -198,6 +198,23 @@ def _least(queries: np.ndarray, known: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
+def _best(points: np.ndarray, own: np.ndarray, least: np.ndarray, candidates: np.ndarray, ids: np.ndarray,
+          k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of the queries and of their k best candidates that reach `least`, with the scores."""
+    scores = points @ candidates.T
+    scores[own[:, None] == ids] = -np.inf
+    if len(ids) > k:  # only those near the k-th best or above are scored again, however many reach `least`
+        near = 1e-9 * np.sqrt((points ** 2).sum(1) * (candidates ** 2).sum(1).max())
+        least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k] - near)
+    query, other = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+    # Summed in this way, scores are the same for equal vectors, whatever their place.
+    score = np.concatenate([np.zeros(0), *((points[query[i:i + ROWS]] * candidates[other[i:i + ROWS]]).sum(1) for i in range(0, len(query), ROWS))])
+    order = np.lexsort((ids[other], -score, query))
+    query, other, score = query[order], other[order], score[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[best], other[best], score[best]
+
+
 def _square(column: str):
     return F.aggregate(column, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 

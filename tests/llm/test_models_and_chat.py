@@ -1,6 +1,7 @@
 """Licence, neighbour, language-model and conversation jobs on small tables with odd rows."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -93,6 +94,26 @@ def test_recall_without_any_structure(spark, n, spread):
     assert len(found) == len(best) and len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(best)
 
 
+def test_rows_sent_at_once_change_no_neighbours(spark, monkeypatch):
+    points = np.random.default_rng(4).normal(size=(3000, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = [sorted(map(tuple, neighbours.nearest(table, table.where("vec_id % 20 = 0")).collect()))]
+    monkeypatch.setattr(neighbours, "ROWS", 90)
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 700)
+    found.append(sorted(map(tuple, neighbours.nearest(table, table.where("vec_id % 20 = 0")).collect())))
+    assert len(found[0]) == 3000 and found[0] == found[1]
+
+
+def test_memory_for_scores_does_not_follow_the_candidates_that_are_good_enough():
+    points = np.random.default_rng(5).normal(size=(4096, 64))
+    tracemalloc.start()
+    query, other, score = neighbours._best(points[:256], np.arange(256), np.full(256, -np.inf), points, np.arange(4096), 20)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(score) == 256 * 20 and (query != other).all()
+    assert peak < 100e6  # a million pairs of vectors would take over 1 GB
+
+
 @pytest.mark.parametrize("ranges", [3, 50])
 def test_probabilities_of_all_words_add_up_to_one(spark, ranges):
     rng = random.Random(5)
