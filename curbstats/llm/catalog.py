@@ -20,9 +20,15 @@ def tokenizer_file() -> str:
 
 
 def known_licences() -> list[tuple[str, str]]:
-    """Whole licences in the folder that the environment variable LICENCE_DIR names, else where Debian keeps them, if it is there."""
-    folder = os.environ.get("LICENCE_DIR", "/usr/share/common-licenses")
-    return licences.licence_texts(folder) if os.path.isdir(folder) else []
+    """Whole licences in the folder that the environment variable LICENCE_DIR names, else those that come with the package.
+
+    A folder that is missing or holds no licence is an error: without them, quoted licences would go unnoticed.
+    """
+    folder = os.environ.get("LICENCE_DIR") or os.path.join(os.path.dirname(__file__), "licence_texts")
+    found = licences.licence_texts(folder)
+    if not found:
+        raise FileNotFoundError(f"no licence texts in {folder}")
+    return found
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from curbstats.llm import chat, language_model, licences, neighbours
+from curbstats.llm import catalog, chat, language_model, licences, neighbours
 from curbstats.llm.words import split_words
 
 DOCS = "doc_id long, text string, labels string"
@@ -63,6 +63,15 @@ def test_passages_of_whole_licences(spark, tmp_path):
     assert licences.find_licences(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_licences_come_with_the_package_and_a_missing_folder_is_an_error(monkeypatch, tmp_path):
+    monkeypatch.delenv("LICENCE_DIR", raising=False)
+    assert {"apache", "gpl", "lgpl", "mpl"} <= {label for label, _ in catalog.known_licences()}
+    for folder in (tmp_path, tmp_path / "missing"):
+        monkeypatch.setenv("LICENCE_DIR", str(folder))
+        with pytest.raises(FileNotFoundError):
+            catalog.known_licences()
+
+
 @pytest.mark.parametrize("part", [neighbours.PART, 7])
 def test_nearest_of_few_vectors_are_exact(spark, part, monkeypatch):
     monkeypatch.setattr(neighbours, "PART", part)  # 7: each leaf is compared in many pairs of parts
