@@ -114,3 +114,17 @@ def test_forecast_equals_least_squares(t):
         want = max(0.0, intercept + slope * 2018)
         assert abs(got[key].forecast - want) <= 1e-6 * max(1.0, abs(want))
         assert abs(got[key].trend_per_year - slope) <= 1e-6 * max(1.0, abs(slope))
+
+
+@pytest.mark.parametrize("most", [duplicates.MOST_REPEATED, 1])
+def test_only_rows_with_a_repeated_number_are_compared(spark, monkeypatch, most):
+    # Made-up rows for the test.
+    monkeypatch.setattr(duplicates, "MOST_REPEATED", most)  # 1: more numbers are repeated than executors get
+    rows = [(str(n), "A", None) for n in range(50)] + [("7", "A", None), ("8", "B", None), ("8", "A", None), (None, "A", "x"), (None, "A", "x"), (None, None, "x")]
+    table = spark.createDataFrame(rows, "summons_number string, plate_id string, issue_date string")
+    single, others = duplicates._by_number(table)
+    assert (single.count(), others.count()) == ((48, 8) if most > 1 else (0, 56))
+    assert sorted(map(tuple, duplicates.deduplicate_tickets(table).collect()), key=str) == sorted(set(rows), key=str)
+    assert sorted(map(tuple, duplicates.duplicate_ticket_rows(table).collect()), key=str) == sorted(
+        [("7", "A", None, 2), ("8", "A", None, 2), (None, "A", "x", 2)], key=str)
+    assert sorted(map(tuple, duplicates.conflicting_summons_numbers(table).collect()), key=str) == sorted([("8", 2, 3), (None, 2, 3)], key=str)
