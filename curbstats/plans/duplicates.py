@@ -52,7 +52,7 @@ def duplicate_ticket_rows(tickets: DataFrame) -> DataFrame:
 
 def conflicting_summons_numbers(tickets: DataFrame) -> DataFrame:
     """Summons numbers carried by two or more distinct rows: versions and all rows."""
-    per_number = row_copies(tickets).groupBy("summons_number").agg(
+    per_number = row_copies(_by_number(tickets)[1]).groupBy("summons_number").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("copies").cast("bigint").alias("rows"))
     return per_number.where(F.col("versions") >= 2)
 
