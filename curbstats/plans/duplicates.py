@@ -46,7 +46,7 @@ def row_copies(tickets: DataFrame) -> DataFrame:
 
 def duplicate_ticket_rows(tickets: DataFrame) -> DataFrame:
     """Rows that occur two or more times: summons_number, plate_id, issue_date, copies."""
-    return (row_copies(tickets).where(F.col("copies") >= 2)
+    return (row_copies(_by_number(tickets)[1]).where(F.col("copies") >= 2)
             .select("summons_number", "plate_id", "issue_date", "copies"))
 
 
