@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_dir
 from helpers import tickets
-from curbstats.plans import county_model, duplicates, monthly, places
+from curbstats.plans import county_model, duplicates, monthly, places, typed
 from curbstats.sources.tickets import read_table
 
 
@@ -128,3 +128,7 @@ def test_only_rows_with_a_repeated_number_are_compared(spark, monkeypatch, most)
     assert sorted(map(tuple, duplicates.duplicate_ticket_rows(table).collect()), key=str) == sorted(
         [("7", "A", None, 2), ("8", "A", None, 2), (None, "A", "x", 2)], key=str)
     assert sorted(map(tuple, duplicates.conflicting_summons_numbers(table).collect()), key=str) == sorted([("8", 2, 3), (None, 2, 3)], key=str)
+
+
+def test_typed_rows_with_their_own_number_are_not_shuffled(t):
+    assert "LeftAnti" in typed.typed_ticket_table(t)._jdf.queryExecution().optimizedPlan().toString()
