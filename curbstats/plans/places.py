@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark import StorageLevel
@@ -74,38 +75,69 @@ def hotspot_points(tickets: DataFrame) -> DataFrame:
     return pts.where(F.col("lat").between(40, 41) & F.col("lon").between(-75, -73))
 
 
+#: Points near a border between clusters that are collected at once, about.
+NEAR_BORDERS = 1 << 17
+
+
 def hotspot_clusters(tickets: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 200) -> DataFrame:
     """k geographic hotspots by k-means on (lat, lon); every ticket counts, repeats included.
 
     Tickets cluster around few spots, so identical coordinates are first counted into one
     weighted point: k-means on the weighted distinct points reaches the same fixed points as
-    on every ticket, while each of its iterations reads far fewer rows. Spark ML runs the
-    Lloyd iterations; the reported centers and sizes are recomputed from the final assignment,
-    so each center is the weighted mean of its points and sizes sum to all tickets. Training goes
-    on until no center moves. Fewer than k distinct points give one cluster each.
+    on every ticket, while each of its iterations reads far fewer rows. Spark ML finds centers
+    that hardly move, with `max_iter` iterations at most; `_settled` goes on until no point changes
+    its cluster. So each center is the weighted mean of its points and sizes sum to all tickets.
+    Fewer than k distinct points give one cluster each.
     """
     weighted = (hotspot_points(tickets).groupBy("lat", "lon")
                 .agg(F.count(F.lit(1)).cast("double").alias("w")))
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(weighted)
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     k = min(k, features.limit(k).count())
-    while k > 0:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
-                       weightCol="w", predictionCol="cluster").fit(features)
-        if model.summary.numIter >= max_iter:
-            max_iter *= 2  # the centers still moved
-        elif all(size > 0 for size in model.summary.clusterSizes):
-            break
-        else:
-            seed += 1  # this start ended with an empty cluster
-    assigned = model.transform(features) if k else features.withColumn("cluster", F.lit(0))
-    out = (assigned.groupBy(F.col("cluster").cast("int").alias("cluster_id"))
-           .agg((F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("center_lat"),
-                (F.sum(F.col("lon") * F.col("w")) / F.sum("w")).alias("center_lon"),
-                F.sum("w").cast("bigint").alias("points")))
-    found = tickets.sparkSession.createDataFrame(out.collect(), out.schema)  # k rows at most
+    found = np.zeros((0, 3))
+    while len(found) < k:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", weightCol="w").fit(features)
+        found = _settled(features, np.array(model.clusterCenters()))
+        seed += 1  # for another start if this one ended with an empty cluster
     features.unpersist()
-    return found
+    return tickets.sparkSession.createDataFrame(
+        [(i, float(lat / w), float(lon / w), int(w)) for i, (w, lat, lon) in enumerate(found)],
+        "cluster_id int, center_lat double, center_lon double, points long")
+
+
+def _settled(points: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """Weight and weighted sums of lat and lon of each cluster once no point changes its cluster; none if a cluster gets empty.
+
+    While no center has moved by more than `reach`, only points whose two nearest centers differ by
+    less than twice that in distance can change. They are collected, of all others only the sums, and
+    the iterations run on them; then all points are compared again with the new centers.
+    """
+    total = points.count()
+    while True:
+        squares = F.array(*[(F.col("lat") - float(a)) ** 2 + (F.col("lon") - float(b)) ** 2 for a, b in centers])
+        near = points.select("lat", "lon", "w", squares.alias("squares")).select(
+            "lat", "lon", "w", (F.array_position("squares", F.array_min("squares")) - 1).cast("int").alias("cluster"),
+            F.sort_array("squares").alias("squares"))
+        second = F.sqrt(F.get("squares", F.lit(1))) if len(centers) > 1 else F.lit(float("inf"))
+        near = near.select("lat", "lon", "w", "cluster", (second - F.sqrt(F.get("squares", F.lit(0)))).alias("margin"))
+        border = float("inf") if total <= NEAR_BORDERS else near.agg(F.percentile_approx("margin", NEAR_BORDERS / total, 10_000)).first()[0]
+        sums = np.zeros((len(centers), 3))
+        for r in near.where(F.col("margin") >= border).groupBy("cluster").agg(
+                F.sum("w").alias("w"), F.sum(F.col("lat") * F.col("w")).alias("lat"), F.sum(F.col("lon") * F.col("w")).alias("lon")).collect():
+            sums[r.cluster] = r.w, r.lat, r.lon
+        few = near.where(F.col("margin") < border).select("lat", "lon", "w", "cluster").toPandas()
+        places, weights, cluster = few[["lat", "lon"]].to_numpy(), few["w"].to_numpy(), few["cluster"].to_numpy()
+        begun, reach = centers, 0.49 * border  # a little less than half, for rounding
+        while True:
+            each = sums + np.stack([np.bincount(cluster, x, len(centers)) for x in (weights, places[:, 0] * weights, places[:, 1] * weights)], 1)
+            if not each[:, 0].all():
+                return np.zeros((0, 3))
+            centers = each[:, 1:] / each[:, :1]
+            if np.sqrt(((centers - begun) ** 2).sum(1)).max() > reach:
+                break
+            before, cluster = cluster, ((places[:, None] - centers) ** 2).sum(2).argmin(1)
+            if (before == cluster).all():
+                return each
 
 
 TOP_STREETS_BY_COUNTY_SQL = f"""

@@ -66,6 +66,11 @@ def test_hotspots_are_a_fixed_point(t):
         assert abs(sum(p.lon for p in ms) / n - lon) < 1e-6
 
 
+def test_hotspots_with_few_points_at_borders_are_a_fixed_point(t, monkeypatch):
+    monkeypatch.setattr(places, "NEAR_BORDERS", 300)
+    test_hotspots_are_a_fixed_point(t)
+
+
 def test_forecast_covers_every_county_month(t):
     out = monthly.monthly_volume_forecast(t).collect()
     assert len(out) == 60 and all(r.year == 2018 and r.forecast >= 0 for r in out)
