@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from curbstats.functions import (
     real_date,
     strict_int,
 )
-from curbstats.functions.csvline import csv_field_count, has_open_quote, is_good_line
+from curbstats.functions.csvline import csv_field_count, csv_fields, has_open_quote, is_good_line
 
 
 def values(spark, expr, inputs):
@@ -84,3 +85,17 @@ def test_csv_line_tests(spark):
     assert values(spark, csv_field_count, lines) == [4, 2, 1, 3, 2, 3, 1, 2]
     assert values(spark, has_open_quote, lines) == [False, True, False, False, True, False, True, False]
     assert values(spark, is_good_line, lines) == [False] * len(lines)
+
+
+def test_lines_without_quotes_are_tested_quickly(spark):
+    # Made-up lines of 51 fields; their test may not take much longer than reading the fields.
+    lines = spark.range(0, 300_000, 1, 4).select(F.concat(F.col("id").cast("string"), F.lit(",some text" * 50)).alias("value"))
+
+    def seconds(df):
+        start = time.perf_counter()
+        df.write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - start
+
+    tested, read = lines.where(is_good_line("value")), lines.select(csv_fields("value"))
+    assert tested.count() == 300_000
+    assert min(seconds(tested) for _ in range(3)) < 3 * min(seconds(read) for _ in range(3))
