@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +43,14 @@ class WordTokenizer:
         self.prints, self.at, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, words: list[str], prints: np.ndarray) -> None:
-        new = [np.array(e.ids, np.uint32) for e in self.encode(words, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in new], np.int64)
+    def _learn(self, words: list[str], prints: np.ndarray, where: np.ndarray) -> None:
+        """Adds words with ascending fingerprints, each at its place among the known ones."""
+        new = [e.ids for e in self.encode(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, new), np.int64, len(new))
         at = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, *new])
-        prints, at, sizes = (np.concatenate(x) for x in ((self.prints, prints), (self.at, at), (self.sizes, sizes)))
-        order = np.argsort(prints)
-        self.prints, self.at, self.sizes = prints[order], at[order], sizes[order]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, sizes.sum())])
+        self.prints, self.at, self.sizes = (np.insert(known, where, more) for known, more in (
+            (self.prints, prints), (self.at, at), (self.sizes, sizes)))
 
     def __call__(self, texts: pa.Array, end: int) -> list[np.ndarray]:
         """The ids of each text, closed by the id `end`."""
@@ -66,7 +67,8 @@ class WordTokenizer:
         if missing.any():
             some = order[first[missing]]
             data = words.data.tobytes()
-            self._learn([data[a:b].decode() for a, b in zip(words.starts[some].tolist(), words.ends[some].tolist())], wanted[missing])
+            self._learn([data[a:b].decode() for a, b in zip(words.starts[some].tolist(), words.ends[some].tolist())],
+                        wanted[missing], where[missing])
             where = np.searchsorted(self.prints, wanted)
         word = np.empty(len(order), np.int64)
         word[order] = np.repeat(where, np.diff(np.append(first, len(ordered))))
