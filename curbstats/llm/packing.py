@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,21 +23,24 @@ from curbstats.llm.exchange import block_count, small_batches
 from curbstats.llm.words import split_words
 
 LENGTH = 2048
-#: Words whose ids a task keeps at hand.
+#: Words whose ids a Python worker keeps at hand.
 REMEMBERED = 1 << 20
+#: New words that are encoded as one text, which takes a third less time than one by one.
+TOGETHER = 64
 
 
 class WordTokenizer:
     """Ids of whole texts under a tokenizer that never joins what white space parts.
 
-    Each different word is encoded once and then looked up by its fingerprint.
+    Each different word is encoded once and then looked up by its fingerprint. New words are joined
+    by spaces and encoded together; where an id's text begins tells which word it belongs to.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode_batch_fast
+        self.encode = Tokenizer.from_file(path).encode_batch
         self._forget()
 
     def _forget(self) -> None:
@@ -45,10 +49,16 @@ class WordTokenizer:
 
     def _learn(self, words: list[str], prints: np.ndarray, where: np.ndarray) -> None:
         """Adds words with ascending fingerprints, each at its place among the known ones."""
-        new = [e.ids for e in self.encode(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, new), np.int64, len(new))
+        texts = [" ".join(words[i:i + TOGETHER]) for i in range(0, len(words), TOGETHER)]
+        new = self.encode(texts, add_special_tokens=False)
+        # Places in all texts, as if these were joined by spaces too.
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        before = np.append(0, ends[TOGETHER - 1::TOGETHER])[:len(new)]
+        count = np.fromiter((len(e) for e in new), np.int64, len(new))
+        begins = np.fromiter((a for e in new for a, _ in e.offsets), np.int64, count.sum()) + np.repeat(before, count)
+        sizes = np.bincount(np.searchsorted(ends, begins, side="right"), minlength=len(words))
         at = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, sizes.sum())])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(e.ids for e in new), np.uint32, count.sum())])
         self.prints, self.at, self.sizes = (np.insert(known, where, more) for known, more in (
             (self.prints, prints), (self.at, at), (self.sizes, sizes)))
 
@@ -79,10 +89,16 @@ class WordTokenizer:
         return [np.append(ids[a:b], np.uint32(end)) for a, b in zip(cuts, cuts[1:])]
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process: a worker's later tasks find the words of its earlier ones."""
+    return WordTokenizer(path)
+
+
 def tokenized(docs: DataFrame, tokenizer: str, end: int = 1) -> DataFrame:
     """doc_id and ids of each whole text: 32-bit little-endian numbers, closed by the id `end`."""
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = WordTokenizer(tokenizer)
+        ids_of = shared_tokenizer(tokenizer)
         for batch in small_batches(batches, "text"):
             ids = [x.astype("<u4").tobytes() for x in ids_of(batch["text"], end)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
