same_day_repeat_tickets: groups are counted and kept in one pass

Symptom: Over 2,020,000 tickets (0.08 GB), same_day_repeat_tickets wrote and read 151 MB of shuffle data, twice its input.
Evidence: The table was scanned and shuffled twice by the same four columns: once to find the groups with several tickets (53 MB), once to join all tickets with them (85 MB).
Fix: A window over plate, day and street counts each group where its tickets already are, so the first scan, its shuffle and the join are gone.
Effect: at 1 GB of input CPU 676 -> 468 s, shuffle 1.54 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.24 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 345 -> 310 MB; at 6 GB of input CPU 3052 -> 1714 s, shuffle 9.30 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 1.47 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 635 -> 427 s, shuffle 1.40 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.24 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 371 -> 319 MB.

@@ -8,7 +8,7 @@ each task and reaches the shuffle as one row per task, never as its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstats.functions.county import county_code
@@ -59,20 +59,20 @@ def plate_ticket_histogram(tickets: DataFrame) -> DataFrame:
 
 
 def same_day_repeat_tickets(tickets: DataFrame) -> DataFrame:
-    """Plates ticketed two or more times on one day on one (normalised) street."""
+    """Plates ticketed two or more times on one day on one (normalised) street.
+
+    The tickets of a plate on one day on one street are brought together once. So even those of a
+    placeholder plate are spread over its days and streets.
+    """
+    group = [*PLATE, "issue_day", "street"]
     rows = (plate_rows(tickets)
             .select(*PLATE, real_date("issue_date").alias("issue_day"),
                     normalize_street("street_name").alias("street"),
                     "summons_number", "violation_code")
             .where(F.col("issue_day").isNotNull() & non_empty("street")))
     # Most groups hold one ticket. Only the others' rows are taken apart for the distinct counts.
-    several = count_by(rows, [*PLATE, "issue_day", "street"], "tickets").where("tickets >= 2").alias("several")
-    rows = rows.alias("rows")
-    same = F.col("rows.registration_state").eqNullSafe(F.col("several.registration_state"))
-    for c in ("plate_id", "issue_day", "street"):
-        same = same & (F.col(f"rows.{c}") == F.col(f"several.{c}"))
-    return rows.join(several, same, "left_semi").groupBy(*PLATE, "issue_day", "street").agg(
-        F.count(F.lit(1)).alias("tickets"),
+    several = rows.withColumn("tickets", F.count(F.lit(1)).over(Window.partitionBy(*group))).where("tickets >= 2")
+    return several.groupBy(*group, "tickets").agg(
         F.count_distinct("summons_number").alias("distinct_summons"),
         F.count_distinct("violation_code").alias("codes"))
 

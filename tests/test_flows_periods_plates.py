@@ -14,6 +14,7 @@ from curbstats import catalog
 from curbstats.plans import new_plates
 from curbstats.plans.flows import precinct_flow_rank
 from curbstats.plans.periods import daily_count_change_points, steady_periods
+from curbstats.plans.plates import same_day_repeat_tickets
 from curbstats.sources.tickets import parse_ticket_lines_csv, read_table
 
 
@@ -86,3 +87,17 @@ def test_a_full_memory_misses_as_few_as_stated(spark):
     memory = new_plates.remembered(first, 60_000).union(new_plates.remembered(second, 60_000))  # two runs
     assert new_plates.unknown(first.union(second), memory, 60_000).count() == 0
     assert new_plates.unknown(others, memory, 60_000).count() >= 0.998 * 30_000
+
+
+def test_same_day_repeats_keep_null_states_and_count_repeated_rows(spark):
+    day = dt.date(2015, 3, 1)
+    row = lambda number, code, street="Main  St", **other: {
+        "summons_number": number, "violation_code": code, "street_name": street, "plate_id": "A", "issue_date": "03/01/2015"} | other
+    rows = [row("1", "21"), row("1", "21"), row("2", None, " MAIN st"), row(None, "38"),
+            row("3", "21", registration_state="NY"), row("4", "21", registration_state="NY"), row("5", "21", registration_state=""),
+            row("6", None, "ELM", registration_state="NY"), row("7", None, "ELM", registration_state="NY")]
+    rows += [row("8", "21", plate_id=plate) for plate in (None, "")] * 2 + [row("9", "21", street) for street in (None, "", " ")] * 2
+    rows += [row("9", "21", issue_date=date) for date in (None, "02/30/2015", "3/1/2015")] * 2
+    found = same_day_repeat_tickets(tickets(spark, rows)).collect()
+    assert sorted(map(tuple, found), key=str) == [
+        ("NY", "A", day, "ELM", 2, 2, 0), ("NY", "A", day, "MAIN ST", 2, 2, 1), (None, "A", day, "MAIN ST", 4, 2, 2)]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbstats.operators.ranking import count_by, top_k_per_group, top_one_per_group
-from curbstats.plans import codes, hourly, makes, monthly, profiling
+from curbstats.plans import codes, hourly, makes, monthly, plates, profiling
 from curbstats.sources.tickets import read_table
 
 
@@ -73,6 +73,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("report", [
     hourly.peak_hour_by_county, monthly.peak_month_by_county,
     monthly.monthly_violations_all_counties, makes.top_makes_by_county,
+    plates.same_day_repeat_tickets,
 ])
 def test_core_plans_scan_once_without_python(t, report):
     plan = _plan(report(t))
