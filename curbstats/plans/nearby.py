tickets_near_meters: a meter is sent to four grid cells instead of nine

Symptom: Over 2,020,000 tickets (0.08 GB), tickets_near_meters wrote and read 86 MB of shuffle data.
Evidence: Most of it, 61 MB, were copies of the meters: each went to nine cells of eight parts, so 72 times.
Fix: Cells are twice as wide, so all that is near a meter lies in four of them, and it is sent 32 times. Places too far north, south, east or west are passed over before the distance is worked out. Crowded cells still have eight parts.
Effect: at 1 GB of input CPU 485 -> 431 s, shuffle 1.42 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 294 -> 235 MB; at 6 GB of input CPU 4916 -> 3856 s, shuffle 7.66 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 62 -> 75 s, peak JVM execution memory of a task 344 -> 386 MB; with hot keys, at 1 GB of input CPU 532 -> 381 s, shuffle 1.42 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 294 -> 235 MB.

@@ -24,9 +24,8 @@ def _metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
 def tickets_near_meters(tickets: DataFrame, metres: float = 50) -> DataFrame:
     """For each meter with located tickets: its mean position, its own tickets, and all within `metres`.
 
-    Places are laid on a grid whose cells are at least `metres` wide, so all that is near a meter
-    lies in its own cell or one of the eight around it. Tickets of one place are counted first and
-    meet each meter once.
+    Places are laid on a grid whose cells are twice as wide as `metres`, so all that is near a meter
+    lies in two rows and two columns of it. Tickets of one place are counted first and meet each meter once.
     """
     number = lambda name: F.when(F.col(name).rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), F.col(name).try_cast("double"))
     located = (tickets.select("meter_number", number("latitude").alias("latitude"), number("longitude").alias("longitude"))
@@ -36,15 +35,18 @@ def tickets_near_meters(tickets: DataFrame, metres: float = 50) -> DataFrame:
 
     high = math.degrees(metres / EARTH) * 1.01
     wide = high / math.cos(math.radians(LATITUDES[1] + high))
-    cell = lambda name, size: F.floor(F.col(name) / size)
+    cell = lambda place, reach: F.floor(place / (2 * reach))
+    around = lambda name, reach: F.explode(F.sequence(cell(F.col(name) - reach, reach), cell(F.col(name) + reach, reach)))
     places = located.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "n", cell("latitude", high).alias("row"),
-        cell("longitude", wide).alias("column"), F.pmod(F.xxhash64("latitude", "longitude"), F.lit(PARTS)).alias("part"))
-    around = lambda name, size: F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda step: cell(name, size) + step))
-    asked = (meters.select("*", around("latitude", high).alias("row")).select("*", around("longitude", wide).alias("column"))
+        F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), "n", cell(F.col("latitude"), high).alias("row"),
+        cell(F.col("longitude"), wide).alias("column"), F.pmod(F.xxhash64("latitude", "longitude"), F.lit(PARTS)).alias("part"))
+    asked = (meters.select("meter_number", "latitude", "longitude", around("latitude", high).alias("row"))
+             .select("*", around("longitude", wide).alias("column"))
              .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part")))
+    # Most places of the four cells are too far north, south, east or west, which is seen without the distance.
     near = (asked.join(places, ["row", "column", "part"])
-            .where(_metres(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= metres)
+            .where((F.abs(F.col("lat") - F.col("latitude")) <= high) & (F.abs(F.col("lon") - F.col("longitude")) <= wide)
+                   & (_metres(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")) <= metres))
             .groupBy("meter_number").agg(F.sum("n").alias("near_tickets")))
     return meters.join(near, "meter_number", "left").select(
         "meter_number", "latitude", "longitude", "own_tickets", F.coalesce("near_tickets", F.lit(0)).alias("near_tickets"))

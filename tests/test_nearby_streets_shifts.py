@@ -8,7 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 from helpers import tickets
-from curbstats.plans.nearby import tickets_near_meters
+from curbstats.plans.nearby import PARTS, tickets_near_meters
 from curbstats.plans.shifts import issuer_shifts
 from curbstats.plans.streets import street_name_repairs
 
@@ -66,6 +66,26 @@ def test_all_tickets_near_a_meter_are_counted(spark):
     assert {r.meter_number: (r.own_tickets, r.near_tickets) for r in found} == expected and expected["101-4"] == (2, 4)
 
 
+def exploded(plan) -> list[int]:
+    """Rows that each explode of a plan gave when it ran."""
+    if plan.nodeName().startswith("AdaptiveSparkPlan"):
+        return exploded(plan.executedPlan())
+    children = plan.children()
+    below = [plan.plan()] if "QueryStage" in plan.nodeName() else [children.apply(i) for i in range(children.size())]
+    own = [plan.metrics().apply("numOutputRows").value()] if plan.nodeName() == "Generate" else []
+    return own + [n for child in below for n in exploded(child)]
+
+
+def test_a_meter_is_compared_with_the_cells_in_reach_only(spark):
+    step = 0.00015  # degrees, about 17 metres to the north and 13 to the east
+    rows = [("101-1", 40.7, -73.9)] + [(None, 40.7 + a * step, -73.9 + b * step) for a in range(-5, 6) for b in range(-5, 6)]
+    near = tickets_near_meters(tickets(spark, [
+        {"summons_number": "1", "meter_number": m, "latitude": f"{a:.5f}", "longitude": f"{o:.5f}"} for m, a, o in rows]))
+    within = sum((a * step * 111_195) ** 2 + (b * step * 84_300) ** 2 <= 2500 for a in range(-5, 6) for b in range(-5, 6))
+    assert [(r.own_tickets, r.near_tickets) for r in near.collect()] == [(1, within + 1)]
+    assert max(exploded(near._jdf.queryExecution().executedPlan())) <= 4 * PARTS
+
+
 def test_shifts_are_cut_after_more_than_four_hours(spark):
     rng = random.Random(3)
     rows, times = [], defaultdict(list)
